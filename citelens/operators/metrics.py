@@ -190,25 +190,26 @@ def team_stats(authorships: DataFrame) -> DataFrame:
         F.count_distinct(F.col("countries")).alias("n_countries"))
 
 
-def team_size_curve(teams: DataFrame, scored: DataFrame, max_team: int = 50,
+def team_score_pairs(teams: DataFrame, scored: DataFrame) -> DataFrame:
+    """Team rows paired with the scored works rows of the same work (null score if none)."""
+    return teams.join(scored.select("work_id", SCORE), "work_id", "left")
+
+
+def team_size_curve(team_pairs: DataFrame, max_team: int = 50,
                     accuracy: int | None = None) -> DataFrame:
     """Median and mean score per team size; teams above ``max_team`` are dropped."""
-    small = teams.where(F.col("team_size") <= max_team)
-    pairs = small.select("work_id", "team_size").join(scored.select("work_id", SCORE),
-                                                      "work_id", "left")
-    summary = _quantile_summary(pairs, ["team_size"],
+    small = team_pairs.where(F.col("team_size") <= max_team)
+    summary = _quantile_summary(small, ["team_size"],
                                 {"mean_norm": _mean(), "n": F.count(F.lit(1))},
                                 {"median_norm": 0.5}, accuracy)
     out = summary.select("team_size", "median_norm", "mean_norm", "n")
     return _ordered(out, F.col("team_size"))
 
 
-def international_premium(teams: DataFrame, scored: DataFrame,
-                          accuracy: int | None = None) -> DataFrame:
+def international_premium(team_pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Mean and median score of works with more than one distinct country string."""
-    flagged = teams.select("work_id", (F.col("n_countries") > 1).alias("is_international"))
-    pairs = flagged.join(scored.select("work_id", SCORE), "work_id", "left")
-    out = _mean_median_n(pairs, "is_international", accuracy)
+    flagged = team_pairs.withColumn("is_international", F.col("n_countries") > 1)
+    out = _mean_median_n(flagged, "is_international", accuracy)
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_international"))
 
 

@@ -191,12 +191,13 @@ def team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_size_curve(spark: SparkSession, data_dir: str, max_team: int = 50) -> DataFrame:
     teams = metrics.team_stats(read_authorships(spark, data_dir))
-    return metrics.team_size_curve(teams, scored_works(spark, data_dir), max_team)
+    pairs = metrics.team_score_pairs(teams, scored_works(spark, data_dir))
+    return metrics.team_size_curve(pairs, max_team)
 
 
 def international_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = metrics.team_stats(read_authorships(spark, data_dir))
-    return metrics.international_premium(teams, scored_works(spark, data_dir))
+    return metrics.international_premium(metrics.team_score_pairs(teams, scored_works(spark, data_dir)))
 
 
 def venue_rank(spark: SparkSession, data_dir: str, min_works: int = 50,
@@ -242,8 +243,8 @@ def order_author_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     auth = read_authorships(spark, data_dir)
     scored = scored_works(spark, data_dir)
-    teams = metrics.team_stats(auth)
-    return reports.label_groups(metrics.international_premium(teams, scored),
+    teams = metrics.team_score_pairs(metrics.team_stats(auth), scored)
+    return reports.label_groups(metrics.international_premium(teams),
                                 metrics.corresponding_author_premium(
                                     metrics.join_work_scores(auth, scored)))
 

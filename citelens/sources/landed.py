@@ -121,12 +121,17 @@ def _id_usable(obj: Column) -> Column:
     return ident.isNotNull() & (unicode_strip(ident) != F.lit(""))
 
 
-def quarantine(units: DataFrame) -> DataFrame:
-    """Units that cannot become a work record, with ``reason`` ``unparseable`` or
-    ``missing_id`` (absent, null, not text, or blank after trimming) and the raw text."""
+def with_reason(units: DataFrame) -> DataFrame:
+    """Add ``reason``: ``unparseable``, ``missing_id`` (absent, null, not text, or blank after
+    trimming), or null for a usable work object."""
     reason = (F.when(~F.col("parsed"), F.lit("unparseable"))
               .when(~_id_usable(F.col("obj")), F.lit("missing_id")))
-    return (units.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return units.withColumn("reason", reason)
+
+
+def quarantine(units: DataFrame) -> DataFrame:
+    """Units that cannot become a work record, with their reason and raw text."""
+    return (with_reason(units).where(F.col("reason").isNotNull())
             .select("file_id", "path", "unit_no", "reason", "framing", "raw_text"))
 
 
