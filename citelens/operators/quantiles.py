@@ -68,43 +68,42 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     keys = list(keys)
     v = F.col(value).cast("double")
     vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    counted = counted.withColumn("_b", value_bucket(F.col("_v")))
+    vals = vals.select(*keys, "_v", value_bucket(F.col("_v")).alias("_b"))
 
-    buckets = counted.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc"))
+    # The only pass over all values: rows per (group, bucket), combined map-side.
+    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
     order = Window.partitionBy(*keys).orderBy("_b")
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    buckets = (buckets
-               .withColumn("_bend", F.sum("_bc").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_n", F.sum("_bc").over(whole))
-               .withColumn("_bstart", F.col("_bend") - F.col("_bc")))
-
-    # Wanted 0-based ranks per quantile: the two order statistics around p * (n - 1).
-    rank_cols: list[tuple[str, Column]] = []
+    running = F.sum("_bc").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("_bc").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    buckets = buckets.select(*keys, "_b", (running - F.col("_bc")).alias("_bstart"),
+                             running.alias("_bend"), total.alias("_n"))
+
+    # Wanted 0-based ranks per quantile: the two order statistics around h = p * (n - 1).
+    rank_cols, height_cols = [], []
     for name, p in probs.items():
         h = F.lit(float(p)) * (F.col("_n") - 1)
-        rank_cols.append((f"_lo_{name}", F.floor(h).cast("long")))
-        rank_cols.append((f"_hi_{name}", F.ceil(h).cast("long")))
-        rank_cols.append((f"_h_{name}", h))
-    for c, expr in rank_cols:
-        buckets = buckets.withColumn(c, expr)
-    rank_names = [c for c, _ in rank_cols if not c.startswith("_h_")]
+        rank_cols += [F.floor(h).cast("long").alias(f"_lo_{name}"),
+                      F.ceil(h).cast("long").alias(f"_hi_{name}")]
+        height_cols.append(h.alias(f"_h_{name}"))
+    ranked = buckets.select(*keys, "_b", "_bstart", "_bend", *rank_cols, *height_cols)
+    rank_names = [f"_{side}_{name}" for name in probs for side in ("lo", "hi")]
     holds = [(F.col("_bstart") <= F.col(r)) & (F.col(r) < F.col("_bend")) for r in rank_names]
-    wanted = buckets.where(reduce(lambda a, b: a | b, holds))
-    wanted = wanted.select(*keys, "_b", "_bstart", "_n", *[c for c, _ in rank_cols])
+    wanted = ranked.where(reduce(lambda a, b: a | b, holds)).drop("_bend")
+    carried = [c for c in wanted.columns if c not in keys and c != "_b"]
 
-    opened = null_safe_join(counted, wanted, keys, "inner", exact_keys=["_b"])
+    # Open only the wanted buckets; repeats collapse map-side before values are ranked.
+    opened = null_safe_join(vals, wanted, keys, "inner", exact_keys=["_b"])
+    distinct = opened.groupBy(*keys, "_b", "_v").agg(
+        F.count(F.lit(1)).alias("_c"), *[F.any_value(c).alias(c) for c in carried])
     inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    opened = opened.withColumn("_rend", F.col("_bstart") + F.sum("_c").over(inner))
-    opened = opened.withColumn("_rstart", F.col("_rend") - F.col("_c"))
-
-    picks = []
-    for r in rank_names:
-        hit = (F.col("_rstart") <= F.col(r)) & (F.col(r) < F.col("_rend"))
-        picks.append(F.max(F.when(hit, F.col("_v"))).alias(f"_val{r}"))
-    heights = [F.first(F.col(f"_h_{name}")).alias(f"_h_{name}") for name in probs]
-    lows = [F.first(F.col(f"_lo_{name}")).alias(f"_lo_{name}") for name in probs]
-    picked = opened.groupBy(*keys).agg(*picks, *heights, *lows)
+    rend = F.col("_bstart") + F.sum("_c").over(inner)
+    placed = distinct.select(*keys, "_v", *carried, (rend - F.col("_c")).alias("_rstart"),
+                             rend.alias("_rend"))
+
+    picks = [F.max(F.when((F.col("_rstart") <= F.col(r)) & (F.col(r) < F.col("_rend")),
+                          F.col("_v"))).alias(f"_val{r}") for r in rank_names]
+    fixed = [F.any_value(F.col(c)).alias(c) for name in probs for c in (f"_h_{name}", f"_lo_{name}")]
+    picked = placed.groupBy(*keys).agg(*picks, *fixed)
 
     out = []
     for name in probs:
