@@ -12,7 +12,6 @@ CSV_NULL = "\\N"
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": CSV_NULL,
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
