@@ -96,3 +96,22 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | No
     path = sinks.write_parquet_dataset(
         landed.quarantine_bad_records(read_landed_files(spark, data_dir)), f"{out}/quarantine")
     return spark.read.parquet(path).select("file_id", "path", "unit_no", "reason")
+
+
+def sink_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw records written as JSON lines (nulls kept, text as UTF-8) and read back with the
+    fixed raw schema."""
+    from citelens.schemas import RAW_WORK
+    out = out_dir or new_run_folder(spark, "raw-jsonl")
+    path = sinks.write_jsonl(read_raw_works(spark, data_dir), f"{out}/raw_works")
+    return sinks.read_jsonl(spark, path, RAW_WORK)
+
+
+def scan_jsonl_inferred(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw records written as JSON lines and read back with schema inference (an extra pass
+    over the files); the top-level scalar fields."""
+    out = out_dir or new_run_folder(spark, "raw-jsonl-inferred")
+    path = sinks.write_jsonl(read_raw_works(spark, data_dir), f"{out}/raw_works")
+    inferred = sinks.read_jsonl(spark, path)
+    return inferred.select("id", "title", F.col("publication_year").cast("int").alias("publication_year"),
+                           F.col("cited_by_count").cast("int").alias("cited_by_count"))

@@ -2,9 +2,11 @@
 
 import pytest
 
+from citelens.plans import bundle as B
 from citelens.plans import curation as C
 from citelens.plans import metric_jobs as M
 from citelens.plans import reference_sql
+from citelens.plans import refresh as R
 
 from helpers import assert_same_rows, duck, sql_rows
 
@@ -60,15 +62,21 @@ JOBS = {
     "read_landed_jsonl": C.read_landed_jsonl,
     "read_landed_json_documents": C.read_landed_json_documents,
     "read_api_pages": C.read_api_pages,
+    "curate_raw_works": C.curate_raw_works,
+    "write_curated_parquet": C.write_curated_parquet,
+    "scan_jsonl_inferred": C.scan_jsonl_inferred,
+    "write_works_norm_by_year": B.write_works_norm_by_year,
+    "write_metric_csv": B.write_metric_csv,
+    "end_to_end_country_advantage": B.end_to_end_country_advantage,
+    "all_metrics": B.all_metrics,
+    "dashboard_slice": B.dashboard_slice,
+    "upsert_curated_works": R.upsert_curated_works,
+    "upsert_curated_authorships": R.upsert_curated_authorships,
 }
 
 
 def test_every_reference_sql_has_a_job():
-    assert set(reference_sql.available()) <= set(JOBS) | {"end_to_end_country_advantage", "all_metrics",
-                                                          "dashboard_slice", "curate_raw_works",
-                                                          "quarantine_bad_records", "write_metric_csv",
-                                                          "write_works_norm_by_year", "write_curated_parquet",
-                                                          "upsert_curated_works", "upsert_curated_authorships"}
+    assert set(reference_sql.available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(n for n in JOBS if n in reference_sql.available()))
