@@ -17,11 +17,16 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     keys = list(keys)
     exact = list(exact_keys)
     lft, rgt = left.alias("_l"), right.alias("_r")
-    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
-    cond += [F.col(f"_l.{k}") == F.col(f"_r.{k}") for k in exact]
+    cond = " AND ".join([f"_l.{_q(k)} <=> _r.{_q(k)}" for k in keys]
+                        + [f"_l.{_q(k)} = _r.{_q(k)}" for k in exact])
     on = keys + exact
-    joined = lft.join(rgt, cond, how)
-    return joined.select(
-        *[F.col(f"_l.{c}").alias(c) for c in left.columns if c in on],
-        *[F.col(f"_l.{c}").alias(c) for c in left.columns if c not in on],
-        *[F.col(f"_r.{c}").alias(c) for c in right.columns if c not in on])
+    joined = lft.join(rgt, F.expr(cond), how)
+    left_cols, right_cols = left.columns, right.columns
+    return joined.selectExpr(
+        *[f"_l.{_q(c)} AS {_q(c)}" for c in left_cols if c in on],
+        *[f"_l.{_q(c)} AS {_q(c)}" for c in left_cols if c not in on],
+        *[f"_r.{_q(c)} AS {_q(c)}" for c in right_cols if c not in on])
+
+
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -73,48 +73,59 @@ def normalize(works: DataFrame, method: str = "mean", by: Sequence[str] = ("venu
         works = works.where(_all_not_null(list(dict.fromkeys(keys + ["year"]))))
     cites = F.col(cite_col)
 
-    # One row per combination of the by keys and year that occurs among dated rows; a
-    # combination with a null by key is no group and only carries the year mean.
+    # One row per combination of the by keys and year among dated rows.  A combination with a
+    # null by key is no group: it only carries the year mean, taken over its cells by a window
+    # (one row per cell, never the works rows themselves).
     cell_keys = list(dict.fromkeys(keys + ["year"]))
     cells = (works.where(F.col("year").isNotNull())
              .groupBy(*cell_keys)
              .agg(F.count(F.lit(1)).alias("_rows"), F.sum(cites).alias("_sum"),
                   F.count(cites).alias("_cnt")))
-    years = cells.groupBy("year").agg(
-        F.try_divide(F.sum("_sum").cast("double"), F.sum("_cnt")).alias("_year_mean"))
-
+    cells = cells.selectExpr(
+        *[_q(c) for c in cell_keys], "_rows", "_sum", "_cnt",
+        "try_divide(CAST(sum(_sum) OVER (PARTITION BY year) AS DOUBLE), "
+        "sum(_cnt) OVER (PARTITION BY year)) AS _year_mean")
+    complete = " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)
+    large = f"({complete} AND _rows >= {int(min_group)})"
+
+    if "year" in keys and method == "mean":
+        base = cells.selectExpr(
+            *[_q(c) for c in cell_keys],
+            f"coalesce(CASE WHEN {large} THEN try_divide(CAST(_sum AS DOUBLE), _cnt) END, _year_mean) AS _base")
+    elif "year" in keys:
+        members = null_safe_join(works.where(_all_not_null(keys)),
+                                 cells.where(large).select(*keys), keys)
+        if method == "median":
+            stat = grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
+        else:
+            bounds = grouped_quantiles(members, keys, cite_col,
+                                       {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
+            clipped = null_safe_join(members, bounds, keys).select(
+                *keys, _clip(cites.cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
+            stat = clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
+        base = null_safe_join(cells.select(*cell_keys, "_year_mean"), stat, keys, "left").selectExpr(
+            *[_q(c) for c in cell_keys], "coalesce(_stat, _year_mean) AS _base")
     if "year" in keys:
-        group_rows = cells.groupBy(*keys).agg(F.sum("_rows").alias("_grows"),
-                                              F.sum("_sum").alias("_gsum"),
-                                              F.sum("_cnt").alias("_gcnt"))
-    else:
-        group_rows = (works.where(_all_not_null(keys)).groupBy(*keys)
-                      .agg(F.count(F.lit(1)).alias("_grows"), F.sum(cites).alias("_gsum"),
-                           F.count(cites).alias("_gcnt")))
-    group_rows = group_rows.where(_all_not_null(keys))
-    large = group_rows.where(F.col("_grows") >= min_group)
-
-    if method == "mean":
-        stat = large.select(*keys, F.try_divide(F.col("_gsum").cast("double"),
-                                                F.col("_gcnt")).alias("_stat"))
-    elif method == "median":
-        members = null_safe_join(works.where(_all_not_null(keys)), large.select(*keys), keys)
-        stat = grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
-    else:
-        members = null_safe_join(works.where(_all_not_null(keys)), large.select(*keys), keys)
-        bounds = grouped_quantiles(members, keys, cite_col,
-                                   {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
-        clipped = null_safe_join(members, bounds, keys).select(
-            *keys, _clip(cites.cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
-        stat = clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
-
-    if "year" in keys:
-        base = null_safe_join(null_safe_join(cells.select(*cell_keys), years, [], "inner", ["year"]),
-                              stat, keys, "left")
-        base = (base
-                .select(*cell_keys, F.coalesce(F.col("_stat"), F.col("_year_mean")).alias("_base")))
         scored = null_safe_join(works, base, keys, "left").select(*works.columns, "_base")
     else:
+        groups = (works.where(_all_not_null(keys)).groupBy(*keys)
+                  .agg(F.count(F.lit(1)).alias("_grows"), F.sum(cites).alias("_gsum"),
+                       F.count(cites).alias("_gcnt")))
+        big = groups.where(F.col("_grows") >= min_group)
+        if method == "mean":
+            stat = big.selectExpr(*[_q(k) for k in keys],
+                                  "try_divide(CAST(_gsum AS DOUBLE), _gcnt) AS _stat")
+        else:
+            members = null_safe_join(works.where(_all_not_null(keys)), big.select(*keys), keys)
+            if method == "median":
+                stat = grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
+            else:
+                bounds = grouped_quantiles(members, keys, cite_col,
+                                           {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
+                clipped = null_safe_join(members, bounds, keys).select(
+                    *keys, _clip(cites.cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
+                stat = clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
+        years = cells.groupBy("year").agg(F.first("_year_mean").alias("_year_mean"))
         scored = (null_safe_join(null_safe_join(works, stat, keys, "left"), years, [], "left", ["year"])
                   .withColumn("_base", F.coalesce(F.col("_stat"), F.col("_year_mean"))))
         scored = scored.select(*works.columns, "_base")
@@ -169,6 +180,10 @@ def _clip(x, lo, hi):
         F.least(F.greatest(x.cast("double"), lo), hi))
 
 
+def _q(name):
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _all_not_null(cols):
     cond = F.lit(True)
     for c in cols:

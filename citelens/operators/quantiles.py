@@ -31,6 +31,17 @@ MANTISSA_BUCKETS = 1024
 _EXP_OFFSET = 1100  # keeps the bucket of the smallest subnormal magnitude positive
 
 
+def _bucket_sql(v: str) -> str:
+    """SQL for the bucket of column ``v``: see :func:`value_bucket`."""
+    a = f"abs({v})"
+    e0 = f"floor(log2({a}))"
+    e = (f"(CASE WHEN {a} < pow(2D, {e0}) THEN {e0} - 1 "
+         f"WHEN {a} >= pow(2D, {e0} + 1) THEN {e0} + 1 ELSE {e0} END)")
+    m = f"least(greatest(floor(({a} / pow(2D, {e}) - 1D) * {MANTISSA_BUCKETS}), 0), {MANTISSA_BUCKETS - 1})"
+    mag = f"(({e} + {_EXP_OFFSET}) * {MANTISSA_BUCKETS} + {m} + 1)"
+    return f"CAST(CASE WHEN {v} > 0 THEN {mag} WHEN {v} < 0 THEN -{mag} ELSE 0 END AS BIGINT)"
+
+
 def value_bucket(v: Column) -> Column:
     """A long that never decreases as ``v`` grows: sign, binary exponent and mantissa slice.
 
@@ -39,8 +50,8 @@ def value_bucket(v: Column) -> Column:
     """
     a = F.abs(v)
     e0 = F.floor(F.log2(a))
-    e1 = F.when(a < F.pow(F.lit(2.0), e0), e0 - 1).otherwise(e0)
-    e = F.when(a >= F.pow(F.lit(2.0), e1 + 1), e1 + 1).otherwise(e1)
+    e = (F.when(a < F.pow(F.lit(2.0), e0), e0 - 1)
+         .when(a >= F.pow(F.lit(2.0), e0 + 1), e0 + 1).otherwise(e0))
     frac = a / F.pow(F.lit(2.0), e) - 1.0
     m = F.least(F.greatest(F.floor(frac * MANTISSA_BUCKETS), F.lit(0)), F.lit(MANTISSA_BUCKETS - 1))
     mag = (e + _EXP_OFFSET) * MANTISSA_BUCKETS + m + 1
@@ -59,6 +70,10 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return null_safe_join(left, right, keys, how)
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float]) -> DataFrame:
     """One row per group with at least one non-null value: ``keys`` plus one column per name in
@@ -66,51 +81,45 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     skipped.  Groups may be arbitrarily large or skewed.
     """
     keys = list(keys)
-    v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    vals = vals.select(*keys, "_v", value_bucket(F.col("_v")).alias("_b"))
+    ks = [_q(k) for k in keys]
+    names = list(probs)
+    vals = df.selectExpr(*ks, f"CAST({_q(value)} AS DOUBLE) AS _v").where("_v IS NOT NULL AND NOT isnan(_v)")
+    vals = vals.selectExpr(*ks, "_v", f"{_bucket_sql('_v')} AS _b")
 
     # The only pass over all values: rows per (group, bucket), combined map-side.
+    part = f"PARTITION BY {', '.join(ks)} " if ks else ""
     buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
-    order = Window.partitionBy(*keys).orderBy("_b")
-    running = F.sum("_bc").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    total = F.sum("_bc").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    buckets = buckets.select(*keys, "_b", (running - F.col("_bc")).alias("_bstart"),
-                             running.alias("_bend"), total.alias("_n"))
+    buckets = buckets.selectExpr(
+        *ks, "_b", "_bc",
+        f"sum(_bc) OVER ({part}ORDER BY _b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _bend",
+        f"sum(_bc) OVER ({part}ORDER BY _b ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _n")
 
     # Wanted 0-based ranks per quantile: the two order statistics around h = p * (n - 1).
-    rank_cols, height_cols = [], []
-    for name, p in probs.items():
-        h = F.lit(float(p)) * (F.col("_n") - 1)
-        rank_cols += [F.floor(h).cast("long").alias(f"_lo_{name}"),
-                      F.ceil(h).cast("long").alias(f"_hi_{name}")]
-        height_cols.append(h.alias(f"_h_{name}"))
-    ranked = buckets.select(*keys, "_b", "_bstart", "_bend", *rank_cols, *height_cols)
-    rank_names = [f"_{side}_{name}" for name in probs for side in ("lo", "hi")]
-    holds = [(F.col("_bstart") <= F.col(r)) & (F.col(r) < F.col("_bend")) for r in rank_names]
-    wanted = ranked.where(reduce(lambda a, b: a | b, holds)).drop("_bend")
-    carried = [c for c in wanted.columns if c not in keys and c != "_b"]
+    rank_exprs = []
+    for i, name in enumerate(names):
+        h = f"({float(probs[name])!r}D * (_n - 1))"
+        rank_exprs += [f"CAST(floor({h}) AS BIGINT) AS _lo{i}", f"CAST(ceil({h}) AS BIGINT) AS _hi{i}",
+                       f"{h} AS _h{i}"]
+    ranked = buckets.selectExpr(*ks, "_b", "_bend - _bc AS _bstart", "_bend", *rank_exprs)
+    rank_names = [f"_{side}{i}" for i in range(len(names)) for side in ("lo", "hi")]
+    holds = " OR ".join(f"(_bstart <= {r} AND {r} < _bend)" for r in rank_names)
+    carried = ["_bstart"] + [f"_{x}{i}" for i in range(len(names)) for x in ("lo", "hi", "h")]
+    wanted = ranked.where(holds).selectExpr(*ks, "_b", *carried)
 
     # Open only the wanted buckets; repeats collapse map-side before values are ranked.
     opened = null_safe_join(vals, wanted, keys, "inner", exact_keys=["_b"])
     distinct = opened.groupBy(*keys, "_b", "_v").agg(
         F.count(F.lit(1)).alias("_c"), *[F.any_value(c).alias(c) for c in carried])
-    inner = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    rend = F.col("_bstart") + F.sum("_c").over(inner)
-    placed = distinct.select(*keys, "_v", *carried, (rend - F.col("_c")).alias("_rstart"),
-                             rend.alias("_rend"))
-
-    picks = [F.max(F.when((F.col("_rstart") <= F.col(r)) & (F.col(r) < F.col("_rend")),
-                          F.col("_v"))).alias(f"_val{r}") for r in rank_names]
-    fixed = [F.any_value(F.col(c)).alias(c) for name in probs for c in (f"_h_{name}", f"_lo_{name}")]
-    picked = placed.groupBy(*keys).agg(*picks, *fixed)
-
-    out = []
-    for name in probs:
-        a, b = F.col(f"_val_lo_{name}"), F.col(f"_val_hi_{name}")
-        t = F.col(f"_h_{name}") - F.col(f"_lo_{name}")
-        out.append((a + (b - a) * t).alias(name))
-    return picked.select(*keys, *out)
+    running = f"_bstart + sum(_c) OVER (PARTITION BY {', '.join(ks + ['_b'])} ORDER BY _v " \
+              f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
+    placed = distinct.selectExpr(*ks, "_v", "_c", *carried, f"{running} AS _rend")
+
+    picks = [f"max(CASE WHEN _rend - _c <= {r} AND {r} < _rend THEN _v END) AS _val{r}" for r in rank_names]
+    fixed = [f"any_value(_{x}{i}) AS _{x}{i}" for i in range(len(names)) for x in ("lo", "h")]
+    picked = placed.groupBy(*keys).agg(*[F.expr(e) for e in picks + fixed])
+    out = [f"_val_lo{i} + (_val_hi{i} - _val_lo{i}) * (_h{i} - _lo{i}) AS {_q(name)}"
+           for i, name in enumerate(names)]
+    return picked.selectExpr(*ks, *out)
 
 
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,

@@ -8,6 +8,9 @@ metric read only the columns it needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,19 @@ from citelens.sources import sinks
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
 METRIC_NAMES = tuple(METRIC_KEYS)
+MAX_CONCURRENT_JOBS = 8
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]],
+                     max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, object]:
+    """Run independent Spark actions from a small pool of driver threads.
+
+    Each metric table is a small job that cannot use the whole cluster on its own; submitted
+    together, the scheduler interleaves their stages.  Results come back by name; the first
+    failure is raised."""
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
 PAIR_SOURCE_COLUMNS = ("work_id", "author_pos", "is_corresponding", "countries", "institution_names")
 
 
@@ -37,15 +53,15 @@ def compute_metric_tables(spark: SparkSession, works: DataFrame, authorships: Da
         flagged.select(*normalize.SCORED_COLUMNS, "is_top_decile"), f"{work_dir}/scored")
     scored = spark.read.parquet(scored_path)
 
-    pairs_path = sinks.write_parquet_dataset(
-        authorships.select(*PAIR_SOURCE_COLUMNS).join(
-            scored.select("work_id", "year", "norm_cites", "is_top_decile"), "work_id", "left"),
-        f"{work_dir}/pairs")
-    pairs = spark.read.parquet(pairs_path)
-
-    teams_path = sinks.write_parquet_dataset(
-        metrics.team_score_pairs(metrics.team_stats(authorships), scored), f"{work_dir}/teams")
-    teams = spark.read.parquet(teams_path)
+    pair_rows = authorships.select(*PAIR_SOURCE_COLUMNS).join(
+        scored.select("work_id", "year", "norm_cites", "is_top_decile"), "work_id", "left")
+    team_rows = metrics.team_score_pairs(metrics.team_stats(authorships), scored)
+    paths = run_concurrently({
+        "pairs": lambda: sinks.write_parquet_dataset(pair_rows, f"{work_dir}/pairs"),
+        "teams": lambda: sinks.write_parquet_dataset(team_rows, f"{work_dir}/teams"),
+    })
+    pairs = spark.read.parquet(paths["pairs"])
+    teams = spark.read.parquet(paths["teams"])
 
     mentions = pairs.select("work_id", "norm_cites",
                             F.explode(split_joined(F.col("institution_names"))).alias("institution_name"))
@@ -65,11 +81,11 @@ def compute_metric_tables(spark: SparkSession, works: DataFrame, authorships: Da
 
 
 def write_metric_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """One CSV with a header per metric table; the scored works in many parts."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = sinks.write_csv(df, f"{out_dir}/{name}", single_file=name != "works_norm")
-    return paths
+    """One CSV with a header per metric table; the scored works in many parts.  The tables are
+    written concurrently."""
+    def writer(name: str, df: DataFrame) -> Callable[[], str]:
+        return lambda: sinks.write_csv(df, f"{out_dir}/{name}", single_file=name != "works_norm")
+    return run_concurrently({name: writer(name, df) for name, df in tables.items()})
 
 
 def read_metric_tables(spark: SparkSession, metrics_dir: str,
@@ -92,8 +108,9 @@ def run_all_metrics(spark: SparkSession, works: DataFrame, authorships: DataFram
     """Compute and write the metric CSVs below ``out_dir/metrics``; return them, read back, as
     one long table."""
     tables = compute_metric_tables(spark, works, authorships, f"{out_dir}/work", min_year)
-    write_metric_tables(tables, f"{out_dir}/metrics")
-    return long_metric_table(read_metric_tables(spark, f"{out_dir}/metrics", METRIC_NAMES))
+    paths = write_metric_tables(tables, f"{out_dir}/metrics")
+    written = {n: sinks.read_csv(spark, paths[n], METRIC_SCHEMAS[n]) for n in METRIC_NAMES}
+    return long_metric_table(written)
 
 
 def all_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None,

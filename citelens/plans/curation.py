@@ -65,28 +65,28 @@ def curate_landed(spark: SparkSession, landed_files: DataFrame, out_dir: str) ->
 
 def curate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_run_folder(spark, "landed")
-    return curate_landed(spark, read_landed_files(spark, data_dir), out)
+    return curate_landed(spark, landed.spread(read_landed_files(spark, data_dir)), out)
 
 
 def read_landed_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed records of the landed JSON-lines files; unparseable lines are written with their
     file, line number and raw text below ``out_dir/rejected_lines``."""
-    files = read_landed_files(spark, data_dir)
+    files = landed.spread(read_landed_files(spark, data_dir))
     out = out_dir or new_run_folder(spark, "jsonl")
     sinks.write_parquet_dataset(landed.jsonl_rejects(files), f"{out}/rejected_lines")
     return landed.read_landed_jsonl(files)
 
 
 def read_landed_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.read_landed_json_documents(read_landed_files(spark, data_dir))
+    return landed.read_landed_json_documents(landed.spread(read_landed_files(spark, data_dir)))
 
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.read_api_pages(read_landed_files(spark, data_dir))
+    return landed.read_api_pages(landed.spread(read_landed_files(spark, data_dir)))
 
 
 def read_concatenated_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return landed.read_concatenated_json(read_landed_files(spark, data_dir))
+    return landed.read_concatenated_json(landed.spread(read_landed_files(spark, data_dir)))
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,7 +94,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | No
     as a quarantine table below ``out_dir``."""
     out = out_dir or new_run_folder(spark, "quarantine")
     path = sinks.write_parquet_dataset(
-        landed.quarantine_bad_records(read_landed_files(spark, data_dir)), f"{out}/quarantine")
+        landed.quarantine_bad_records(landed.spread(read_landed_files(spark, data_dir))), f"{out}/quarantine")
     return spark.read.parquet(path).select("file_id", "path", "unit_no", "reason")
 
 

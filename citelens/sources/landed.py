@@ -35,6 +35,18 @@ def _framing(path: Column) -> Column:
             .when(path.endswith(".txt"), "concatenated"))
 
 
+def spread(landed: DataFrame) -> DataFrame:
+    """Spread the files over at least the session's default parallelism.
+
+    Parsing is CPU-bound and a file is parsed in one task, so a landed table stored in few
+    row groups would parse on few cores.  A table that already has enough input partitions is
+    left as it is (no shuffle)."""
+    target = landed.sparkSession.sparkContext.defaultParallelism
+    if landed.rdd.getNumPartitions() >= target:
+        return landed
+    return landed.repartition(target)
+
+
 def with_framing(landed: DataFrame) -> DataFrame:
     return landed.withColumn("framing", _framing(F.col("path")))
 

@@ -92,7 +92,7 @@ def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: l
                   rejects: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = batch.persist()
+        files = landed.spread(batch).persist()
         try:
             (rejects(files).select("file_id", "path", "unit_no", "reason", "raw_text")
              .withColumn("batch_id", F.lit(batch_id))
