@@ -88,24 +88,17 @@ def normalize(works: DataFrame, method: str = "mean", by: Sequence[str] = ("venu
     complete = " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)
     large = f"({complete} AND _rows >= {int(min_group)})"
 
-    if "year" in keys and method == "mean":
-        base = cells.selectExpr(
-            *[_q(c) for c in cell_keys],
-            f"coalesce(CASE WHEN {large} THEN try_divide(CAST(_sum AS DOUBLE), _cnt) END, _year_mean) AS _base")
-    elif "year" in keys:
-        members = null_safe_join(works.where(_all_not_null(keys)),
-                                 cells.where(large).select(*keys), keys)
-        if method == "median":
-            stat = grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
-        else:
-            bounds = grouped_quantiles(members, keys, cite_col,
-                                       {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
-            clipped = null_safe_join(members, bounds, keys).select(
-                *keys, _clip(cites.cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
-            stat = clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
-        base = null_safe_join(cells.select(*cell_keys, "_year_mean"), stat, keys, "left").selectExpr(
-            *[_q(c) for c in cell_keys], "coalesce(_stat, _year_mean) AS _base")
     if "year" in keys:
+        if method == "mean":
+            base = cells.selectExpr(
+                *[_q(c) for c in cell_keys],
+                f"coalesce(CASE WHEN {large} THEN try_divide(CAST(_sum AS DOUBLE), _cnt) END, "
+                "_year_mean) AS _base")
+        else:
+            stat = _robust_statistic(works, cells.where(large).select(*keys), keys, method,
+                                     cite_col, winsor_pct)
+            base = null_safe_join(cells.select(*cell_keys, "_year_mean"), stat, keys, "left") \
+                .selectExpr(*[_q(c) for c in cell_keys], "coalesce(_stat, _year_mean) AS _base")
         scored = null_safe_join(works, base, keys, "left").select(*works.columns, "_base")
     else:
         groups = (works.where(_all_not_null(keys)).groupBy(*keys)
@@ -116,23 +109,27 @@ def normalize(works: DataFrame, method: str = "mean", by: Sequence[str] = ("venu
             stat = big.selectExpr(*[_q(k) for k in keys],
                                   "try_divide(CAST(_gsum AS DOUBLE), _gcnt) AS _stat")
         else:
-            members = null_safe_join(works.where(_all_not_null(keys)), big.select(*keys), keys)
-            if method == "median":
-                stat = grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
-            else:
-                bounds = grouped_quantiles(members, keys, cite_col,
-                                           {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
-                clipped = null_safe_join(members, bounds, keys).select(
-                    *keys, _clip(cites.cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
-                stat = clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
+            stat = _robust_statistic(works, big.select(*keys), keys, method, cite_col, winsor_pct)
         years = cells.groupBy("year").agg(F.first("_year_mean").alias("_year_mean"))
-        scored = (null_safe_join(null_safe_join(works, stat, keys, "left"), years, [], "left", ["year"])
-                  .withColumn("_base", F.coalesce(F.col("_stat"), F.col("_year_mean"))))
-        scored = scored.select(*works.columns, "_base")
+        scored = null_safe_join(null_safe_join(works, stat, keys, "left"), years, [], "left", ["year"])
+        scored = scored.select(*works.columns,
+                               F.coalesce(F.col("_stat"), F.col("_year_mean")).alias("_base"))
     score = cites / (F.col("_base") + F.lit(EPSILON))
     return scored.withColumn(out_col, score).drop("_base")
 
 
+def _robust_statistic(works: DataFrame, groups: DataFrame, keys: list[str], method: str,
+                      cite_col: str, winsor_pct: float) -> DataFrame:
+    """Median or winsorised mean of citations for the groups listed in ``groups``."""
+    members = null_safe_join(works.where(_all_not_null(keys)), groups, keys)
+    if method == "median":
+        return grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
+    bounds = grouped_quantiles(members, keys, cite_col, {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
+    clipped = null_safe_join(members, bounds, keys).select(
+        *keys, _clip(F.col(cite_col).cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
+    return clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
+
+
 def normalize_mean(works: DataFrame, min_group: int = 10) -> DataFrame:
     return normalize(works, "mean", min_group=min_group).select(*SCORED_COLUMNS)
 

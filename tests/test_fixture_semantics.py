@@ -199,3 +199,16 @@ def test_venue_filter_is_unicode_case_insensitive(spark):
     assert sorted(r[0] for r in R.filter_venue(works, "édition").collect()) == [2]
     assert R.filter_venue(works, "").count() == 4
     assert sorted(r[0] for r in R.filter_venue(works, "^$").collect()) == [3]
+
+
+def test_grouping_without_year_uses_venue_over_all_years(spark):
+    rows = [(i, "A", 2019 + i % 2, c) for i, c in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 10, 11, 13])]
+    rows += [(20, "B", 2019, 4), (21, None, 2020, 6)]
+    got = scores(N.normalize(spark.createDataFrame(rows, WORKS_DDL), by=("venue",)))
+    assert got[0] == pytest.approx(1 / 6.583333333, rel=1e-6)
+    year_2019 = [c for i, v, y, c in rows if y == 2019]
+    assert got[20] == pytest.approx(4 / (sum(year_2019) / len(year_2019)), rel=1e-6)
+    year_2020 = [c for i, v, y, c in rows if y == 2020]
+    assert got[21] == pytest.approx(6 / (sum(year_2020) / len(year_2020)), rel=1e-6)
+    med = scores(N.normalize(spark.createDataFrame(rows, WORKS_DDL), "median", by=("venue",)))
+    assert med[0] == pytest.approx(1 / 6.5, rel=1e-6)
