@@ -164,6 +164,22 @@ def institution_scores_by_id(author_institutions: DataFrame, scored: DataFrame,
                     F.col("p90").desc_nulls_last(), *[F.col(k) for k in keys])
 
 
+def institution_scores_by_country(author_institutions: DataFrame, scored: DataFrame,
+                                  min_works: int = 50, accuracy: int | None = None) -> DataFrame:
+    """Median and 90th percentile score per (institution name, institution country code), so
+    that namesakes in different countries stay apart; ``n_works`` counts pairs, null scores
+    included."""
+    pairs = author_institutions.select("work_id", "institution_name", "country_code").join(
+        scored.select("work_id", SCORE), "work_id", "left")
+    keys = ["institution_name", "country_code"]
+    summary = _quantile_summary(pairs, keys, {"n_works": F.count(F.lit(1))},
+                                {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
+    out = summary.where(F.col("n_works") >= min_works).select(
+        *keys, "institution_median_norm", "p90", "n_works")
+    return _ordered(out, F.col("institution_median_norm").desc_nulls_last(),
+                    F.col("p90").desc_nulls_last(), *[F.col(k) for k in keys])
+
+
 def _mean_median_n(pairs: DataFrame, key: str, accuracy: int | None) -> DataFrame:
     summary = _quantile_summary(pairs, [key], {"mean_norm": _mean(), "n": F.count(F.lit(1))},
                                 {"median_norm": 0.5}, accuracy)

@@ -34,6 +34,24 @@ def year_baseline(works: DataFrame, cite_col: str = "cited_by_count") -> DataFra
             .agg(F.avg(cite_col).alias("year_mean"), F.count(F.lit(1)).alias("n_rows")))
 
 
+def venue_year_baselines(works: DataFrame, min_group: int = 10,
+                         cite_col: str = "cited_by_count") -> DataFrame:
+    """The baseline behind every mean score: one row per (venue, year) among dated rows, null
+    venue included, with its row count, its own mean, the year mean, whether it qualifies as a
+    group, and the baseline its works are divided by."""
+    cites = F.col(cite_col)
+    cells = (works.where(F.col("year").isNotNull()).groupBy("venue", "year")
+             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(cites).alias("_sum"),
+                  F.count(cites).alias("_cnt")))
+    return cells.selectExpr(
+        "venue", "year", "n_rows",
+        "try_divide(CAST(_sum AS DOUBLE), _cnt) AS venue_mean",
+        "try_divide(CAST(sum(_sum) OVER (PARTITION BY year) AS DOUBLE), "
+        "sum(_cnt) OVER (PARTITION BY year)) AS year_mean",
+        f"venue IS NOT NULL AND n_rows >= {int(min_group)} AND _cnt > 0 AS qualifies",
+    ).selectExpr("*", "CASE WHEN qualifies THEN venue_mean ELSE year_mean END AS baseline")
+
+
 def group_bounds(works: DataFrame, by: Sequence[str] = ("venue", "year"),
                  cite_col: str = "cited_by_count", pct: float = 0.01,
                  accuracy: int | None = None) -> DataFrame:

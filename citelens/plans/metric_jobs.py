@@ -29,6 +29,10 @@ def year_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize.year_baseline(read_works(spark, data_dir))
 
 
+def venue_year_baselines(spark: SparkSession, data_dir: str, min_group: int = 10) -> DataFrame:
+    return normalize.venue_year_baselines(read_works(spark, data_dir), min_group)
+
+
 def normalize_mean(spark: SparkSession, data_dir: str, min_group: int = 10) -> DataFrame:
     return normalize.normalize_mean(read_works(spark, data_dir), min_group)
 
@@ -177,6 +181,11 @@ def institution_scores_by_id(spark: SparkSession, data_dir: str, min_works: int
     return metrics.institution_scores_by_id(rows, scored_works(spark, data_dir), min_works)
 
 
+def institution_scores_by_country(spark: SparkSession, data_dir: str, min_works: int = 50) -> DataFrame:
+    rows = curate.flatten_author_institutions(read_raw_works(spark, data_dir))
+    return metrics.institution_scores_by_country(rows, scored_works(spark, data_dir), min_works)
+
+
 def author_position_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.author_position_effect(_pairs(spark, data_dir))
 

@@ -13,6 +13,7 @@ from helpers import assert_same_rows, duck, sql_rows
 JOBS = {
     "year_baseline": M.year_baseline,
     "normalize_mean": M.normalize_mean,
+    "venue_year_baselines": M.venue_year_baselines,
     "normalize_median": M.normalize_median,
     "normalize_winsor_mean": M.normalize_winsor_mean,
     "normalize_drop_incomplete": M.normalize_drop_incomplete,
@@ -38,6 +39,7 @@ JOBS = {
     "institution_scores": M.institution_scores,
     "country_advantage_by_code": M.country_advantage_by_code,
     "institution_scores_by_id": M.institution_scores_by_id,
+    "institution_scores_by_country": M.institution_scores_by_country,
     "author_position_effect": M.author_position_effect,
     "corresponding_author_premium": M.corresponding_author_premium,
     "team_stats": M.team_stats,
@@ -87,3 +89,17 @@ def test_job_matches_reference_sql(spark, request, name, which):
     got = [tuple(r) for r in df.collect()]
     expected = sql_rows(duck(data_dir), reference_sql.load(name), df.columns)
     assert_same_rows(got, expected)
+
+
+LOW_THRESHOLD = ["institution_scores", "institution_scores_by_id", "institution_scores_by_country",
+                 "venue_rank", "country_advantage", "country_advantage_by_code",
+                 "country_top_decile_share"]
+
+
+@pytest.mark.parametrize("name", LOW_THRESHOLD)
+def test_low_thresholds_match_reference_sql(spark, odd, name):
+    """With min_works=2 the institution tables are not empty at this scale."""
+    df = JOBS[name](spark, odd, min_works=2)
+    assert df.count() > 0
+    sql = reference_sql.load(name).replace(">= 50", ">= 2")
+    assert_same_rows([tuple(r) for r in df.collect()], sql_rows(duck(odd), sql, df.columns))
