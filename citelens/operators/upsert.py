@@ -1,11 +1,12 @@
 """Keyed upserts into Parquet tables, without a table format.
 
-A curated table lives in a folder partitioned by ``_bucket = pmod(xxhash64(key), n_buckets)``.
-An upsert touches only the buckets the batch's keys fall into: it reads those buckets (the
-bucket list is at most ``n_buckets`` rows, so it is broadcast and prunes the scan), drops the
-rows whose key the batch replaces, adds the batch, stages the result below the session's shared
-folder and then overwrites just those bucket partitions (dynamic partition overwrite).  Running
-the same batch again gives the same table.
+A curated table lives in a folder partitioned by ``_bucket_<n> = pmod(xxhash64(key), n)``; the
+bucket count is part of the partition column's name, so every later upsert hashes keys the same
+way the table was written.  An upsert touches only the buckets the batch's keys fall into: it
+reads those buckets (the bucket list has at most ``n`` rows, so it is broadcast and prunes the
+scan), drops the rows whose key the batch replaces, adds the batch, stages the result below the
+session's shared folder and then overwrites just those bucket partitions (dynamic partition
+overwrite).  Running the same batch again gives the same table.
 """
 
 from __future__ import annotations
@@ -17,39 +18,58 @@ from pyspark.sql import functions as F
 
 from citelens.session import new_run_folder
 
-BUCKET = "_bucket"
+BUCKET_PREFIX = "_bucket_"
 DEFAULT_BUCKETS = 64
 
 
+def bucket_column(n_buckets: int) -> str:
+    return f"{BUCKET_PREFIX}{int(n_buckets)}"
+
+
 def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 
 
+def table_buckets(df: DataFrame) -> tuple[str, int]:
+    """The bucket column of a keyed table and its bucket count."""
+    cols = [c for c in df.columns if c.startswith(BUCKET_PREFIX)]
+    if len(cols) != 1:
+        raise ValueError("not a keyed table: expected one bucket partition column")
+    return cols[0], int(cols[0][len(BUCKET_PREFIX):])
+
+
 def create_table(df: DataFrame, path: str, keys: Sequence[str],
                  n_buckets: int = DEFAULT_BUCKETS) -> str:
     """Write ``df`` as a new keyed table at ``path``, replacing what was there."""
-    (df.withColumn(BUCKET, bucket_of(keys, n_buckets))
-       .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    col = bucket_column(n_buckets)
+    df.withColumn(col, bucket_of(keys, n_buckets)).write.mode("overwrite").partitionBy(col).parquet(path)
     return path
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
+    df = spark.read.parquet(path)
+    return df.drop(table_buckets(df)[0])
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str],
-           n_buckets: int = DEFAULT_BUCKETS) -> str:
+def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, col: str) -> None:
+    """Stage ``rows`` (which carry the bucket column) and overwrite exactly the bucket
+    partitions they hold."""
+    stage = new_run_folder(spark, "upsert-stage")
+    rows.write.mode("overwrite").partitionBy(col).parquet(stage)
+    (spark.read.schema(rows.schema).parquet(stage).write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path))
+
+
+def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> str:
     """Replace every row of ``path`` whose key occurs in ``batch`` by the batch's rows for that
     key, keeping all other rows (repeats included)."""
     keys = list(keys)
-    staged_batch = batch.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    touched = staged_batch.select(BUCKET).distinct()
     current = spark.read.parquet(path)
-    affected = current.join(F.broadcast(touched), BUCKET, "left_semi")
+    col, n_buckets = table_buckets(current)
+    staged_batch = batch.withColumn(col, bucket_of(keys, n_buckets))
+    touched = staged_batch.select(col).distinct()
+    affected = current.join(F.broadcast(touched), col, "left_semi")
     kept = affected.join(staged_batch.select(*keys).distinct(), keys, "left_anti")
     merged = kept.unionByName(staged_batch.select(*current.columns))
-    stage = new_run_folder(spark, "upsert-stage")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    (spark.read.schema(merged.schema).parquet(stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    replace_buckets(spark, path, merged.select(*current.columns), col)
     return path

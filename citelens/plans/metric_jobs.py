@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from citelens.operators import curate, explode, metrics, normalize, reports
 from citelens.sources.tables import read_authorships, read_raw_works, read_works

@@ -24,19 +24,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from citelens import schemas
 from citelens.operators import curate
-from citelens.operators.upsert import BUCKET, bucket_of
-from citelens.session import new_run_folder
+from citelens.operators.upsert import bucket_column, bucket_of, replace_buckets
 from citelens.sources import landed
 
 N_BUCKETS = 64
-_OLDEST = F.lit("0001-01-01 00:00:00").cast("timestamp")
+BUCKET = bucket_column(N_BUCKETS)
+OLDEST = "0001-01-01 00:00:00"
 
 
 def latest_by_id(rows: DataFrame, key: str, value_cols: list[str],
                  first_col: str = "first_landed_at") -> DataFrame:
     """One row per ``key``: ``value_cols`` from the row with the greatest ``updated_date``
     (null dates lose) and the smallest ``first_col``."""
-    rank = F.coalesce(F.col("updated_date"), _OLDEST)
+    rank = F.coalesce(F.col("updated_date"), F.lit(OLDEST).cast("timestamp"))
     return rows.groupBy(key).agg(
         F.max_by(F.struct(*[F.col(c) for c in value_cols]), rank).alias("_v"),
         F.min(first_col).alias(first_col),
@@ -81,10 +81,7 @@ def _fold(spark: SparkSession, table_path: str, batch_rows: DataFrame, key: str,
         combined = reduced
     merged = latest_by_id(combined.drop(BUCKET), key, value_cols).withColumn(
         BUCKET, bucket_of([key], N_BUCKETS))
-    stage = new_run_folder(spark, "stream-stage")
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(stage)
-    (spark.read.schema(merged.schema).parquet(stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(table_path))
+    replace_buckets(spark, table_path, merged, BUCKET)
 
 
 def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: list[str],

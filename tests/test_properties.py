@@ -6,7 +6,6 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from citelens.operators import normalize as N
-from citelens.operators import reports as R
 from citelens.plans import metric_jobs as M
 
 WORKS_DDL = "work_id bigint, venue string, year bigint, cited_by_count bigint"

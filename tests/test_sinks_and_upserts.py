@@ -85,10 +85,10 @@ def test_upsert_replaces_keys_keeps_others_and_is_idempotent(spark):
     base = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "k string, v int")
     upsert.create_table(base, d, ["k"], n_buckets=4)
     batch = spark.createDataFrame([("a", 10), ("d", 40)], "k string, v int")
-    upsert.upsert(spark, d, batch, ["k"], n_buckets=4)
+    upsert.upsert(spark, d, batch, ["k"])
     first = sorted(tuple(r) for r in upsert.read_table(spark, d).collect())
     assert first == [("a", 10), ("b", 2), ("c", 3), ("d", 40)]
-    upsert.upsert(spark, d, batch, ["k"], n_buckets=4)
+    upsert.upsert(spark, d, batch, ["k"])
     assert sorted(tuple(r) for r in upsert.read_table(spark, d).collect()) == first
 
 
