@@ -9,7 +9,6 @@ metric read only the columns it needs.
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,25 +17,13 @@ from citelens.functions.long_format import to_long, union_long
 from citelens.functions.text import split_joined
 from citelens.operators import curate, metrics, normalize, reports
 from citelens.operators.quantiles import attach_scalars
+from citelens.plans.parallel import run_concurrently
 from citelens.schemas import METRIC_KEYS, METRIC_SCHEMAS
 from citelens.session import new_run_folder
 from citelens.sources import sinks
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
 METRIC_NAMES = tuple(METRIC_KEYS)
-MAX_CONCURRENT_JOBS = 8
-
-
-def run_concurrently(tasks: dict[str, Callable[[], object]],
-                     max_workers: int = MAX_CONCURRENT_JOBS) -> dict[str, object]:
-    """Run independent Spark actions from a small pool of driver threads.
-
-    Each metric table is a small job that cannot use the whole cluster on its own; submitted
-    together, the scheduler interleaves their stages.  Results come back by name; the first
-    failure is raised."""
-    with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        futures = {name: pool.submit(task) for name, task in tasks.items()}
-        return {name: f.result() for name, f in futures.items()}
 PAIR_SOURCE_COLUMNS = ("work_id", "author_pos", "is_corresponding", "countries", "institution_names")
 
 

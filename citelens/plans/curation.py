@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelens.operators import curate
+from citelens.plans.parallel import run_concurrently
 from citelens.session import new_run_folder
 from citelens.sources import landed, sinks
 from citelens.sources.tables import read_landed_files, read_raw_works, read_works
@@ -21,9 +22,12 @@ def curate_records(spark: SparkSession, raw: DataFrame, works_out: str, authorsh
     its folder, optionally into ``repartition`` files; return rows written per dataset.  Rows
     are counted while they are written."""
     kept = curate.drop_null_ids(raw)
-    n_works = sinks.write_counted_parquet(curate.curate_works(kept), works_out, repartition)
-    n_auth = sinks.write_counted_parquet(curate.flatten_authorships(kept), authorships_out, repartition)
-    return _counts(spark, {"works": n_works, "authorships": n_auth})
+    counts = run_concurrently({
+        "works": lambda: sinks.write_counted_parquet(curate.curate_works(kept), works_out, repartition),
+        "authorships": lambda: sinks.write_counted_parquet(curate.flatten_authorships(kept),
+                                                           authorships_out, repartition),
+    })
+    return _counts(spark, counts)
 
 
 def curate_raw_works(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -57,10 +61,13 @@ def curate_landed(spark: SparkSession, landed_files: DataFrame, out_dir: str) ->
     records = stored.where(F.col("reason").isNull()).select("record.*")
     rejects = stored.where(F.col("reason").isNotNull()).select(
         "file_id", "path", "unit_no", "reason", "framing", "raw_text")
-    n_works = sinks.write_counted_parquet(curate.curate_works(records), f"{out_dir}/works")
-    n_auth = sinks.write_counted_parquet(curate.flatten_authorships(records), f"{out_dir}/authorships")
-    n_bad = sinks.write_counted_parquet(rejects, f"{out_dir}/quarantine")
-    return _counts(spark, {"works": n_works, "authorships": n_auth, "quarantine": n_bad})
+    counts = run_concurrently({
+        "works": lambda: sinks.write_counted_parquet(curate.curate_works(records), f"{out_dir}/works"),
+        "authorships": lambda: sinks.write_counted_parquet(curate.flatten_authorships(records),
+                                                           f"{out_dir}/authorships"),
+        "quarantine": lambda: sinks.write_counted_parquet(rejects, f"{out_dir}/quarantine"),
+    })
+    return _counts(spark, counts)
 
 
 def curate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
