@@ -168,7 +168,7 @@ def record_fields(obj: Column) -> list[Column]:
 def raw_record(obj: Column) -> Column:
     """A work object as a typed raw record (the ``raw_works`` layout); absent fields are null
     and nested fields of the wrong type become null."""
-    s = schemas
+    raw = schemas.RAW_WORK
     return F.struct(
         J.text_field(obj, "$.id").alias("id"),
         J.text_field(obj, "$.title").alias("title"),
@@ -177,11 +177,8 @@ def raw_record(obj: Column) -> Column:
         J.text_field(obj, "$.type_crossref").alias("type_crossref"),
         J.int_field(obj, "$.cited_by_count").alias("cited_by_count"),
         J.timestamp_field(obj, "$.updated_date").alias("updated_date"),
-        J.typed_field(obj, "$.concepts", s.RAW_WORK["concepts"].dataType.simpleString()).alias("concepts"),
-        J.typed_field(obj, "$.host_venue", s.HOST_VENUE.simpleString()).alias("host_venue"),
-        J.typed_field(obj, "$.primary_location", s.PRIMARY_LOCATION.simpleString()).alias("primary_location"),
-        J.typed_field(obj, "$.open_access", s.OPEN_ACCESS.simpleString()).alias("open_access"),
-        J.typed_field(obj, "$.authorships", s.RAW_WORK["authorships"].dataType.simpleString()).alias("authorships"),
+        *[J.typed_field(obj, f"$.{name}", raw[name].dataType.simpleString()).alias(name)
+          for name in ("concepts", "host_venue", "primary_location", "open_access", "authorships")],
     )
 
 
