@@ -43,19 +43,33 @@ def latest_by_id(rows: DataFrame, key: str, value_cols: list[str],
     ).select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols], first_col)
 
 
-def _jsonl_objects(batch: DataFrame) -> DataFrame:
-    units = landed.jsonl_units(batch).where(F.col("parsed"))
-    fields = units.select(*landed.record_fields(F.col("obj")), F.col("landed_at").alias("first_landed_at"))
-    return fields.where(F.col("id").isNotNull()).select(
-        "id", "updated_date", "title", "publication_year", "cited_by_count", "first_landed_at")
+def _jsonl_units(batch: DataFrame) -> DataFrame:
+    """Parsed JSON-lines units of a batch, typed once: reason, raw text and record fields."""
+    units = landed.with_reason(landed.jsonl_units(batch))
+    return units.select("file_id", "path", "unit_no", "reason", "raw_text", "parsed", "landed_at",
+                        F.when(F.col("parsed"), F.struct(*landed.record_fields(F.col("obj")))).alias("r"))
 
 
-def _jsonl_rejects(batch: DataFrame) -> DataFrame:
-    return landed.with_reason(landed.jsonl_units(batch)).where(F.col("reason") == "unparseable")
+def _jsonl_objects(units: DataFrame) -> DataFrame:
+    kept = units.where(F.col("parsed") & F.col("r.id").isNotNull())
+    return kept.select("r.id", "r.updated_date", "r.title", "r.publication_year", "r.cited_by_count",
+                       F.col("landed_at").alias("first_landed_at"))
 
 
-def _curated_objects(batch: DataFrame) -> DataFrame:
-    works = landed.raw_records(landed.all_units(batch))
+def _jsonl_rejects(units: DataFrame) -> DataFrame:
+    return units.where(F.col("reason") == "unparseable")
+
+
+def _all_units(batch: DataFrame) -> DataFrame:
+    """Units of all four framings, typed once: reason, raw text and the raw record."""
+    units = landed.with_reason(landed.all_units(batch))
+    return units.select("file_id", "path", "unit_no", "reason", "landed_at",
+                        F.when(F.col("reason").isNotNull(), F.col("raw_text")).alias("raw_text"),
+                        F.when(F.col("reason").isNull(), landed.raw_record(F.col("obj"))).alias("r"))
+
+
+def _curated_objects(units: DataFrame) -> DataFrame:
+    works = units.where(F.col("reason").isNull()).select("landed_at", "r.*")
     return works.select(
         F.col("id").alias("work_id"), F.col("title"), F.col("publication_year").alias("year"),
         curate.venue_name().alias("venue"), F.col("cited_by_count"),
@@ -63,8 +77,8 @@ def _curated_objects(batch: DataFrame) -> DataFrame:
         F.col("updated_date"), F.col("landed_at").alias("first_landed_at"))
 
 
-def _all_rejects(batch: DataFrame) -> DataFrame:
-    return landed.with_reason(landed.all_units(batch)).where(F.col("reason").isNotNull())
+def _all_rejects(units: DataFrame) -> DataFrame:
+    return units.where(F.col("reason").isNotNull())
 
 
 def _fold(spark: SparkSession, table_path: str, batch_rows: DataFrame, key: str,
@@ -85,31 +99,31 @@ def _fold(spark: SparkSession, table_path: str, batch_rows: DataFrame, key: str,
 
 
 def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: list[str],
-                  objects: Callable[[DataFrame], DataFrame],
+                  parse: Callable[[DataFrame], DataFrame], objects: Callable[[DataFrame], DataFrame],
                   rejects: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        files = landed.spread(batch).persist()
+        units = parse(batch).persist()
         try:
-            (rejects(files).select("file_id", "path", "unit_no", "reason", "raw_text")
+            (rejects(units).select("file_id", "path", "unit_no", "reason", "raw_text")
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(quarantine_path))
-            _fold(spark, table_path, objects(files), key, value_cols)
+            _fold(spark, table_path, objects(units), key, value_cols)
         finally:
-            files.unpersist()
+            units.unpersist()
     return write
 
 
 def _start(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str | None,
-           key: str, value_cols: list[str], objects, rejects, max_files_per_trigger: int | None,
+           key: str, value_cols: list[str], parse, objects, rejects, max_files_per_trigger: int | None,
            available_now: bool) -> StreamingQuery:
     reader = spark.readStream.schema(schemas.LANDED_FILE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.parquet(landing_dir)
     writer = files.writeStream.foreachBatch(
-        _batch_writer(f"{out_dir}/table", f"{out_dir}/quarantine", key, value_cols, objects, rejects))
+        _batch_writer(f"{out_dir}/table", f"{out_dir}/quarantine", key, value_cols, parse, objects, rejects))
     writer = writer.option("checkpointLocation", checkpoint_dir or f"{out_dir}/_checkpoint")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -122,7 +136,7 @@ def start_landed_jsonl_stream(spark: SparkSession, landing_dir: str, out_dir: st
     ``id, updated_date, title, publication_year, cited_by_count, first_landed_at``."""
     return _start(spark, landing_dir, out_dir, checkpoint_dir, "id",
                   ["updated_date", "title", "publication_year", "cited_by_count"],
-                  _jsonl_objects, _jsonl_rejects, max_files_per_trigger, available_now)
+                  _jsonl_units, _jsonl_objects, _jsonl_rejects, max_files_per_trigger, available_now)
 
 
 def start_curated_works_stream(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -133,7 +147,7 @@ def start_curated_works_stream(spark: SparkSession, landing_dir: str, out_dir: s
     four framings, with the ``updated_date`` of the version it came from."""
     return _start(spark, landing_dir, out_dir, checkpoint_dir, "work_id",
                   ["title", "year", "venue", "cited_by_count", "source_issn_l", "updated_date"],
-                  _curated_objects, _all_rejects, max_files_per_trigger, available_now)
+                  _all_units, _curated_objects, _all_rejects, max_files_per_trigger, available_now)
 
 
 def read_output(spark: SparkSession, out_dir: str) -> DataFrame:
