@@ -58,9 +58,10 @@ def value_bucket(v: Column) -> Column:
 
 
 def attach_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Append the columns of an ungrouped aggregate, which has exactly one row, to every row
-    of ``df``.  The one-row side is broadcast; no rows are paired beyond that single row."""
-    return df.crossJoin(F.broadcast(one_row))
+    """Append the columns of an ungrouped aggregate (at most one row) to every row of ``df``
+    as scalar subqueries: the aggregate runs once and its values are inlined, with no join.
+    An empty aggregate gives nulls."""
+    return df.select("*", *[one_row.select(c).scalar().alias(c) for c in one_row.columns])
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

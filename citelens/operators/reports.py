@@ -48,8 +48,8 @@ def score_histogram(values: DataFrame, col: str = "norm_cites", bins: int = N_BI
     """``bins`` equal-width bins between the smallest and largest value, empty bins included.
 
     A constant column is widened by 0.5 on each side; the last bin is closed.  The bounds are
-    one ungrouped aggregate, broadcast to the counting pass, and the bin list comes from
-    ``spark.range``, so no value ever reaches the driver.
+    one ungrouped aggregate, inlined into the counting pass as scalar subqueries, and the bin
+    list comes from ``spark.range``, so no value ever reaches the driver.
     """
     spark = values.sparkSession
     x = F.col(col)
@@ -62,6 +62,7 @@ def score_histogram(values: DataFrame, col: str = "norm_cites", bins: int = N_BI
     counts = (attach_scalars(values.where(x.isNotNull()).select(col), bounds)
               .groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
     grid = attach_scalars(spark.range(bins).select(F.col("id").cast("int").alias("bin")), bounds)
+    grid = grid.where(F.col("_lo").isNotNull())
     width = (F.col("_hi") - F.col("_lo")) / bins
     out = grid.join(counts, "bin", "left").select(
         "bin",
