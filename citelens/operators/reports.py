@@ -128,11 +128,11 @@ def order_author_positions(effect: DataFrame) -> DataFrame:
     effect table's own order (mean descending, then label).
 
     The effect table has one row per distinct position label, so numbering it in one
-    partition is cheap; whether all labels are standard is one scalar subquery.
+    partition is cheap.
     """
     labels = F.array(*[F.lit(p) for p in POSITION_ORDER])
     standard = F.array_position(labels, F.col("author_pos")) > 0
-    all_std = F.coalesce(effect.agg(F.bool_and(standard)).scalar(), F.lit(True))
+    all_std = F.bool_and(standard).over(Window.partitionBy())
     by_effect = F.row_number().over(
         Window.orderBy(tie_safe("mean_norm").desc_nulls_last(), F.col("author_pos")))
     ordinal = F.when(all_std, F.array_position(labels, F.col("author_pos"))).otherwise(by_effect)
