@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citelens.operators import curate, upsert
 from citelens.plans.bundle import run_all_metrics
+from citelens.plans.parallel import run_concurrently
 from citelens.session import new_run_folder
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
@@ -23,9 +24,12 @@ def upsert_authorships(spark: SparkSession, table_path: str, raw_batch: DataFram
 
 
 def _tables_from(spark: SparkSession, data_dir: str, out: str) -> tuple[str, str]:
-    works_path = upsert.create_table(read_works(spark, data_dir), f"{out}/works", ["work_id"])
-    auth_path = upsert.create_table(read_authorships(spark, data_dir), f"{out}/authorships", ["work_id"])
-    return works_path, auth_path
+    paths = run_concurrently({
+        "works": lambda: upsert.create_table(read_works(spark, data_dir), f"{out}/works", ["work_id"]),
+        "authorships": lambda: upsert.create_table(read_authorships(spark, data_dir),
+                                                   f"{out}/authorships", ["work_id"]),
+    })
+    return paths["works"], paths["authorships"]
 
 
 def upsert_curated_works(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +55,7 @@ def refresh_all_metrics(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or new_run_folder(spark, "refresh")
     works_path, auth_path = _tables_from(spark, data_dir, out)
     raw = read_raw_works(spark, data_dir)
-    upsert_works(spark, works_path, raw)
-    upsert_authorships(spark, auth_path, raw)
+    run_concurrently({"works": lambda: upsert_works(spark, works_path, raw),
+                      "authorships": lambda: upsert_authorships(spark, auth_path, raw)})
     return run_all_metrics(spark, upsert.read_table(spark, works_path),
                            upsert.read_table(spark, auth_path), f"{out}/run", min_year)
