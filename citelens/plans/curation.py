@@ -32,6 +32,8 @@ def curate_records(spark: SparkSession, raw: DataFrame, works_out: str, authorsh
 
 def curate_raw_works(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      repartition: int = 0) -> DataFrame:
+    """The curation job over ``raw_works``: ``works`` and ``authorships`` folders below
+    ``out_dir``, with rows written per dataset."""
     out = out_dir or new_run_folder(spark, "curated")
     return curate_records(spark, read_raw_works(spark, data_dir), f"{out}/works",
                           f"{out}/authorships", repartition)
@@ -71,6 +73,8 @@ def curate_landed(spark: SparkSession, landed_files: DataFrame, out_dir: str) ->
 
 
 def curate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Curation straight from ``landed_files``: works, authorships and quarantine folders
+    below ``out_dir``, with rows written per dataset."""
     out = out_dir or new_run_folder(spark, "landed")
     return curate_landed(spark, landed.spread(read_landed_files(spark, data_dir)), out)
 
@@ -85,14 +89,18 @@ def read_landed_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def read_landed_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per work object of the whole-file JSON documents."""
     return landed.read_landed_json_documents(landed.spread(read_landed_files(spark, data_dir)))
 
 
 def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per returned work of the saved API pages, with the page count and next
+    cursor."""
     return landed.read_api_pages(landed.spread(read_landed_files(spark, data_dir)))
 
 
 def read_concatenated_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per recovered object of the files holding objects written back to back."""
     return landed.read_concatenated_json(landed.spread(read_landed_files(spark, data_dir)))
 
 

@@ -42,6 +42,7 @@ def upsert_curated_works(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def upsert_curated_authorships(spark: SparkSession, data_dir: str,
                                out_dir: str | None = None) -> DataFrame:
+    """Keyed copy of the authorships table, upserted with the raw records, read back."""
     out = out_dir or new_run_folder(spark, "authorships-table")
     path = upsert.create_table(read_authorships(spark, data_dir), f"{out}/authorships", ["work_id"])
     upsert_authorships(spark, path, read_raw_works(spark, data_dir))
