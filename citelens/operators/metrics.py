@@ -123,6 +123,15 @@ def country_trend(pairs: DataFrame, min_per_year: int = 20, keep_top_k: int = 12
     return _ordered(out, F.col("country_code"), F.col("year"))
 
 
+def country_trend_by_code(authorships: DataFrame, scored: DataFrame, min_per_year: int = 20,
+                          keep_top_k: int = 12) -> DataFrame:
+    """:func:`country_trend` on single country codes: each authorship counts once per listed
+    country, and an authorship with ``""`` counts for none."""
+    codes = explode_countries(authorships).select("work_id", F.col("country_code").alias("countries"))
+    pairs = codes.join(scored.select("work_id", "year", SCORE), "work_id", "left")
+    return country_trend(pairs, min_per_year, keep_top_k)
+
+
 def _quantile_summary(pairs: DataFrame, keys: Sequence[str], stats: dict[str, Column],
                       probs: dict[str, float], accuracy: int | None) -> DataFrame:
     keys = list(keys)

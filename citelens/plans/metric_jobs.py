@@ -139,6 +139,12 @@ def country_trend(spark: SparkSession, data_dir: str, min_per_year: int = 20,
     return metrics.country_trend(_pairs(spark, data_dir), min_per_year, keep_top_k)
 
 
+def country_trend_by_code(spark: SparkSession, data_dir: str, min_per_year: int = 20,
+                          keep_top_k: int = 12) -> DataFrame:
+    return metrics.country_trend_by_code(read_authorships(spark, data_dir),
+                                         scored_works(spark, data_dir), min_per_year, keep_top_k)
+
+
 def top_countries_by_volume(spark: SparkSession, data_dir: str, min_per_year: int = 20,
                             k: int = 12) -> DataFrame:
     cells = metrics.country_year_cells(_pairs(spark, data_dir))

@@ -212,3 +212,9 @@ def test_grouping_without_year_uses_venue_over_all_years(spark):
     assert got[21] == pytest.approx(6 / (sum(year_2020) / len(year_2020)), rel=1e-6)
     med = scores(N.normalize(spark.createDataFrame(rows, WORKS_DDL), "median", by=("venue",)))
     assert med[0] == pytest.approx(1 / 6.5, rel=1e-6)
+
+
+def test_trend_by_code_splits_countries(metric_inputs):
+    auth, scored = metric_inputs
+    got = rows(Mx.country_trend_by_code(auth, scored, min_per_year=1, keep_top_k=2))
+    approx_rows(got, [("GB", 2020, 1.6, 1), ("US", 2020, 0.8, 4)])

@@ -32,6 +32,7 @@ JOBS = {
     "country_top_decile_share": M.country_top_decile_share,
     "country_top_decile_share_global": M.country_top_decile_share_global,
     "country_trend": M.country_trend,
+    "country_trend_by_code": M.country_trend_by_code,
     "top_countries_by_volume": M.top_countries_by_volume,
     "filter_countries": M.filter_countries,
     "explode_institutions": M.explode_institutions,
