@@ -6,10 +6,12 @@ with digests (counts, checksums, spans) in place of the texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelens.llm import mixing, quality_rules, sharding
+from citelens.llm import mixing, quality_rules, sharding, token_files
 from citelens.llm.stored import stored
 from citelens.sources.tables import read_table
 
@@ -47,3 +49,15 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.with_copies(rows, mixing.plan_mix(rows), F.col("key")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def default_tokenizer() -> str:
+    """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def write_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Encode ``documents`` into token files, and list where each document lies in them."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_files.token_index(spark, token_files.write_tokens(
+        docs, tokenizer or default_tokenizer()))
