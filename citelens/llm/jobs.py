@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelens.llm import mixing, quality_rules, sharding, token_files
+from citelens.llm import decontaminate, mixing, quality_rules, sharding, token_files
 from citelens.llm.stored import stored
 from citelens.sources.tables import read_table
 
@@ -61,3 +61,9 @@ def write_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None
     docs = read_table(spark, data_dir, "documents")
     return token_files.token_index(spark, token_files.write_tokens(
         docs, tokenizer or default_tokenizer()))
+
+
+def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of ``benchmark`` items in ``documents``, also with small edits."""
+    return decontaminate.find_passages(read_table(spark, data_dir, "documents"),
+                                       read_table(spark, data_dir, "benchmark"))
