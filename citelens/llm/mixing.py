@@ -104,9 +104,11 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = SOURCE_WEIGHTS,
     # Nothing of the cell fits: everything before its first document is taken.
     cut = F.coalesce(F.col("l.last"), F.struct(F.col("l.first.key"), F.lit(None).cast("long")
                                               .alias("doc_id")))
-    return (targets.alias("t").join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")),
-                                    "left")
-            .select("t.*", F.when(F.col("l.first").isNotNull(), cut).alias("cut")))
+    plan = targets.alias("t").join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")),
+                                   "left")
+    # Stored, its size is known, so a join with the corpus need not deal documents by source.
+    return stored(plan.select("t.*", F.when(F.col("l.first").isNotNull(), cut).alias("cut")),
+                  "mix-plan")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, key: Column) -> DataFrame:
