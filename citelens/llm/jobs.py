@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelens.llm import decontaminate, mixing, quality_rules, sharding, token_files
+from citelens.llm import decontaminate, mixing, near_duplicates, quality_rules, sharding, token_files
 from citelens.llm.stored import stored
 from citelens.sources.tables import read_table
 
@@ -67,3 +67,9 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of ``benchmark`` items in ``documents``, also with small edits."""
     return decontaminate.find_passages(read_table(spark, data_dir, "documents"),
                                        read_table(spark, data_dir, "benchmark"))
+
+
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of ``documents`` that share 85 % of their three-word shingles, and whom to keep."""
+    found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), 3, 85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
