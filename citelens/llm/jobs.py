@@ -11,7 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citelens.llm import decontaminate, mixing, near_duplicates, quality_rules, sharding, token_files
+from citelens.llm import (
+    decontaminate,
+    mixing,
+    near_duplicates,
+    personal_data,
+    quality_rules,
+    sharding,
+    token_files,
+)
 from citelens.llm.stored import stored
 from citelens.sources.tables import read_table
 
@@ -73,3 +81,20 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of ``documents`` that share 85 % of their three-word shingles, and whom to keep."""
     found = near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), 3, 85)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and positions of the personal data in each text of ``documents``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    spans = personal_data.find_personal_data(docs).groupBy("doc_id").agg(
+        F.collect_list(F.struct("kind", "start", "end")).alias("spans"))
+    fixed = list(personal_data.FORMATS)
+    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
+    found = docs.select("doc_id").join(spans, "doc_id", "left").withColumn(
+        "spans", F.coalesce("spans", none))
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(
+        f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select(
+        "doc_id", *counts,
+        F.sha2(personal_data.list_spans(F.col("spans"), fixed), 256).alias("base_sha256"),
+        personal_data.list_spans(F.col("spans"), personal_data.KINDS).alias("spans"))
