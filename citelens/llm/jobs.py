@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from citelens.llm import (
     decontaminate,
+    importance_sampling,
     mixing,
     near_duplicates,
     personal_data,
@@ -98,3 +99,9 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts,
         F.sha2(personal_data.list_spans(F.col("spans"), fixed), 256).alias("base_sha256"),
         personal_data.list_spans(F.col("spans"), personal_data.KINDS).alias("spans"))
+
+
+def sample_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sample of ``documents`` that resembles those labelled good, with weights."""
+    return importance_sampling.resample(read_table(spark, data_dir, "documents"),
+                                        read_table(spark, data_dir, "labels"))
