@@ -20,10 +20,18 @@ from citelens.llm import (
     quality_rules,
     sharding,
     token_files,
+    url_filter,
 )
 from citelens.llm.stored import stored
 from citelens.sources.tables import read_table
 
+URL_RULES = [
+    url_filter.Rule("net/", "block"),
+    url_filter.Rule("example.net/en/", "allow"),
+    url_filter.Rule("example.com/de/", "block"),
+    url_filter.Rule("org/fr/", "allow"),
+]
+
 
 def check_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line and document rules over ``documents``: counts, and whether each document is kept."""
@@ -105,3 +113,8 @@ def sample_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample of ``documents`` that resembles those labelled good, with weights."""
     return importance_sampling.resample(read_table(spark, data_dir, "documents"),
                                         read_table(spark, data_dir, "labels"))
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every url of ``pages``, by rule or by how it reads."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
