@@ -18,6 +18,7 @@ from citelens.llm import (
     near_duplicates,
     personal_data,
     quality_rules,
+    repeated_text,
     sharding,
     token_files,
     url_filter,
@@ -118,3 +119,8 @@ def sample_good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every url of ``pages``, by rule or by how it reads."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each text of ``documents`` occurs earlier, and a checksum of what stays."""
+    return repeated_text.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept")
