@@ -28,7 +28,7 @@ from citelens.session import new_run_folder
 END_ID = 1
 ROWS_AT_ONCE = 2_000
 #: Words whose ids a worker remembers; at this number it starts afresh.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1_000_000
 STRIPE_BYTES = 16 << 20
 
 #: The printable stand-in of each byte in byte-level vocabularies: printable Latin-1 characters
