@@ -12,7 +12,7 @@ Conventions shared by every metric:
 
 Every group statistic is one aggregation with map-side combining, so a hot key (one country
 string may hold a third of all rows) never reaches a single task as raw rows.  Quantiles come
-from :func:`citelens.operators.quantiles.grouped_quantiles`, which is exact by default and
+from :func:`citelens.operators.quantiles.summarise`, which is exact by default and
 stays distributed for huge groups; pass ``accuracy`` for sketch-based quantiles.
 """
 
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelens.operators.explode import explode_countries, explode_institutions
-from citelens.operators.quantiles import attach, grouped_quantiles
+from citelens.operators.quantiles import summarise
 
 SCORE = "norm_cites"
 PAIR_COLUMNS = ("work_id", "author_id", "author_pos", "is_corresponding", "countries")
@@ -132,20 +132,17 @@ def country_trend_by_code(authorships: DataFrame, scored: DataFrame, min_per_yea
     return country_trend(pairs, min_per_year, keep_top_k)
 
 
-def _quantile_summary(pairs: DataFrame, keys: Sequence[str], stats: dict[str, Column],
-                      probs: dict[str, float], accuracy: int | None) -> DataFrame:
-    keys = list(keys)
-    base = pairs.where(_not_null(keys))
-    agg = base.groupBy(*keys).agg(*[c.alias(n) for n, c in stats.items()])
-    qs = grouped_quantiles(base, keys, SCORE, probs, accuracy)
-    return attach(agg, qs, keys)
+def _quantile_summary(pairs: DataFrame, keys: Sequence[str], probs: dict[str, float],
+                      accuracy: int | None) -> DataFrame:
+    """Counts, mean and quantiles of the scores per group, with ``n_works`` counting all pairs."""
+    return summarise(pairs.where(_not_null(keys)), keys, SCORE, probs, accuracy).withColumnRenamed(
+        "n_rows", "n_works")
 
 
 def institution_scores(mention_pairs: DataFrame, min_works: int = 50,
                        accuracy: int | None = None) -> DataFrame:
     """Median and 90th percentile score per institution name over its mention pairs."""
     summary = _quantile_summary(mention_pairs, ["institution_name"],
-                                {"n_works": F.count(F.lit(1))},
                                 {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
     out = summary.where(F.col("n_works") >= min_works).select(
         "institution_name", "institution_median_norm", "p90", "n_works")
@@ -165,10 +162,9 @@ def institution_scores_by_id(author_institutions: DataFrame, scored: DataFrame,
     pairs = author_institutions.select("work_id", "institution_id", "institution_name").join(
         scored.select("work_id", SCORE), "work_id", "left")
     keys = ["institution_id", "institution_name"]
-    summary = _quantile_summary(pairs, keys, {"n_works": F.count(F.col(SCORE))},
-                                {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
-    out = summary.where(F.col("n_works") >= min_works).select(
-        *keys, "institution_median_norm", "p90", "n_works")
+    summary = _quantile_summary(pairs, keys, {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
+    out = summary.where(F.col("n_values") >= min_works).select(
+        *keys, "institution_median_norm", "p90", F.col("n_values").alias("n_works"))
     return _ordered(out, F.col("institution_median_norm").desc_nulls_last(),
                     F.col("p90").desc_nulls_last(), *[F.col(k) for k in keys])
 
@@ -181,8 +177,7 @@ def institution_scores_by_country(author_institutions: DataFrame, scored: DataFr
     pairs = author_institutions.select("work_id", "institution_name", "country_code").join(
         scored.select("work_id", SCORE), "work_id", "left")
     keys = ["institution_name", "country_code"]
-    summary = _quantile_summary(pairs, keys, {"n_works": F.count(F.lit(1))},
-                                {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
+    summary = _quantile_summary(pairs, keys, {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
     out = summary.where(F.col("n_works") >= min_works).select(
         *keys, "institution_median_norm", "p90", "n_works")
     return _ordered(out, F.col("institution_median_norm").desc_nulls_last(),
@@ -190,9 +185,8 @@ def institution_scores_by_country(author_institutions: DataFrame, scored: DataFr
 
 
 def _mean_median_n(pairs: DataFrame, key: str, accuracy: int | None) -> DataFrame:
-    summary = _quantile_summary(pairs, [key], {"mean_norm": _mean(), "n": F.count(F.lit(1))},
-                                {"median_norm": 0.5}, accuracy)
-    return summary.select(key, "mean_norm", "median_norm", "n")
+    summary = _quantile_summary(pairs, [key], {"median_norm": 0.5}, accuracy)
+    return summary.select(key, F.col("mean").alias("mean_norm"), "median_norm", F.col("n_works").alias("n"))
 
 
 def author_position_effect(pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
@@ -229,10 +223,9 @@ def team_size_curve(team_pairs: DataFrame, max_team: int = 50,
                     accuracy: int | None = None) -> DataFrame:
     """Median and mean score per team size; teams above ``max_team`` are dropped."""
     small = team_pairs.where(F.col("team_size") <= max_team)
-    summary = _quantile_summary(small, ["team_size"],
-                                {"mean_norm": _mean(), "n": F.count(F.lit(1))},
-                                {"median_norm": 0.5}, accuracy)
-    out = summary.select("team_size", "median_norm", "mean_norm", "n")
+    summary = _quantile_summary(small, ["team_size"], {"median_norm": 0.5}, accuracy)
+    out = summary.select("team_size", "median_norm", F.col("mean").alias("mean_norm"),
+                         F.col("n_works").alias("n"))
     return _ordered(out, F.col("team_size"))
 
 
@@ -247,8 +240,7 @@ def venue_rank(scored: DataFrame, min_works: int = 50, accuracy: int | None = No
     """Median and 90th percentile score per venue with at least ``min_works`` works rows."""
     if "venue" not in scored.columns:
         return _empty(scored, "venue string, median_norm double, p90 double, n_works bigint")
-    summary = _quantile_summary(scored, ["venue"], {"n_works": F.count(F.lit(1))},
-                                {"median_norm": 0.5, "p90": 0.9}, accuracy)
+    summary = _quantile_summary(scored, ["venue"], {"median_norm": 0.5, "p90": 0.9}, accuracy)
     out = summary.where(F.col("n_works") >= min_works).select(
         "venue", "median_norm", "p90", "n_works")
     return _ordered(out, F.col("median_norm").desc_nulls_last(), F.col("p90").desc_nulls_last(),

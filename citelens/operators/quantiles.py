@@ -9,7 +9,8 @@ which fails for the few, huge groups these metrics have (three author positions,
 dozen years, one global threshold).  :func:`exact_quantiles` instead selects the order
 statistics in passes that never hold a whole group in one place:
 
-1. count repeats: one row per (group, value) with its multiplicity, combined map-side;
+1. count repeats: one row per (group, value) with its multiplicity, combined map-side; all
+   later steps, and the counts and means that go with the quantiles, read only this table;
 2. put each value in a logarithmic bucket (exponent plus ``MANTISSA_BUCKETS`` mantissa slices),
    a monotone function of the value, and count rows per (group, bucket);
 3. a running sum over the bucket counts of each group gives every bucket's rank range; a group
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 from citelens.functions.joins import null_safe_join
 
 MANTISSA_BUCKETS = 1024
+#: The bucket of null and NaN, below all others.
+NO_VALUE = -(1 << 40)
 _EXP_OFFSET = 1100  # keeps the bucket of the smallest subnormal magnitude positive
 
 
@@ -74,21 +77,37 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows per (group, value): ``keys``, ``_v``, its bucket ``_b`` and the count ``_c``.
+
+    Null and NaN values are counted under the bucket ``NO_VALUE``.  Everything else is computed
+    from this table, so its one shuffle is the only pass over the input.
+    """
+    ks = [_q(k) for k in keys]
+    vals = df.selectExpr(*ks, f"nanvl(CAST({_q(value)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS _v")
+    return vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).selectExpr(
+        *ks, "_v", "_c", f"CASE WHEN _v IS NULL THEN {NO_VALUE} "
+                         f"ELSE coalesce({_bucket_sql('_v')}, {NO_VALUE}) END AS _b")
+
+
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                     probs: Mapping[str, float]) -> DataFrame:
     """One row per group with at least one non-null value: ``keys`` plus one column per name in
     ``probs`` holding that exact, linearly interpolated quantile.  Null and NaN values are
     skipped.  Groups may be arbitrarily large or skewed.
     """
+    return counted_quantiles(value_counts(df, keys, value), keys, probs)
+
+
+def counted_quantiles(counts: DataFrame, keys: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
+    """:func:`exact_quantiles` from the output of :func:`value_counts`."""
     keys = list(keys)
     ks = [_q(k) for k in keys]
     names = list(probs)
-    vals = df.selectExpr(*ks, f"CAST({_q(value)} AS DOUBLE) AS _v").where("_v IS NOT NULL AND NOT isnan(_v)")
-    vals = vals.selectExpr(*ks, "_v", f"{_bucket_sql('_v')} AS _b")
 
-    # The only pass over all values: rows per (group, bucket), combined map-side.
     part = f"PARTITION BY {', '.join(ks)} " if ks else ""
-    buckets = vals.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_bc"))
+    buckets = counts.groupBy(*keys, "_b").agg(F.sum("_c").alias("_bc")).where(F.col("_bc") > 0)
+    buckets = buckets.selectExpr(*ks, "_b", f"CASE WHEN _b = {NO_VALUE} THEN 0 ELSE _bc END AS _bc")
     buckets = buckets.selectExpr(
         *ks, "_b", "_bc",
         f"sum(_bc) OVER ({part}ORDER BY _b ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _bend",
@@ -106,13 +125,11 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     carried = ["_bstart"] + [f"_{x}{i}" for i in range(len(names)) for x in ("lo", "hi", "h")]
     wanted = ranked.where(holds).selectExpr(*ks, "_b", *carried)
 
-    # Open only the wanted buckets; repeats collapse map-side before values are ranked.
-    opened = null_safe_join(vals, wanted, keys, "inner", exact_keys=["_b"])
-    distinct = opened.groupBy(*keys, "_b", "_v").agg(
-        F.count(F.lit(1)).alias("_c"), *[F.any_value(c).alias(c) for c in carried])
+    # Open only the wanted buckets and rank their values.
+    opened = null_safe_join(counts, wanted, keys, "inner", exact_keys=["_b"])
     running = f"_bstart + sum(_c) OVER (PARTITION BY {', '.join(ks + ['_b'])} ORDER BY _v " \
               f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"
-    placed = distinct.selectExpr(*ks, "_v", "_c", *carried, f"{running} AS _rend")
+    placed = opened.selectExpr(*ks, "_v", "_c", *carried, f"{running} AS _rend")
 
     picks = [f"max(CASE WHEN _rend - _c <= {r} AND {r} < _rend THEN _v END) AS _val{r}" for r in rank_names]
     fixed = [f"any_value(_{x}{i}) AS _{x}{i}" for i in range(len(names)) for x in ("lo", "h")]
@@ -122,6 +139,29 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return picked.selectExpr(*ks, *out)
 
 
+def summarise(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
+              accuracy: int | None = None) -> DataFrame:
+    """One row per group: ``keys``, ``n_rows``, ``n_values`` (not null), ``mean`` and the
+    quantiles in ``probs`` (null without values), from a single pass over ``df``.
+
+    Quantiles are exact, or sketched with rank error ``n / accuracy`` if that is given."""
+    keys = list(keys)
+    if accuracy is not None:
+        v = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
+        wanted = [float(p) for p in probs.values()]
+        sketch = df.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count(v).alias("n_values"), F.avg(v).alias("mean"),
+            F.percentile_approx(v, wanted, accuracy).alias("_q"))
+        return sketch.select(*keys, "n_rows", "n_values", "mean",
+                             *[F.col("_q")[i].alias(n) for i, n in enumerate(probs)])
+    counts = value_counts(df, keys, value)
+    values = F.sum(F.when(F.col("_b") != NO_VALUE, F.col("_c")))
+    stats = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n_rows"), F.coalesce(values, F.lit(0)).alias("n_values"),
+        (F.sum(F.col("_v") * F.col("_c")) / values).alias("mean"))
+    return attach(stats, counted_quantiles(counts, keys, probs), keys)
+
+
 def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                      probs: Mapping[str, float], accuracy: int = 10000) -> DataFrame:
     """Like :func:`exact_quantiles` but from a mergeable sketch (rank error at most
