@@ -2,20 +2,12 @@
 
 A candidate is a top-level span from ``{`` to its matching ``}``; braces inside JSON string
 literals (double-quoted, with backslash escapes) do not count.  Text between candidates and
-an unclosed last candidate are ignored.  This is the one step Spark's built-in functions cannot
-express (it needs a brace counter), so it runs as a vectorised pandas UDF over whole files.
+an unclosed last candidate are ignored.
 """
 
 from __future__ import annotations
 
 import re
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 _TOKENS = re.compile(r'[{}"\\]')
 
@@ -50,17 +42,3 @@ def split_concatenated(text: str | None) -> list[str]:
             if depth == 0:
                 spans.append(text[start:i + 1])
     return spans
-
-
-# Ship this module's code with the UDF, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def _split_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(split_concatenated)
-
-
-def concatenated_candidates(body: Column) -> Column:
-    """Array of candidate object texts of a whole-file body."""
-    return _split_udf(body)

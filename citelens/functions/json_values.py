@@ -55,7 +55,7 @@ def text_field(v: Column, path: str) -> Column:
 
 def strict_int(s: Column) -> Column:
     """``s`` as int when it is only an optionally signed run of ASCII digits within range."""
-    return F.when(s.rlike("^[+-]?[0-9]+$"), s.try_cast("int"))
+    return F.when(s.rlike(r"^[+-]?[0-9]+\z"), s.try_cast("int"))
 
 
 def int_field(v: Column, path: str) -> Column:
@@ -70,9 +70,10 @@ def long_field(v: Column, path: str) -> Column:
 
 
 def utc_timestamp(s: Column) -> Column:
-    """ISO date-time text as a timestamp; text without a zone is read as UTC."""
-    has_zone = s.rlike("(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$")
-    return F.when(has_zone, s).otherwise(F.concat(s, F.lit("Z"))).try_cast("timestamp")
+    """ISO date or date-time text as a timestamp; text without a zone is read as UTC."""
+    has_zone = s.rlike(r"[T ][0-9:.]+ ?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)\z")
+    start_of_day = F.when(s.rlike(r"^[0-9-]+\z"), F.concat(s, F.lit("T00:00:00Z")))
+    return F.coalesce(start_of_day, F.when(has_zone, s), F.concat(s, F.lit("Z"))).try_cast("timestamp")
 
 
 def timestamp_field(v: Column, path: str) -> Column:

@@ -33,9 +33,9 @@ def curate_works(raw: DataFrame) -> DataFrame:
     return drop_null_ids(raw).select(
         F.col("id").alias("work_id"),
         F.col("title"),
-        F.col("publication_year").cast("int").alias("year"),
+        F.col("publication_year").try_cast("int").alias("year"),
         venue_name().alias("venue"),
-        F.col("cited_by_count").cast("int").alias("cited_by_count"),
+        F.col("cited_by_count").try_cast("int").alias("cited_by_count"),
         F.col("primary_location.source.issn_l").alias("source_issn_l"),
     )
 
@@ -122,11 +122,12 @@ def select_corpus(raw: DataFrame, concept: str = "C9100017", from_year: int = 20
 
 
 def latest_records(raw: DataFrame) -> DataFrame:
-    """The latest fetched version of every work id, with all raw columns and ``n_fetches``.
+    """The latest fetched version of every work id, with the columns of ``raw`` and ``n_fetches``.
 
     One aggregation per id with ``max_by``, which combines map-side, so a work fetched very
-    many times never lands whole in one task.  Records sharing an id and ``updated_date`` are
-    identical, so any of them may win a tie.
+    many times never lands whole in one task.  Select the columns you need before the call:
+    all of them are shuffled.  Records sharing an id and ``updated_date`` are identical, so any
+    of them may win a tie.
     """
     cols = [c for c in raw.columns]
     latest = (drop_null_ids(raw)
@@ -137,10 +138,10 @@ def latest_records(raw: DataFrame) -> DataFrame:
 
 
 def dedupe_raw_works(raw: DataFrame) -> DataFrame:
-    """One row per work id: the latest version, with the number of fetches seen."""
-    latest = latest_records(raw)
-    return latest.select("id", "updated_date", "title", "publication_year", "cited_by_count",
-                         n_authors().alias("n_authors"), "n_fetches")
+    """One row per work id: the latest version, with the number of fetches seen.  Only the
+    length of the author list is shuffled, not the list."""
+    return latest_records(raw.select("id", "updated_date", "title", "publication_year",
+                                     "cited_by_count", n_authors().alias("n_authors")))
 
 
 # Alias columns, tried in order, that a retired helper renamed to the standard names.
@@ -151,17 +152,14 @@ INSTITUTION_NAME_ALIASES = ("institution_names", "affiliation", "affiliation_str
 
 def standardize_columns(df: DataFrame) -> DataFrame:
     """Give an authorship-like table ``country_code``, ``institution_id`` and
-    ``institution_name`` columns: the first alias found is renamed; a missing country becomes a
-    typed null (the id and name stay absent when no alias exists)."""
+    ``institution_name`` columns: the first alias found is renamed; without one, the column is
+    added as null text."""
     out = df
-    if "country_code" not in out.columns:
-        alias = next((c for c in COUNTRY_ALIASES if c in out.columns), None)
-        out = (out.withColumnRenamed(alias, "country_code") if alias
-               else out.withColumn("country_code", F.lit(None).cast("string")))
-    for target, aliases in (("institution_id", INSTITUTION_ID_ALIASES),
+    for target, aliases in (("country_code", COUNTRY_ALIASES),
+                            ("institution_id", INSTITUTION_ID_ALIASES),
                             ("institution_name", INSTITUTION_NAME_ALIASES)):
         if target not in out.columns:
             alias = next((c for c in aliases if c in out.columns), None)
-            if alias:
-                out = out.withColumnRenamed(alias, target)
+            out = (out.withColumnRenamed(alias, target) if alias
+                   else out.withColumn(target, F.lit(None).cast("string")))
     return out

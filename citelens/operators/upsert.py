@@ -1,75 +1,104 @@
-"""Keyed upserts into Parquet tables, without a table format.
-
-A curated table lives in a folder partitioned by ``_bucket_<n> = pmod(xxhash64(key), n)``; the
-bucket count is part of the partition column's name, so every later upsert hashes keys the same
-way the table was written.  An upsert touches only the buckets the batch's keys fall into: it
-reads those buckets (the bucket list has at most ``n`` rows, so it is broadcast and prunes the
-scan), drops the rows whose key the batch replaces, adds the batch, stages the result below the
-session's shared folder and then overwrites just those bucket partitions (dynamic partition
-overwrite).  Running the same batch again gives the same table.
+"""Keyed tables in plain Parquet that take upserts in proportion to the batch.
+
+A table folder holds ``rows-*`` folders and a ``log`` with one row per committed version.  An
+upsert writes its batch to a folder of its own and then adds it to the log; readers only see
+folders in the log.  A write that stops half-way is therefore never seen, and nothing that is
+already there is touched.  On reading, the newest version of a key wins.  :func:`compact` folds
+all versions into a new base, which later readers start from; folders of older versions stay for
+readers that still use them.  A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from citelens.session import new_run_folder
-
-BUCKET_PREFIX = "_bucket_"
-DEFAULT_BUCKETS = 64
-
-
-def bucket_column(n_buckets: int) -> str:
-    return f"{BUCKET_PREFIX}{int(n_buckets)}"
-
-
-def bucket_of(keys: Sequence[str], n_buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
-
-
-def table_buckets(df: DataFrame) -> tuple[str, int]:
-    """The bucket column of a keyed table and its bucket count."""
-    cols = [c for c in df.columns if c.startswith(BUCKET_PREFIX)]
-    if len(cols) != 1:
-        raise ValueError("not a keyed table: expected one bucket partition column")
-    return cols[0], int(cols[0][len(BUCKET_PREFIX):])
+from pyspark.sql.utils import AnalysisException
+
+VERSION = "_version"
+LOG_SCHEMA = "version bigint, folder string, is_base boolean, keys array<string>"
+
+
+@dataclass(frozen=True)
+class Versions:
+    """The live part of a table: its base folder, the folders of later versions, and its keys."""
+    last: int
+    base: str
+    later: list[str]
+    keys: list[str]
+
+
+def read_log(spark: SparkSession, path: str) -> Versions | None:
+    """The live versions of the table at ``path``, or None before its first commit."""
+    try:
+        rows = spark.read.schema(LOG_SCHEMA).parquet(f"{path}/log").orderBy("version", "is_base").collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return None
+    if not rows:
+        return None
+    start = max(i for i, row in enumerate(rows) if row.is_base)
+    return Versions(rows[-1].version, rows[start].folder, [r.folder for r in rows[start + 1:]],
+                    rows[start]["keys"])
+
+
+def commit(rows: DataFrame, path: str, version: int, keys: Sequence[str], is_base: bool) -> None:
+    """Write ``rows`` as one version of the table and make it visible."""
+    spark, folder = rows.sparkSession, f"{path}/rows-{uuid.uuid4().hex[:12]}"
+    rows.withColumn(VERSION, F.lit(version).cast("long")).write.parquet(folder)
+    spark.createDataFrame([(version, folder, is_base, list(keys))], LOG_SCHEMA).coalesce(1).write.mode(
+        "append").parquet(f"{path}/log")
+
+
+def create_table(df: DataFrame, path: str, keys: Sequence[str]) -> str:
+    """Make ``df`` the content of the keyed table at ``path``, whatever it held before."""
+    log = read_log(df.sparkSession, path)
+    commit(df, path, log.last + 1 if log else 0, keys, is_base=True)
+    return path
 
 
-def create_table(df: DataFrame, path: str, keys: Sequence[str],
-                 n_buckets: int = DEFAULT_BUCKETS) -> str:
-    """Write ``df`` as a new keyed table at ``path``, replacing what was there."""
-    col = bucket_column(n_buckets)
-    df.withColumn(col, bucket_of(keys, n_buckets)).write.mode("overwrite").partitionBy(col).parquet(path)
+def upsert(spark: SparkSession, path: str, batch: DataFrame) -> str:
+    """Replace every row of ``path`` whose key occurs in ``batch`` by the batch's rows for that
+    key, keeping all other rows (repeats included)."""
+    log = _existing(spark, path)
+    commit(batch, path, log.last + 1, log.keys, is_base=False)
     return path
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.drop(table_buckets(df)[0])
-
-
-def replace_buckets(spark: SparkSession, path: str, rows: DataFrame, col: str) -> None:
-    """Stage ``rows`` (which carry the bucket column) and overwrite exactly the bucket
-    partitions they hold."""
-    stage = new_run_folder(spark, "upsert-stage")
-    rows.write.mode("overwrite").partitionBy(col).parquet(stage)
-    (spark.read.schema(rows.schema).parquet(stage).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path))
+    """The rows of the newest version of each key.  The base is only compared with the keys that
+    later versions hold."""
+    log = _existing(spark, path)
+    base = spark.read.parquet(log.base)
+    if not log.later:
+        return base.drop(VERSION)
+    changes = spark.read.schema(base.schema).parquet(*log.later)
+    newest = changes.groupBy(*log.keys).agg(F.max(VERSION).alias(VERSION))
+    kept = base.join(newest, log.keys, "left_anti")
+    changed = changes.join(newest, [*log.keys, VERSION], "left_semi")
+    return kept.unionByName(changed).drop(VERSION)
+
+
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all live versions, for tables that combine versions instead of replacing them."""
+    log = _existing(spark, path)
+    return spark.read.parquet(log.base, *log.later).drop(VERSION)
+
+
+def compact(spark: SparkSession, path: str,
+            read: Callable[[SparkSession, str], DataFrame] = read_table) -> str:
+    """Fold all versions, as ``read`` combines them, into a new base."""
+    log = _existing(spark, path)
+    commit(read(spark, path), path, log.last, log.keys, is_base=True)
+    return path
 
 
-def upsert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequence[str]) -> str:
-    """Replace every row of ``path`` whose key occurs in ``batch`` by the batch's rows for that
-    key, keeping all other rows (repeats included)."""
-    keys = list(keys)
-    current = spark.read.parquet(path)
-    col, n_buckets = table_buckets(current)
-    staged_batch = batch.withColumn(col, bucket_of(keys, n_buckets))
-    touched = staged_batch.select(col).distinct()
-    affected = current.join(F.broadcast(touched), col, "left_semi")
-    kept = affected.join(staged_batch.select(*keys).distinct(), keys, "left_anti")
-    merged = kept.unionByName(staged_batch.select(*current.columns))
-    replace_buckets(spark, path, merged.select(*current.columns), col)
-    return path
+def _existing(spark: SparkSession, path: str) -> Versions:
+    log = read_log(spark, path)
+    if log is None:
+        raise ValueError(f"no keyed table at {path}")
+    return log

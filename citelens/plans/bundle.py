@@ -8,7 +8,7 @@ metric read only the columns it needs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,19 +108,22 @@ def all_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            out, min_year)
 
 
-def report_from_metrics(spark: SparkSession, metrics_dir: str, out_dir: str) -> DataFrame:
+def report_from_metrics(spark: SparkSession, metrics_dir: str, out_dir: str,
+                        top_countries: Sequence[str] | None = None) -> DataFrame:
     """The tables behind the report's charts, cut from metric CSVs, as one long table; the
-    top-200 institution list is also written as CSV."""
+    top-200 institution list is also written as CSV.  ``top_countries`` keeps only those
+    country strings in the trend."""
     t = read_metric_tables(spark, metrics_dir)
     parts = []
     if "country_advantage" in t:
         parts.append(to_long(reports.top_countries_by_advantage(t["country_advantage"]),
-                             "country_advantage_bar", ["rank"]))
+                             "country_advantage_bar", ["rank", "country_code"]))
     if "country_top_decile_share" in t:
         parts.append(to_long(reports.top_countries_by_decile_share(t["country_top_decile_share"]),
-                             "country_top_decile_bar", ["rank"]))
+                             "country_top_decile_bar", ["rank", "country_code"]))
     if "country_trend" in t:
-        parts.append(to_long(t["country_trend"], "country_trend", ["country_code", "year"]))
+        parts.append(to_long(reports.filter_countries(t["country_trend"], top_countries),
+                             "country_trend", ["country_code", "year"]))
     if "works_norm" in t:
         hist = reports.score_histogram(reports.filter_finite_scores(t["works_norm"]))
         parts.append(to_long(hist, "norm_hist", ["bin"]))
@@ -136,27 +139,29 @@ def report_from_metrics(spark: SparkSession, metrics_dir: str, out_dir: str) ->
         labelled = reports.label_groups(ip, cp)
         for source in ("international_premium", "corresponding_author_premium"):
             if source in t:
-                parts.append(to_long(labelled.where(F.col("source") == source), source, ["group"]))
+                parts.append(to_long(labelled.where(F.col("source") == source).drop("source"),
+                                     source, ["group"]))
     if "author_position_effect" in t:
         parts.append(to_long(reports.order_author_positions(t["author_position_effect"]),
                              "author_position_effect", ["author_pos"]))
     if "venue_rank" in t:
-        parts.append(to_long(reports.top_venues(t["venue_rank"]), "venue_rank", ["rank"]))
+        parts.append(to_long(reports.top_venues(t["venue_rank"]), "venue_rank", ["rank", "venue"]))
     if "institution_scores" in t:
         top200 = reports.top_institutions(t["institution_scores"], 200)
         path = sinks.write_csv(top200, f"{out_dir}/institution_top200")
         top200 = sinks.read_csv(spark, path, "rank int, institution_name string, "
                                 "institution_median_norm double, p90 double, n_works bigint")
-        parts.append(to_long(top200, "institution_top200", ["rank"]))
+        parts.append(to_long(top200, "institution_top200", ["rank", "institution_name"]))
     return union_long(parts)
 
 
-def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  top_countries: Sequence[str] | None = None) -> DataFrame:
     """The report job: the metrics job (from 2018 on), then the chart tables cut from its CSVs."""
     out = out_dir or new_run_folder(spark, "report")
     run_all_metrics(spark, read_works(spark, data_dir), read_authorships(spark, data_dir),
                     f"{out}/run", 2018)
-    return report_from_metrics(spark, f"{out}/run/metrics", f"{out}/reports")
+    return report_from_metrics(spark, f"{out}/run/metrics", f"{out}/reports", top_countries)
 
 
 def slice_tables(works: DataFrame, authorships: DataFrame, lo: int | None = None,
@@ -186,8 +191,8 @@ def dashboard_slice(spark: SparkSession, data_dir: str, lo: int | None = None,
     """The dashboard over the curated tables in ``data_dir``: headline figures, top 30
     countries and top 50 institutions of the renormalised slice, as one long table."""
     t = slice_tables(read_works(spark, data_dir), read_authorships(spark, data_dir), lo, hi, pattern)
-    return union_long([to_long(t["kpi"], "kpi", []), to_long(t["country"], "country", ["rank"]),
-                       to_long(t["institution"], "institution", ["rank"])])
+    return union_long([to_long(t["kpi"], "kpi", []), to_long(t["country"], "country", ["rank", "country_code"]),
+                       to_long(t["institution"], "institution", ["rank", "institution_name"])])
 
 
 def end_to_end_country_advantage(spark: SparkSession, data_dir: str, min_year: int = 2018,

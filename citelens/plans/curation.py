@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,29 +81,42 @@ def curate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return curate_landed(spark, landed.spread(read_landed_files(spark, data_dir)), out)
 
 
+def _read_framing(spark: SparkSession, data_dir: str, out: str, framing: str,
+                  records: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Typed records of one framing.  Each unit is parsed once, into ``out/units``; those that are
+    not one JSON object are written with their raw text to ``out/rejected``."""
+    units = landed.find_units(landed.spread(read_landed_files(spark, data_dir)), framing)
+    found = spark.read.parquet(sinks.write_parquet_dataset(units, f"{out}/units"))
+    sinks.write_parquet_dataset(landed.unparseable(found), f"{out}/rejected")
+    return records(found)
+
+
 def read_landed_jsonl(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed records of the landed JSON-lines files; unparseable lines are written with their
-    file, line number and raw text below ``out_dir/rejected_lines``."""
-    files = landed.spread(read_landed_files(spark, data_dir))
-    out = out_dir or new_run_folder(spark, "jsonl")
-    sinks.write_parquet_dataset(landed.jsonl_rejects(files), f"{out}/rejected_lines")
-    return landed.read_landed_jsonl(files)
+    """Typed records of the landed JSON-lines files; unparseable lines go to ``out_dir/rejected``."""
+    return _read_framing(spark, data_dir, out_dir or new_run_folder(spark, "jsonl"), "jsonl",
+                         landed.jsonl_records)
 
 
-def read_landed_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per work object of the whole-file JSON documents."""
-    return landed.read_landed_json_documents(landed.spread(read_landed_files(spark, data_dir)))
+def read_landed_json_documents(spark: SparkSession, data_dir: str,
+                               out_dir: str | None = None) -> DataFrame:
+    """One row per work object of the whole-file JSON documents; invalid bodies go to
+    ``out_dir/rejected``."""
+    return _read_framing(spark, data_dir, out_dir or new_run_folder(spark, "documents"), "document",
+                         landed.document_records)
 
 
-def read_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per returned work of the saved API pages, with the page count and next
-    cursor."""
-    return landed.read_api_pages(landed.spread(read_landed_files(spark, data_dir)))
+def read_api_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per returned work of the saved API pages, with the page count and next cursor;
+    invalid bodies go to ``out_dir/rejected``."""
+    return _read_framing(spark, data_dir, out_dir or new_run_folder(spark, "pages"), "page",
+                         landed.page_records)
 
 
-def read_concatenated_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per recovered object of the files holding objects written back to back."""
-    return landed.read_concatenated_json(landed.spread(read_landed_files(spark, data_dir)))
+def read_concatenated_json(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per recovered object of the files holding objects written back to back; candidates
+    that are not valid JSON go to ``out_dir/rejected``."""
+    return _read_framing(spark, data_dir, out_dir or new_run_folder(spark, "concatenated"),
+                         "concatenated", landed.concatenated_records)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -14,13 +14,13 @@ from citelens.sources.tables import read_authorships, read_raw_works, read_works
 def upsert_works(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> str:
     """Merge the latest version of every fetched work into the works table at ``table_path``."""
     batch = curate.curate_works(curate.latest_records(raw_batch))
-    return upsert.upsert(spark, table_path, batch, ["work_id"])
+    return upsert.upsert(spark, table_path, batch)
 
 
 def upsert_authorships(spark: SparkSession, table_path: str, raw_batch: DataFrame) -> str:
     """Replace the author rows of every fetched work by those of its latest version."""
     batch = curate.flatten_authorships(curate.latest_records(raw_batch))
-    return upsert.upsert(spark, table_path, batch, ["work_id"])
+    return upsert.upsert(spark, table_path, batch)
 
 
 def _tables_from(spark: SparkSession, data_dir: str, out: str) -> tuple[str, str]:

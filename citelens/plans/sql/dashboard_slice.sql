@@ -23,10 +23,8 @@ ir AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY round(med, 10) DESC NUL
 SELECT 'kpi' AS table_name, '' AS group_key, 'papers' AS measure, CAST(papers AS DOUBLE) AS value FROM kpi
 UNION ALL SELECT 'kpi', '', 'avg_cites', avg_cites FROM kpi
 UNION ALL SELECT 'kpi', '', 'avg_norm', avg_norm FROM kpi
-UNION ALL SELECT 'country', CAST(rank AS VARCHAR), 'country_code', TRY_CAST(country_code AS DOUBLE) FROM car
-UNION ALL SELECT 'country', CAST(rank AS VARCHAR), 'country_advantage', adv FROM car
-UNION ALL SELECT 'country', CAST(rank AS VARCHAR), 'n_works', n FROM car
-UNION ALL SELECT 'institution', CAST(rank AS VARCHAR), 'institution_name', TRY_CAST(name AS DOUBLE) FROM ir
-UNION ALL SELECT 'institution', CAST(rank AS VARCHAR), 'institution_median_norm', med FROM ir
-UNION ALL SELECT 'institution', CAST(rank AS VARCHAR), 'p90', p90 FROM ir
-UNION ALL SELECT 'institution', CAST(rank AS VARCHAR), 'n_works', n FROM ir
+UNION ALL SELECT 'country', CAST(rank AS VARCHAR) || '|' || country_code, 'country_advantage', adv FROM car
+UNION ALL SELECT 'country', CAST(rank AS VARCHAR) || '|' || country_code, 'n_works', n FROM car
+UNION ALL SELECT 'institution', CAST(rank AS VARCHAR) || '|' || name, 'institution_median_norm', med FROM ir
+UNION ALL SELECT 'institution', CAST(rank AS VARCHAR) || '|' || name, 'p90', p90 FROM ir
+UNION ALL SELECT 'institution', CAST(rank AS VARCHAR) || '|' || name, 'n_works', n FROM ir

@@ -56,13 +56,11 @@ inst AS (SELECT name, quantile_cont(norm_cites, 0.5) AS med, quantile_cont(norm_
                 count(*) AS n FROM m WHERE name <> '' GROUP BY name HAVING count(*) >= 50),
 ir AS (SELECT * FROM (SELECT row_number() OVER (ORDER BY round(med, 10) DESC NULLS LAST, round(p90, 10) DESC NULLS LAST,
                                                 name) AS rank, * FROM inst) x WHERE rank <= 200)
-SELECT 'country_advantage_bar' AS table_name, CAST(rank AS VARCHAR) AS group_key, 'country_code' AS measure,
-       TRY_CAST(c AS DOUBLE) AS value FROM car
-UNION ALL SELECT 'country_advantage_bar', CAST(rank AS VARCHAR), 'country_advantage', v FROM car
-UNION ALL SELECT 'country_advantage_bar', CAST(rank AS VARCHAR), 'n_works', n FROM car
-UNION ALL SELECT 'country_top_decile_bar', CAST(rank AS VARCHAR), 'country_code', TRY_CAST(c AS DOUBLE) FROM csr
-UNION ALL SELECT 'country_top_decile_bar', CAST(rank AS VARCHAR), 'avg_share_top10', v FROM csr
-UNION ALL SELECT 'country_top_decile_bar', CAST(rank AS VARCHAR), 'n_works', n FROM csr
+SELECT 'country_advantage_bar' AS table_name, CAST(rank AS VARCHAR) || '|' || c AS group_key, 'country_advantage' AS measure,
+       v AS value FROM car
+UNION ALL SELECT 'country_advantage_bar', CAST(rank AS VARCHAR) || '|' || c, 'n_works', n FROM car
+UNION ALL SELECT 'country_top_decile_bar', CAST(rank AS VARCHAR) || '|' || c, 'avg_share_top10', v FROM csr
+UNION ALL SELECT 'country_top_decile_bar', CAST(rank AS VARCHAR) || '|' || c, 'n_works', n FROM csr
 UNION ALL SELECT 'country_trend', k, 'mean_norm', mean_norm FROM ct
 UNION ALL SELECT 'country_trend', k, 'n', n FROM ct
 UNION ALL SELECT 'norm_hist', CAST(bin AS VARCHAR), 'bin_lo', bin_lo FROM hist
@@ -74,11 +72,9 @@ UNION ALL SELECT 'team_size_curve', k, 'n', n FROM tsc
 UNION ALL SELECT 'global_year_trend', k, 'mean_norm', mean FROM gy
 UNION ALL SELECT 'global_year_trend', k, 'median_norm', med FROM gy
 UNION ALL SELECT 'global_year_trend', k, 'n', n FROM gy
-UNION ALL SELECT 'international_premium', g, 'source', NULL FROM ip
 UNION ALL SELECT 'international_premium', g, 'mean_norm', mean FROM ip
 UNION ALL SELECT 'international_premium', g, 'median_norm', med FROM ip
 UNION ALL SELECT 'international_premium', g, 'n', n FROM ip
-UNION ALL SELECT 'corresponding_author_premium', g, 'source', NULL FROM cp
 UNION ALL SELECT 'corresponding_author_premium', g, 'mean_norm', mean FROM cp
 UNION ALL SELECT 'corresponding_author_premium', g, 'median_norm', med FROM cp
 UNION ALL SELECT 'corresponding_author_premium', g, 'n', n FROM cp
@@ -86,11 +82,9 @@ UNION ALL SELECT 'author_position_effect', author_pos, 'ord', ord FROM apo
 UNION ALL SELECT 'author_position_effect', author_pos, 'mean_norm', mean FROM apo
 UNION ALL SELECT 'author_position_effect', author_pos, 'median_norm', med FROM apo
 UNION ALL SELECT 'author_position_effect', author_pos, 'n', n FROM apo
-UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR), 'venue', TRY_CAST(venue AS DOUBLE) FROM vrr
-UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR), 'median_norm', med FROM vrr
-UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR), 'p90', p90 FROM vrr
-UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR), 'n_works', n FROM vrr
-UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR), 'institution_name', TRY_CAST(name AS DOUBLE) FROM ir
-UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR), 'institution_median_norm', med FROM ir
-UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR), 'p90', p90 FROM ir
-UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR), 'n_works', n FROM ir
+UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR) || '|' || venue, 'median_norm', med FROM vrr
+UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR) || '|' || venue, 'p90', p90 FROM vrr
+UNION ALL SELECT 'venue_rank', CAST(rank AS VARCHAR) || '|' || venue, 'n_works', n FROM vrr
+UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR) || '|' || name, 'institution_median_norm', med FROM ir
+UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR) || '|' || name, 'p90', p90 FROM ir
+UNION ALL SELECT 'institution_top200', CAST(rank AS VARCHAR) || '|' || name, 'n_works', n FROM ir

@@ -10,9 +10,9 @@ Framings and their units (the things that become work records or are rejected):
 * ``.txt``: objects written back to back with junk between them; units are the brace-matched
   candidates, numbered from 0.
 
-Everything but the ``.txt`` brace split runs as built-in JVM expressions, so parsing fuses
-into the scan of the landed table.  Each file is one row, so a file is parsed in one task;
-files are the unit of parallelism.
+All readers share one pass: :func:`find_units` cuts the bodies into units and parses each unit on
+its own, so the size of a file is no limit.  Lines are cut by built-in functions; the other
+framings need Python to walk over the text.  Files are the unit of parallelism.
 """
 
 from __future__ import annotations
@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from citelens import schemas
 from citelens.functions import json_values as J
-from citelens.functions.braces import concatenated_candidates
+from citelens.functions.documents import cut_bodies
 from citelens.functions.text import unicode_strip
 
+FRAMINGS = ("jsonl", "document", "page", "concatenated")
 UNIT_COLUMNS = ("file_id", "path", "landed_at", "framing", "unit_no", "raw_text", "obj", "parsed")
 
 
@@ -36,96 +37,50 @@ def _framing(path: Column) -> Column:
 
 
 def spread(landed: DataFrame) -> DataFrame:
-    """Spread the files over at least the session's default parallelism.
-
-    Parsing is CPU-bound and a file is parsed in one task, so a landed table stored in few
-    row groups would parse on few cores.  A table that already has enough input partitions is
-    left as it is (no shuffle)."""
-    target = landed.sparkSession.sparkContext.defaultParallelism
-    if landed.rdd.getNumPartitions() >= target:
-        return landed
-    return landed.repartition(target)
+    """Deal the files over the cluster: parsing is CPU-bound, and a landed table may store many
+    files in one row group, which one task would parse alone."""
+    return landed.repartition("file_id")
 
 
 def with_framing(landed: DataFrame) -> DataFrame:
     return landed.withColumn("framing", _framing(F.col("path")))
 
 
-def _unit(df: DataFrame, unit_no: Column, raw_text: Column, obj: Column, parsed: Column) -> DataFrame:
-    return df.select("file_id", "path", "landed_at", "framing", unit_no.cast("int").alias("unit_no"),
-                     raw_text.alias("raw_text"), obj.alias("obj"), parsed.alias("parsed"))
-
-
-def jsonl_lines(landed: DataFrame) -> DataFrame:
-    """Non-blank lines of ``.jsonl`` files with their 1-based line number."""
-    files = with_framing(landed).where(F.col("framing") == "jsonl")
-    lines = files.select("file_id", "path", "landed_at", "framing",
-                         F.posexplode(F.split(F.col("body"), "\n", -1)).alias("pos", "line"))
-    lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
-    return lines.where(unicode_strip(F.col("line")) != F.lit(""))
-
-
-def jsonl_units(landed: DataFrame) -> DataFrame:
-    lines = jsonl_lines(landed).withColumn("obj", J.parse_single_object(F.col("line")))
-    return _unit(lines, F.col("pos") + 1, F.col("line"), F.col("obj"), F.col("obj").isNotNull())
-
-
-def _element_units(files: DataFrame, elements: Column) -> DataFrame:
-    exploded = files.select("file_id", "path", "landed_at", "framing",
-                            F.posexplode(elements).alias("pos", "elem"))
-    objects = exploded.where(J.is_object(F.col("elem")))
-    return _unit(objects, F.col("pos"), F.to_json(F.col("elem")), F.col("elem"), F.lit(True))
-
-
-def _bad_bodies(files: DataFrame) -> DataFrame:
-    return _unit(files.where(F.col("doc").isNull()), F.lit(0), F.col("body"),
-                 F.lit(None).cast("variant"), F.lit(False))
-
-
-def document_units(landed: DataFrame) -> DataFrame:
-    """Object units of whole-file JSON documents, plus one unparseable unit per invalid body."""
-    files = with_framing(landed).where(F.col("framing") == "document")
-    files = files.withColumn("doc", J.parse_single_value(F.col("body")))
-    elements = (F.when(J.starts_with_brace(F.col("body"), "{"), F.array(F.col("doc")))
-                .when(J.starts_with_brace(F.col("body"), "["),
-                      F.try_variant_get(F.col("doc"), "$", "array<variant>")))
-    return _element_units(files.where(F.col("doc").isNotNull()), elements).unionByName(_bad_bodies(files))
-
-
-def page_units(landed: DataFrame, with_meta: bool = False) -> DataFrame:
-    """Result units of saved API pages, plus one unparseable unit per invalid body.  With
-    ``with_meta`` the page's ``page_count`` and ``next_cursor`` are kept on each unit."""
-    files = with_framing(landed).where(F.col("framing") == "page")
-    files = files.withColumn("doc", J.parse_single_value(F.col("body")))
-    good = files.where(F.col("doc").isNotNull())
-    results = F.try_variant_get(F.col("doc"), "$.results", "array<variant>")
-    meta = [J.long_field(F.col("doc"), "$.meta.count").alias("page_count"),
-            J.text_field(F.col("doc"), "$.meta.next_cursor").alias("next_cursor")]
-    if with_meta:
-        exploded = good.select("file_id", "path", "landed_at", "framing", *meta,
-                               F.posexplode(results).alias("pos", "elem"))
-        objects = exploded.where(J.is_object(F.col("elem")))
-        return objects.select("file_id", "path", "landed_at", "framing",
-                              F.col("pos").cast("int").alias("unit_no"),
-                              F.to_json(F.col("elem")).alias("raw_text"), F.col("elem").alias("obj"),
-                              F.lit(True).alias("parsed"), "page_count", "next_cursor")
-    return _element_units(good, results).unionByName(_bad_bodies(files))
-
-
-def concatenated_units(landed: DataFrame) -> DataFrame:
-    """Brace-matched candidates of ``.txt`` files; a candidate that is not one JSON object is
-    an unparseable unit."""
-    files = with_framing(landed).where(F.col("framing") == "concatenated")
-    cands = files.select("file_id", "path", "landed_at", "framing",
-                         F.posexplode(concatenated_candidates(F.col("body"))).alias("pos", "cand"))
-    cands = cands.withColumn("obj", J.parse_single_object(F.col("cand")))
-    return _unit(cands, F.col("pos"), F.col("cand"), F.col("obj"), F.col("obj").isNotNull())
+def _lines(body: Column) -> Column:
+    """The non-blank lines of a body with their numbers from 1."""
+    lines = F.transform(F.split(body, "\n", -1), lambda line, i: F.struct(
+        (i + 1).alias("unit_no"), F.regexp_replace(line, "\r$", "").alias("raw_text")))
+    return F.filter(lines, lambda x: unicode_strip(x["raw_text"]) != F.lit(""))
+
+
+def find_units(landed: DataFrame, *framings: str) -> DataFrame:
+    """The units of all files with one of the framings (default: all), from one scan.
+
+    ``obj`` holds each unit that is exactly one JSON object; otherwise ``parsed`` is false.  An
+    invalid document or page is one such unit with its whole body.  ``page_meta`` is the ``meta``
+    text of the page that a unit came from.
+    """
+    framings = framings or FRAMINGS
+    # A repeated key in an object is kept with its last value.
+    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    files = with_framing(landed).where(F.col("framing").isin(*framings))
+    units, meta, valid = _lines(F.col("body")), F.lit(None).cast("string"), F.lit(True)
+    if framings != ("jsonl",):
+        is_lines = F.col("framing") == "jsonl"
+        files = files.withColumn("cut", cut_bodies(F.col("framing"), F.when(~is_lines, F.col("body"))))
+        meta, valid = F.col("cut.meta"), F.col("cut.valid")
+        units = F.when(is_lines, units).otherwise(F.arrays_zip(
+            F.col("cut.numbers").alias("unit_no"), F.col("cut.texts").alias("raw_text")))
+        valid = is_lines | valid
+    rows = files.select("file_id", "path", "landed_at", "framing", meta.alias("page_meta"),
+                        valid.alias("valid"), F.inline(units))
+    obj = F.when(F.col("valid"), J.parse_single_object(F.col("raw_text")))
+    return rows.withColumn("obj", obj).withColumn("parsed", F.col("obj").isNotNull()).drop("valid")
 
 
 def all_units(landed: DataFrame) -> DataFrame:
     """Every unit of every framing, in one table."""
-    return (jsonl_units(landed).unionByName(document_units(landed))
-            .unionByName(page_units(landed)).unionByName(concatenated_units(landed)))
+    return find_units(landed).select(*UNIT_COLUMNS)
 
 
 def _id_usable(obj: Column) -> Column:
@@ -191,16 +146,12 @@ def raw_records(units: DataFrame) -> DataFrame:
 
 # -- per-framing readers -----------------------------------------------------------------
 
-def read_landed_jsonl(landed: DataFrame) -> DataFrame:
-    """Typed records of every parsed ``.jsonl`` line; objects with a null id are kept."""
-    units = jsonl_units(landed).where(F.col("parsed"))
-    return units.select("file_id", F.col("unit_no").alias("line_no"), *record_fields(F.col("obj")))
-
+# Each takes the units of its framing, as found by ``find_units``.
 
-def jsonl_rejects(landed: DataFrame) -> DataFrame:
-    """Unparseable ``.jsonl`` lines with their raw text."""
-    units = jsonl_units(landed).where(~F.col("parsed"))
-    return units.select("file_id", F.col("unit_no").alias("line_no"), F.col("raw_text").alias("line"))
+def jsonl_records(units: DataFrame) -> DataFrame:
+    """Typed records of every parsed ``.jsonl`` line; objects with a null id are kept."""
+    return units.where("parsed").select("file_id", F.col("unit_no").alias("line_no"),
+                                        *record_fields(F.col("obj")))
 
 
 def _short_fields(obj: Column) -> list[Column]:
@@ -210,21 +161,27 @@ def _short_fields(obj: Column) -> list[Column]:
             J.int_field(obj, "$.cited_by_count").alias("cited_by_count")]
 
 
-def read_landed_json_documents(landed: DataFrame) -> DataFrame:
-    units = document_units(landed).where(F.col("parsed"))
-    return units.select("file_id", F.col("unit_no").alias("item_no"), *_short_fields(F.col("obj")),
-                        J.list_length(F.col("obj"), "$.authorships").alias("n_authors"))
+def document_records(units: DataFrame) -> DataFrame:
+    return units.where("parsed").select(
+        "file_id", F.col("unit_no").alias("item_no"), *_short_fields(F.col("obj")),
+        J.list_length(F.col("obj"), "$.authorships").alias("n_authors"))
+
+
+def page_records(units: DataFrame) -> DataFrame:
+    meta = J.parse_single_object(F.col("page_meta"))
+    return units.where("parsed").select(
+        "file_id", F.col("unit_no").alias("result_no"), J.long_field(meta, "$.count").alias("page_count"),
+        J.text_field(meta, "$.next_cursor").alias("next_cursor"), *_short_fields(F.col("obj")))
 
 
-def read_api_pages(landed: DataFrame) -> DataFrame:
-    units = page_units(landed, with_meta=True)
-    return units.select("file_id", F.col("unit_no").alias("result_no"), "page_count", "next_cursor",
-                        *_short_fields(F.col("obj")))
+def concatenated_records(units: DataFrame) -> DataFrame:
+    return units.where("parsed").select("file_id", F.col("unit_no").alias("obj_no"),
+                                        *_short_fields(F.col("obj")))
 
 
-def read_concatenated_json(landed: DataFrame) -> DataFrame:
-    units = concatenated_units(landed).where(F.col("parsed"))
-    return units.select("file_id", F.col("unit_no").alias("obj_no"), *_short_fields(F.col("obj")))
+def unparseable(units: DataFrame) -> DataFrame:
+    """Units that are not one JSON object, with their raw text."""
+    return units.where("not parsed").select("file_id", "path", "unit_no", "raw_text")
 
 
 def quarantine_bad_records(landed: DataFrame) -> DataFrame:

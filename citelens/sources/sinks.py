@@ -68,16 +68,20 @@ def read_csv_optional(spark: SparkSession, path: str, schema: str) -> DataFrame
     return df
 
 
+# Microseconds survive the round trip, and text without a zone reads in the session's zone.
+JSON_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"}
+
+
 def write_jsonl(df: DataFrame, path: str) -> str:
     """Replace ``path`` with one UTF-8 JSON object per line, nulls kept as ``null``."""
-    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    df.write.mode("overwrite").option("ignoreNullFields", "false").options(**JSON_TIMES).json(path)
     return path
 
 
 def read_jsonl(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read JSON lines; with no ``schema`` it is inferred (one extra pass), and bad lines come
     back as rows of nulls instead of failing the read."""
-    reader = spark.read.option("mode", "PERMISSIVE")
+    reader = spark.read.option("mode", "PERMISSIVE").options(**JSON_TIMES)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -2,16 +2,16 @@
 
 The landing area is a folder of Parquet files with the ``landed_files`` layout (one row per
 raw file: ``file_id, path, landed_at, body``); new files appear as raw files arrive.  A
-streaming query reads that folder, and every micro-batch is folded into a keyed output table:
+streaming query reads that folder, and every micro-batch is added to a keyed output table:
 
 * the batch's work objects are reduced to one row per id (latest ``updated_date`` wins, a
   null date loses; ``first_landed_at`` is the earliest landing time seen);
-* the buckets of the output table that the batch's ids fall into are read, combined with the
-  batch by the same rule, staged and written back with dynamic partition overwrite;
+* they are committed as one version of the table, so a batch writes in proportion to its own
+  size; readers combine the versions by the same rule, and compaction does so for good;
 * rejected units go to ``quarantine/batch_id=<n>``, replaced if the batch runs again.
 
-Because the fold is a max/min per id, a file delivered twice or a batch replayed after a
-restart changes nothing, and the query's checkpoint makes a restart resume where it stopped.
+A version appears with a single log entry.  A stop before it leaves no trace, and a batch that
+runs again after it is skipped, so a restart neither loses nor doubles files.
 """
 
 from __future__ import annotations
@@ -23,12 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citelens import schemas
-from citelens.operators import curate
-from citelens.operators.upsert import bucket_column, bucket_of, replace_buckets
+from citelens.operators import curate, upsert
 from citelens.sources import landed
 
-N_BUCKETS = 64
-BUCKET = bucket_column(N_BUCKETS)
 OLDEST = "0001-01-01 00:00:00"
 
 
@@ -45,7 +42,7 @@ def latest_by_id(rows: DataFrame, key: str, value_cols: list[str],
 
 def _jsonl_units(batch: DataFrame) -> DataFrame:
     """Parsed JSON-lines units of a batch, typed once: reason, raw text and record fields."""
-    units = landed.with_reason(landed.jsonl_units(batch))
+    units = landed.with_reason(landed.find_units(batch, "jsonl"))
     return units.select("file_id", "path", "unit_no", "reason", "raw_text", "parsed", "landed_at",
                         F.when(F.col("parsed"), F.struct(*landed.record_fields(F.col("obj")))).alias("r"))
 
@@ -81,21 +78,12 @@ def _all_rejects(units: DataFrame) -> DataFrame:
     return units.where(F.col("reason").isNotNull())
 
 
-def _fold(spark: SparkSession, table_path: str, batch_rows: DataFrame, key: str,
-          value_cols: list[str]) -> None:
-    reduced = latest_by_id(batch_rows, key, value_cols).withColumn(BUCKET, bucket_of([key], N_BUCKETS))
-    try:
-        current = spark.read.schema(reduced.schema).parquet(table_path)
-        touched = reduced.select(BUCKET).distinct()
-        affected = current.join(F.broadcast(touched), BUCKET, "left_semi")
-        combined = affected.unionByName(reduced)
-    except Exception as err:  # the table does not exist before the first batch
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        combined = reduced
-    merged = latest_by_id(combined.drop(BUCKET), key, value_cols).withColumn(
-        BUCKET, bucket_of([key], N_BUCKETS))
-    replace_buckets(spark, table_path, merged, BUCKET)
+def _commit_batch(spark: SparkSession, table_path: str, batch_id: int, rows: DataFrame, key: str,
+                  value_cols: list[str]) -> None:
+    """Add a batch's reduced rows as version ``batch_id``; a batch that runs again adds nothing."""
+    log = upsert.read_log(spark, table_path)
+    if log is None or log.last < batch_id:
+        upsert.commit(latest_by_id(rows, key, value_cols), table_path, batch_id, [key], log is None)
 
 
 def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: list[str],
@@ -109,7 +97,7 @@ def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: l
              .withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(quarantine_path))
-            _fold(spark, table_path, objects(units), key, value_cols)
+            _commit_batch(spark, table_path, batch_id, objects(units), key, value_cols)
         finally:
             units.unpersist()
     return write
@@ -150,6 +138,18 @@ def start_curated_works_stream(spark: SparkSession, landing_dir: str, out_dir: s
                   _all_units, _curated_objects, _all_rejects, max_files_per_trigger, available_now)
 
 
+def _newest(spark: SparkSession, table_path: str) -> DataFrame:
+    rows = upsert.read_versions(spark, table_path)
+    key, *others = rows.columns
+    return latest_by_id(rows, key, [c for c in others if c != "first_landed_at"])
+
+
 def read_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/table").drop(BUCKET)
+    """One row per work id, combined from all batches so far."""
+    return _newest(spark, f"{out_dir}/table")
+
 
+def compact_output(spark: SparkSession, out_dir: str) -> None:
+    """Combine all batches so far into one, so that later reads start from it.  Run it between
+    runs of the stream."""
+    upsert.compact(spark, f"{out_dir}/table", _newest)

@@ -12,7 +12,8 @@ def test_standardize_columns_renames_first_alias_and_adds_typed_null(spark):
     assert set(out.columns) == {"country_code", "institution_name", "institution_id"}
     bare = curate.standardize_columns(spark.createDataFrame([(1,)], "work_id int"))
     assert bare.schema["country_code"].dataType.simpleString() == "string"
-    assert bare.first()["country_code"] is None and "institution_id" not in bare.columns
+    assert bare.columns == ["work_id", "country_code", "institution_id", "institution_name"]
+    assert bare.first()["country_code"] is None and bare.first()["institution_id"] is None
     kept = curate.standardize_columns(spark.createDataFrame([("DE", "US")], "country_code string, countries string"))
     assert kept.first()["country_code"] == "DE"
 

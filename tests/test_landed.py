@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from citelens.functions.braces import split_concatenated
+from citelens.functions.documents import cut_objects
 from citelens.sources import landed as L
 
 
@@ -80,25 +81,25 @@ ODD_FILES = [
 
 
 def test_jsonl_lines_follow_the_strict_rules(spark):
-    got = sorted((tuple(r[:7]) + (r[8],) for r in L.read_landed_jsonl(landed_frame(spark, ODD_FILES)).collect()),
+    got = sorted((tuple(r[:7]) + (r[8],) for r in L.jsonl_records(L.find_units(landed_frame(spark, ODD_FILES), "jsonl")).collect()),
                  key=repr)
     assert got == expected_jsonl(ODD_FILES)
     ids = {r[2] for r in got}
     assert "W2" not in ids and "W1" in ids
     w4 = next(r for r in got if r[2] == "W4")
     assert w4[5] is None and w4[6] == 12
-    stamps = {r["id"]: r["updated_date"] for r in L.read_landed_jsonl(landed_frame(spark, ODD_FILES)).collect()}
+    stamps = {r["id"]: r["updated_date"] for r in L.jsonl_records(L.find_units(landed_frame(spark, ODD_FILES), "jsonl")).collect()}
     assert stamps["W5"] == datetime(2025, 3, 1, 10, 0, 0)
 
 
 def test_documents_pages_and_concatenated(spark):
     df = landed_frame(spark, ODD_FILES)
-    docs = sorted(tuple(r) for r in L.read_landed_json_documents(df).select("file_id", "item_no", "id").collect())
+    docs = sorted(tuple(r) for r in L.document_records(L.find_units(df, "document")).select("file_id", "item_no", "id").collect())
     assert docs == [(2, 0, "W7"), (2, 2, "  "), (2, 3, None), (3, 0, "W8")]
-    pages = [tuple(r) for r in L.read_api_pages(df).select("file_id", "result_no", "page_count", "next_cursor",
+    pages = [tuple(r) for r in L.page_records(L.find_units(df, "page")).select("file_id", "result_no", "page_count", "next_cursor",
                                                                "id").collect()]
     assert sorted(pages, key=repr) == sorted([(5, 0, 40, None, "W10"), (5, 2, 40, None, "")], key=repr)
-    cat = sorted(tuple(r) for r in L.read_concatenated_json(df).select("file_id", "obj_no", "id").collect())
+    cat = sorted(tuple(r) for r in L.concatenated_records(L.find_units(df, "concatenated")).select("file_id", "obj_no", "id").collect())
     assert cat == [(7, 0, "W11"), (7, 1, "W12")]
 
 
@@ -124,13 +125,44 @@ def test_brace_split_skips_strings_junk_and_tails():
     assert split_concatenated("} {}") == ["{}"]
 
 
+def test_documents_are_cut_into_objects_of_any_number_and_size():
+    item = '{"id": "W%d", "n": [1, {"results": 2}], "n": 3, "t": "' + "x" * 300 + '"}'
+    body = " [" + ", 5 ,\n".join(item % i for i in range(200_000)) + "]\n"  # 70 MB
+    numbers, texts, _, valid = cut_objects("document", body)
+    assert valid and len(texts) == 200_000 and numbers[:3] == [0, 2, 4] and texts[7] == item % 7
+    page = '{"results": 1, "meta": {"count": 2}, "results": [{"a": 1}, null, {}]}'
+    assert cut_objects("page", page) == ([0, 2], ['{"a": 1}', "{}"], '{"count": 2}', True)
+    for bad in ("", "{} {}", "[1,]", "[{}", '{"a" 1}', "[NaN]", "[" * 100_000, '{1: 2}', "nonsense"):
+        assert cut_objects("document", bad) == ([0], [bad], None, False), bad[:20]
+    assert cut_objects("document", "7") == ([], [], None, True)
+    assert cut_objects("page", "[{}]") == ([], [], None, True)
+
+
+def test_repeated_keys_keep_their_last_value(spark):
+    files = landed_frame(spark, [(1, "a.jsonl", '{"id": "W1", "id": "W2"}'), (2, "b.json", '[{"id": 1, "id": "W3"}]')])
+    assert sorted(r["id"] for r in L.raw_records(L.all_units(files)).collect()) == ["W2", "W3"]
+
+
+def test_values_at_the_edge_of_their_types(spark):
+    lines = ['{"id": "a", "publication_year": "2020\\n", "updated_date": "2025-03-01"}',
+             '{"id": "b", "publication_year": "2020", "updated_date": "2025-03-01T05:00:00-01:00"}']
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        records = L.jsonl_records(L.find_units(landed_frame(spark, [(1, "a.jsonl", "\n".join(lines))]), "jsonl"))
+        got = records.selectExpr("publication_year", "unix_timestamp(updated_date)").orderBy("id").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [tuple(r) for r in got] == [(None, 1740787200), (2020, 1740808800)]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_readers_match_plain_python_on_landed_files(spark, request, which):
     data_dir = request.getfixturevalue(which)
     table = pq.read_table(f"{data_dir}/landed_files.parquet").to_pandas()
     bodies = list(zip(table.file_id, table.path, table.body))
     df = spark.read.parquet(f"{data_dir}/landed_files.parquet")
-    got = sorted((tuple(r[:7]) + (r[8],) for r in L.read_landed_jsonl(df).collect()), key=repr)
+    got = sorted((tuple(r[:7]) + (r[8],) for r in L.jsonl_records(L.find_units(df, "jsonl")).collect()), key=repr)
     assert got == expected_jsonl(bodies)
     exp_cat = []
     for file_id, path, body in bodies:
@@ -140,7 +172,7 @@ def test_readers_match_plain_python_on_landed_files(spark, request, which):
                 if o is not None:
                     exp_cat.append((file_id, i, text(o.get("id")), text(o.get("title")),
                                     strict_int(o.get("publication_year")), strict_int(o.get("cited_by_count"))))
-    got_cat = sorted((tuple(r) for r in L.read_concatenated_json(df).collect()), key=repr)
+    got_cat = sorted((tuple(r) for r in L.concatenated_records(L.find_units(df, "concatenated")).collect()), key=repr)
     assert got_cat == sorted(exp_cat, key=repr)
 
 

@@ -25,11 +25,24 @@ def test_metrics_run_without_python(spark, sf001):
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_only_the_brace_split_uses_python(spark, sf001):
+def test_landed_files_are_scanned_once(spark, sf001):
     files = spark.read.parquet(f"{sf001}/landed_files.parquet")
-    assert "ArrowEvalPython" in plan_text(landed.concatenated_units(files))
-    for df in (landed.jsonl_units(files), landed.document_units(files), landed.page_units(files)):
-        assert "EvalPython" not in plan_text(df)
+    assert plan_text(landed.all_units(files)).count("FileScan parquet") == 1
+    assert "EvalPython" not in plan_text(landed.find_units(files, "jsonl"))
+
+
+def test_quantile_summaries_run_their_input_once(spark, sf001):
+    scores = metric_jobs.institution_scores(spark, sf001, min_works=2)
+    assert scores.collect()
+    final = plan_text(scores).split("== Initial Plan ==")[0]
+    scans = [line for line in final.splitlines() if "FileScan parquet" in line]
+    assert sum("institution_names" in line for line in scans) == 1
+
+
+def test_latest_records_shuffle_no_author_lists(spark, sf001):
+    plan = plan_text(metric_jobs.dedupe_raw_works(spark, sf001))
+    exchanged = plan[:plan.index("Exchange")]
+    assert "authorships" not in exchanged and "concepts" not in plan
 
 
 def test_no_window_over_the_works_rows(spark, sf001):

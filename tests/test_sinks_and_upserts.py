@@ -1,7 +1,9 @@
 """Round trips through the writers, and keyed upserts."""
 
 import tempfile
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from citelens.operators import upsert
@@ -80,16 +82,41 @@ def test_works_norm_by_year_prunes_partitions(spark, sf001):
     assert "PartitionFilters" in plan and "2020" in plan
 
 
+def rows_of(df):
+    return sorted(tuple(r) for r in df.collect())
+
+
 def test_upsert_replaces_keys_keeps_others_and_is_idempotent(spark):
     d = fresh_dir() + "/t"
-    base = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], "k string, v int")
-    upsert.create_table(base, d, ["k"], n_buckets=4)
-    batch = spark.createDataFrame([("a", 10), ("d", 40)], "k string, v int")
-    upsert.upsert(spark, d, batch, ["k"])
-    first = sorted(tuple(r) for r in upsert.read_table(spark, d).collect())
-    assert first == [("a", 10), ("b", 2), ("c", 3), ("d", 40)]
-    upsert.upsert(spark, d, batch, ["k"])
-    assert sorted(tuple(r) for r in upsert.read_table(spark, d).collect()) == first
+    base = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", 2), ("c", 3)], "k string, v int")
+    upsert.create_table(base, d, ["k"])
+    batch = spark.createDataFrame([("a", 10), ("d", 40), ("d", 41)], "k string, v int")
+    upsert.upsert(spark, d, batch)
+    first = [("a", 10), ("b", 2), ("b", 2), ("c", 3), ("d", 40), ("d", 41)]
+    assert rows_of(upsert.read_table(spark, d)) == first
+    upsert.upsert(spark, d, batch)
+    assert rows_of(upsert.read_table(spark, d)) == first
+    upsert.compact(spark, d)
+    assert rows_of(upsert.read_table(spark, d)) == first
+    upsert.upsert(spark, d, spark.createDataFrame([("b", 5)], "k string, v int"))
+    assert rows_of(upsert.read_table(spark, d)) == [r for r in first if r[0] != "b"][:1] + [("b", 5)] + first[3:]
+    upsert.create_table(batch, d, ["k"])
+    assert rows_of(upsert.read_table(spark, d)) == [("a", 10), ("d", 40), ("d", 41)]
+
+
+def test_an_upsert_writes_its_batch_only_and_may_stop_half_way(spark, monkeypatch):
+    d = fresh_dir() + "/t"
+    upsert.create_table(spark.range(20000).withColumnRenamed("id", "k"), d, ["k"])
+    before = {f for f in Path(d).rglob("*.parquet")}
+    with monkeypatch.context() as broken:
+        broken.setattr(spark, "createDataFrame", lambda *a, **k: 1 / 0)  # stops before the log entry
+        with pytest.raises(ZeroDivisionError):
+            upsert.upsert(spark, d, spark.range(3).withColumnRenamed("id", "k"))
+    assert upsert.read_table(spark, d).count() == 20000
+    upsert.upsert(spark, d, spark.range(5).withColumnRenamed("id", "k"))
+    assert upsert.read_table(spark, d).count() == 20000
+    new = {f for f in Path(d).rglob("*.parquet")} - before
+    assert before <= {f for f in Path(d).rglob("*.parquet")} and sum(f.stat().st_size for f in new) < 50_000
 
 
 def test_curated_upserts(spark, odd):
@@ -107,3 +134,15 @@ def test_curated_upserts(spark, odd):
     old_auth = spark.read.parquet(f"{odd}/authorships.parquet")
     assert auth.where(~F.col("work_id").isin(list(ids))).count() == \
         old_auth.where(~F.col("work_id").isin(list(ids))).count()
+
+
+def test_jsonl_round_trip_keeps_nulls_and_microseconds(spark):
+    from citelens.schemas import RAW_WORK
+    rows = spark.createDataFrame([("W1", "é \n {", None), ("W2", None, "2025-01-02 03:04:05.123456")],
+                                 "id string, title string, at string")
+    full = rows.select("id", "title", F.col("at").cast("timestamp").alias("updated_date"))
+    path = sinks.write_jsonl(full, fresh_dir() + "/t")
+    back = sinks.read_jsonl(spark, path, RAW_WORK)
+    assert_same_rows([tuple(r) for r in back.select(full.columns).collect()],
+                     [tuple(r) for r in full.collect()])
+    assert '"title":null' in "".join(r.value for r in spark.read.text(path).collect())
