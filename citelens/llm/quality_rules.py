@@ -11,7 +11,7 @@ Everything is decided inside one document, so the operator is one Arrow pass wit
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -113,31 +113,34 @@ def judge(text: str | None) -> tuple:
             failed, kept)
 
 
-def _judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = [judge(text.as_py()) for text in batch.column("text")]
-        fields = [pa.array(column, field.type) for column, field in
-                  zip(zip(*rows) if rows else [()] * REPORT.num_fields, REPORT)]
-        report = pa.StructArray.from_arrays(fields, fields=list(REPORT))
-        yield pa.RecordBatch.from_arrays([*batch.columns, report],
-                                         names=[*batch.schema.names, "report"])
+def _judging(column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def judge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [judge(text.as_py()) for text in batch.column("text")]
+            fields = [pa.array(values, field.type) for values, field in
+                      zip(zip(*rows) if rows else [()] * REPORT.num_fields, REPORT)]
+            report = pa.StructArray.from_arrays(fields, fields=list(REPORT))
+            yield pa.RecordBatch.from_arrays([*batch.columns, report],
+                                             names=[*batch.schema.names, column])
+    return judge_batches
 
 
-def clean_documents(docs: DataFrame) -> DataFrame:
-    """Add a struct column ``report`` to every row of ``docs``: cleaned text, counts and verdict.
+def clean_documents(docs: DataFrame, column: str = "report") -> DataFrame:
+    """Add a struct ``column`` to every row of ``docs``: cleaned text, counts and verdict.
 
-    Only ``text string`` is read; other columns pass through, and a column already named
-    ``report`` is replaced.  A null text counts as empty; texts of fewer than ten words are
+    Only ``text string`` is read; other columns pass through, and one that is already named
+    ``column`` is replaced.  A null text counts as empty; texts of fewer than ten words are
     rejected; repeated rows are judged alike.
     """
-    docs = docs.drop("report")
-    schema = StructType([*docs.schema, StructField("report", from_arrow_type(REPORT))])
-    return docs.mapInArrow(_judge_batches, schema)
+    docs = docs.drop(column)
+    schema = StructType([*docs.schema, StructField(column, from_arrow_type(REPORT))])
+    return docs.mapInArrow(_judging(column), schema)
 
 
 def keep_clean(docs: DataFrame) -> DataFrame:
     """The documents that pass, with failing lines removed from ``text`` and ``n_chars`` to match."""
-    passed = clean_documents(docs).filter("report.kept")
-    text = F.col("report.clean_text")
+    column = "_".join(["report", *docs.columns])  # a name that no column has
+    passed = clean_documents(docs, column).filter(F.col(column).kept)
+    text = F.col(column).clean_text
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return passed.select(*(new[c].alias(c) if c in new else passed[c] for c in docs.columns))

@@ -1,7 +1,8 @@
 """Allow or block urls: host and path rules first, a character language model for the rest.
 
 The urls that rules decide train two variable-order Markov models of characters, one of allowed
-and one of blocked urls.  A longer context is trusted as far as it was seen and otherwise gives
+and one of blocked urls.  They leave out the part that the rule names, so the models learn from
+what else such urls have in common.  A longer context is trusted as far as it was seen and otherwise gives
 way to the next shorter one.  A url's score is its log-likelihood difference per character, and
 the threshold is calibrated on decided urls that were held out of training.
 
@@ -57,6 +58,14 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return chosen
 
 
+def _unnamed(host: Column, path: Column, rule: Column) -> Column:
+    """Host and path without what the rule names of them."""
+    name = F.coalesce(F.instr(rule, "/") - 1, F.lit(0))
+    rest = F.coalesce(F.length(rule) - name, F.lit(0))
+    return F.concat(F.substring(host, F.lit(1), F.length(host) - name),
+                    F.substring(path, rest + 1, F.length(path)))
+
+
 def _windows(text: Column) -> Column:
     """The characters of a text, each with the ``ORDER - 1`` before it."""
     padded = F.concat(F.lit(START * (ORDER - 1)), text)
@@ -104,12 +113,12 @@ def _calibrate(decided: DataFrame) -> float:
     allowed, blocked = (sum(row[i] for row in rows) for i in (1, 2))
     if not allowed or not blocked:
         return 0.0
-    best, threshold, passed, stopped = -1.0, 0.0, allowed, 0
-    for at, n_allowed, n_blocked in rows:  # the threshold lies at this step: lower scores are blocked
+    best, threshold, passed, stopped, before = -1.0, 0.0, allowed, 0, rows[0].step
+    for at, n_allowed, n_blocked in rows:  # the threshold lies half-way from the step before
         right = passed / allowed + stopped / blocked
         if right > best:
-            best, threshold = right, at - 0.005
-        passed, stopped = passed - n_allowed, stopped + n_blocked
+            best, threshold = right, (before + at) / 2
+        passed, stopped, before = passed - n_allowed, stopped + n_blocked, at
     return threshold
 
 
@@ -121,9 +130,10 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     host, path = split_url(F.col("url"))
     urls = stored(pages.select("page_id", host.alias("host"), path.alias("path")).withColumn(
         "decided", longest_rule(F.col("host"), F.col("path"), rules)).withColumn(
-        "held", F.pmod(F.xxhash64("host"), F.lit(HELD_OUT)) == 0), "urls")
-    # Equal urls are scored once.
-    texts = urls.groupBy(F.concat("host", "path").alias("text"), "held", "decided.verdict").agg(
+        "held", F.pmod(F.xxhash64("host"), F.lit(HELD_OUT)) == 0).withColumn(
+        "text", _unnamed(F.col("host"), F.col("path"), F.col("decided.rule"))), "urls")
+    # Equal texts are scored once.
+    texts = urls.groupBy("text", "held", "decided.verdict").agg(
         F.count("*").alias("uses"))
     windows = stored(texts.select("text", "held", "verdict", "uses", F.explode(
         _windows(F.col("text"))).alias("window")), "url-windows")
@@ -132,7 +142,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     model = fit_model(stored(windows.groupBy("window").agg(*trains), "url-counts"))
     scores = stored(windows.join(model, "window").groupBy("text").agg(
         F.avg("gain").alias("score")), "url-scores")
-    scored = urls.withColumn("text", F.concat("host", "path")).join(scores, "text", "left")
+    scored = urls.join(scores, "text", "left")
     threshold = _calibrate(scored.filter("held and decided is not null and score is not null")
                            .select("score", "decided.verdict"))
     own = F.when(F.col("score") >= threshold, "allow").otherwise("block")
