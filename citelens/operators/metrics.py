@@ -236,6 +236,16 @@ def international_premium(team_pairs: DataFrame, accuracy: int | None = None) ->
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_international"))
 
 
+def open_access_premium(flags: DataFrame, scored: DataFrame, accuracy: int | None = None) -> DataFrame:
+    """Mean and median score of open-access versus other works.
+
+    ``flags`` has one row per work id with ``work_id, is_oa``; an id without a works row counts
+    with a null score, and ids without a flag are dropped."""
+    pairs = flags.select("work_id", "is_oa").join(scored.select("work_id", SCORE), "work_id", "left")
+    out = _mean_median_n(pairs, "is_oa", accuracy)
+    return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_oa"))
+
+
 def venue_rank(scored: DataFrame, min_works: int = 50, accuracy: int | None = None) -> DataFrame:
     """Median and 90th percentile score per venue with at least ``min_works`` works rows."""
     if "venue" not in scored.columns:

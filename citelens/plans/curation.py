@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citelens.functions import json_values as J
 from citelens.operators import curate
 from citelens.plans.parallel import run_concurrently
 from citelens.session import new_run_folder
@@ -81,6 +82,31 @@ def curate_landed_files(spark: SparkSession, data_dir: str, out_dir: str | None
     return curate_landed(spark, landed.spread(read_landed_files(spark, data_dir)), out)
 
 
+def curate_jsonl_path(spark: SparkSession, path: str, works_out: str, authorships_out: str,
+                      repartition: int = 0,
+                      rejects_out: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Curate the JSON-lines files at ``path`` into ``works`` and ``authorships`` folders, each
+    replacing what was there, optionally in ``repartition`` files.
+
+    Returns the curated objects, as works rows with their number of authorships rows, and the rows
+    written per dataset.  Lines that are not one JSON object go to ``rejects_out`` (by default a
+    new folder of the session) as they are; objects without an id are dropped.
+    """
+    run = new_run_folder(spark, "jsonl-path")
+    lines = spark.read.parquet(sinks.write_parquet_dataset(landed.read_jsonl_path(spark, path), f"{run}/lines"))
+    objects = lines.where("obj IS NOT NULL").where(J.text_field(F.col("obj"), "$.id").isNotNull())
+    works = objects.select(*landed.work_fields(F.col("obj")))
+    authorships = landed.authorship_rows(objects)
+    rejects = lines.where("obj IS NULL").select("raw_text")
+    n_authorships = F.greatest(J.list_length(F.col("obj"), "$.authorships"), F.lit(1)).cast("long")
+    counts = run_concurrently({
+        "works": lambda: sinks.write_counted_parquet(works, works_out, repartition),
+        "authorships": lambda: sinks.write_counted_parquet(authorships, authorships_out, repartition),
+        "rejects": lambda: sinks.write_counted_parquet(rejects, rejects_out or f"{run}/rejects"),
+    })
+    return objects.select(*landed.work_fields(F.col("obj")), n_authorships.alias("n_authorships")), counts
+
+
 def _read_framing(spark: SparkSession, data_dir: str, out: str, framing: str,
                   records: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Typed records of one framing.  Each unit is parsed once, into ``out/units``; those that are

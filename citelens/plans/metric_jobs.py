@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelens.operators import curate, explode, metrics, normalize, reports
+from citelens.operators import audit, curate, explode, metrics, normalize, reports
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
 
@@ -302,3 +302,16 @@ def dedupe_raw_works(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return curate.standardize_columns(read_authorships(spark, data_dir))
+
+
+def open_access_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of open-access versus other works, flagged by each record's latest version."""
+    raw = read_raw_works(spark, data_dir).select(
+        "id", "updated_date", "title", "publication_year", "cited_by_count", "host_venue", "open_access")
+    flags = curate.curate_works_open_access(curate.latest_records(raw))
+    return metrics.open_access_premium(flags, scored_works(spark, data_dir))
+
+
+def audit_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of repeated, conflicting, incomplete and unmatched rows in the curated tables."""
+    return audit.audit_curated_tables(read_works(spark, data_dir), read_authorships(spark, data_dir))

@@ -17,15 +17,17 @@ framings need Python to walk over the text.  Files are the unit of parallelism.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citelens import schemas
 from citelens.functions import json_values as J
 from citelens.functions.documents import cut_bodies
-from citelens.functions.text import unicode_strip
+from citelens.functions.text import join_list, unicode_strip
 
 FRAMINGS = ("jsonl", "document", "page", "concatenated")
+#: The setting under which an object with a repeated key parses, with the key's last value.
+KEEP_LAST_KEY = "spark.sql.variant.allowDuplicateKeys"
 UNIT_COLUMNS = ("file_id", "path", "landed_at", "framing", "unit_no", "raw_text", "obj", "parsed")
 
 
@@ -61,8 +63,7 @@ def find_units(landed: DataFrame, *framings: str) -> DataFrame:
     text of the page that a unit came from.
     """
     framings = framings or FRAMINGS
-    # A repeated key in an object is kept with its last value.
-    landed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    landed.sparkSession.conf.set(KEEP_LAST_KEY, "true")
     files = with_framing(landed).where(F.col("framing").isin(*framings))
     units, meta, valid = _lines(F.col("body")), F.lit(None).cast("string"), F.lit(True)
     if framings != ("jsonl",):
@@ -78,6 +79,17 @@ def find_units(landed: DataFrame, *framings: str) -> DataFrame:
     return rows.withColumn("obj", obj).withColumn("parsed", F.col("obj").isNotNull()).drop("valid")
 
 
+def read_jsonl_path(spark: SparkSession, path: str) -> DataFrame:
+    """``raw_text, obj`` for every non-blank line of the JSON-lines files at ``path`` (a file, a
+    folder or a wildcard).  Large files are split between tasks; ``obj`` is null for a line that is
+    not exactly one JSON object."""
+    spark.conf.set(KEEP_LAST_KEY, "true")
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.regexp_replace("value", "\r$", "").alias("raw_text"))
+    return lines.where(unicode_strip(F.col("raw_text")) != F.lit("")).withColumn(
+        "obj", J.parse_single_object(F.col("raw_text")))
+
+
 def all_units(landed: DataFrame) -> DataFrame:
     """Every unit of every framing, in one table."""
     return find_units(landed).select(*UNIT_COLUMNS)
@@ -137,6 +149,40 @@ def raw_record(obj: Column) -> Column:
     )
 
 
+def work_fields(obj: Column) -> list[Column]:
+    """The columns of a curated works row, each read on its own: a field or level that is absent,
+    null or of another type is null and spoils no other."""
+    venues = ("$.host_venue.display_name", "$.primary_location.source.display_name")
+    return [J.text_field(obj, "$.id").alias("work_id"), J.text_field(obj, "$.title").alias("title"),
+            J.int_field(obj, "$.publication_year").alias("year"),
+            F.coalesce(*(J.text_field(obj, v) for v in venues)).alias("venue"),
+            J.int_field(obj, "$.cited_by_count").alias("cited_by_count"),
+            J.text_field(obj, "$.primary_location.source.issn_l").alias("source_issn_l")]
+
+
+def authorship_rows(objects: DataFrame) -> DataFrame:
+    """Curated authorships rows of work objects (``obj``), read as tolerantly as ``work_fields``."""
+    authors = F.try_variant_get("obj", "$.authorships", "array<variant>")
+    rows = objects.select(J.text_field(F.col("obj"), "$.id").alias("work_id"),
+                          J.text_field(F.col("obj"), "$.title").alias("work_title"),
+                          F.explode_outer(authors).alias("a"))
+
+    def texts(path: str, field: str = "$") -> Column:
+        items = F.try_variant_get("a", path, "array<variant>")
+        return join_list(F.transform(items, lambda item: J.text_field(item, field)))
+
+    corresponding = J.value_type(F.col("a"), "$.is_corresponding") == "BOOLEAN"
+    return rows.select(
+        "work_id", "work_title", J.text_field(F.col("a"), "$.author.id").alias("author_id"),
+        J.text_field(F.col("a"), "$.author.display_name").alias("author_name"),
+        J.text_field(F.col("a"), "$.author_position").alias("author_pos"),
+        F.when(corresponding, F.try_variant_get("a", "$.is_corresponding", "boolean")).alias(
+            "is_corresponding"),
+        texts("$.countries").alias("countries"),
+        texts("$.institutions", "$.display_name").alias("institution_names"),
+        texts("$.affiliations", "$.raw_affiliation_string").alias("affiliation_strings"))
+
+
 def raw_records(units: DataFrame) -> DataFrame:
     """Usable units as ``raw_works`` rows, with the file they came from."""
     kept = usable_units(units).select("file_id", "path", "landed_at", "unit_no",

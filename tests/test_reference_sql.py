@@ -47,6 +47,8 @@ JOBS = {
     "team_size_curve": M.team_size_curve,
     "international_premium": M.international_premium,
     "venue_rank": M.venue_rank,
+    "open_access_premium": M.open_access_premium,
+    "audit_curated_tables": M.audit_curated_tables,
     "global_year_trend": M.global_year_trend,
     "top_countries_by_advantage": M.top_countries_by_advantage,
     "top_countries_by_decile_share": M.top_countries_by_decile_share,
