@@ -107,18 +107,24 @@ def top_countries_by_volume(cells: DataFrame, min_per_year: int = 20, k: int = 1
             .select(F.col("countries").alias("country_code"), "total_n"))
 
 
-def join_top_countries(cells: DataFrame, top: DataFrame) -> DataFrame:
-    """Keep every row of ``cells`` whose country string is among ``top`` (the output of
-    :func:`top_countries_by_volume`, at most ``k`` rows, so it is broadcast)."""
-    keep = top.select(F.col("country_code").alias("countries"))
-    return cells.join(F.broadcast(keep), "countries", "left_semi")
+def join_top_countries(cells: DataFrame, min_per_year: int = 20, k: int = 12) -> DataFrame:
+    """Every row of ``cells`` whose country string is among the first ``k`` of
+    :func:`top_countries_by_volume`.
+
+    The cells of a country, one a year, are gathered beside its total, so they are computed once
+    and only those of ``k`` countries are unfolded again."""
+    counted = F.when(F.col("n") >= min_per_year, F.col("n"))
+    totals = cells.groupBy("countries").agg(
+        F.sum(counted).alias("total_n"), F.collect_list(F.struct("year", "mean_norm", "n")).alias("cells"))
+    top = totals.where(F.col("total_n").isNotNull()).orderBy(F.col("total_n").desc(), "countries").limit(k)
+    return top.select("countries", F.inline("cells"))
 
 
 def country_trend(pairs: DataFrame, min_per_year: int = 20, keep_top_k: int = 12) -> DataFrame:
     """Yearly mean score for the strings :func:`top_countries_by_volume` picks, with all of
     their years, small ones included."""
     cells = country_year_cells(pairs)
-    trend = join_top_countries(cells, top_countries_by_volume(cells, min_per_year, keep_top_k))
+    trend = join_top_countries(cells, min_per_year, keep_top_k)
     out = trend.select(F.col("countries").alias("country_code"), "year", "mean_norm", "n")
     return _ordered(out, F.col("country_code"), F.col("year"))
 

@@ -47,20 +47,21 @@ def filter_finite_scores(scored: DataFrame, xmax: float = 5.0, col: str = "norm_
 def score_histogram(values: DataFrame, col: str = "norm_cites", bins: int = N_BINS) -> DataFrame:
     """``bins`` equal-width bins between the smallest and largest value, empty bins included.
 
-    A constant column is widened by 0.5 on each side; the last bin is closed.  The bounds are
-    one ungrouped aggregate, inlined into the counting pass as scalar subqueries, and the bin
-    list comes from ``spark.range``, so no value ever reaches the driver.
+    A constant column is widened by 0.5 on each side; the last bin is closed.  Equal values are
+    counted together first, and both the bounds and the bins are read from those counts, so the
+    input runs once.  The bounds are inlined as scalar subqueries and the bin list comes from
+    ``spark.range``, so no value ever reaches the driver.
     """
     spark = values.sparkSession
-    x = F.col(col)
-    bounds = values.agg(F.min(x).alias("_mn"), F.max(x).alias("_mx"), F.count(x).alias("_cnt"))
+    found = values.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_x")).agg(
+        F.count(F.lit(1)).alias("_c"))
+    bounds = found.agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"), F.sum("_c").alias("_cnt"))
     bounds = bounds.where(F.col("_cnt") > 0).select(
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
         F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi"))
-    idx = F.least(F.floor((x - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins),
+    idx = F.least(F.floor((F.col("_x") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins),
                   F.lit(bins - 1)).cast("int")
-    counts = (attach_scalars(values.where(x.isNotNull()).select(col), bounds)
-              .groupBy(idx.alias("bin")).agg(F.count(F.lit(1)).alias("n")))
+    counts = attach_scalars(found, bounds).groupBy(idx.alias("bin")).agg(F.sum("_c").alias("n"))
     grid = attach_scalars(spark.range(bins).select(F.col("id").cast("int").alias("bin")), bounds)
     grid = grid.where(F.col("_lo").isNotNull())
     width = (F.col("_hi") - F.col("_lo")) / bins

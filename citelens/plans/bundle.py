@@ -234,12 +234,15 @@ def read_metric_csv_optional(spark: SparkSession, data_dir: str,
     return union_long(found)
 
 
-def write_works_norm_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_works_norm_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             files_per_year: int = 4) -> DataFrame:
     """Scored works written to a folder partitioned by year (null years in the null partition)
     and read back; a year slice of it reads only that year's files."""
     out = out_dir or new_run_folder(spark, "works-norm")
     scored = normalize.normalize_mean(read_works(spark, data_dir))
-    path = sinks.write_parquet_dataset(scored, f"{out}/works_norm", partition_by=("year",))
+    # Each year goes to a few tasks, not to all, so that it is written in a few files.
+    dealt = scored.repartition("year", F.pmod(F.xxhash64("work_id"), F.lit(files_per_year)))
+    path = sinks.write_parquet_dataset(dealt, f"{out}/works_norm", partition_by=("year",))
     back = spark.read.schema("work_id string, venue string, cited_by_count int, "
                              "norm_cites double, year int").parquet(path)
     return back.select("work_id", "year", "venue", "cited_by_count", "norm_cites")

@@ -9,6 +9,13 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def executed_scans(df) -> list[str]:
+    """The table scans that ran, without those of a plan that was changed on the way."""
+    assert df.collect()
+    final = [part.split("== Initial Plan ==")[0] for part in plan_text(df).split("== Final Plan ==")[1:]]
+    return [line for part in final for line in part.splitlines() if "FileScan parquet" in line]
+
+
 def test_year_filter_and_column_pruning_reach_the_scan(spark, sf001):
     plan = plan_text(metric_jobs.country_advantage_matched(spark, sf001))
     assert "PushedFilters: [IsNotNull(year), GreaterThanOrEqual(year,2018)" in plan
@@ -33,10 +40,14 @@ def test_landed_files_are_scanned_once(spark, sf001):
 
 def test_quantile_summaries_run_their_input_once(spark, sf001):
     scores = metric_jobs.institution_scores(spark, sf001, min_works=2)
-    assert scores.collect()
-    final = plan_text(scores).split("== Initial Plan ==")[0]
-    scans = [line for line in final.splitlines() if "FileScan parquet" in line]
-    assert sum("institution_names" in line for line in scans) == 1
+    assert sum("institution_names" in line for line in executed_scans(scores)) == 1
+
+
+def test_trend_and_histogram_run_their_input_once(spark, sf001):
+    trend = metric_jobs.country_trend(spark, sf001)
+    assert sum("countries" in line for line in executed_scans(trend)) == 1
+    histogram = metric_jobs.score_histogram(spark, sf001)
+    assert executed_scans(histogram) == [] and "ReusedExchange" in plan_text(histogram)  # both ways
 
 
 def test_latest_records_shuffle_no_author_lists(spark, sf001):
