@@ -147,22 +147,27 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def merge_shards(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets in the joined pieces where a string of ``SPAN`` bytes starts that occurs again, and
-    the number of its interval.  Strings may cross from one piece to the next."""
+    """Offsets in the joined pieces where a string of ``SPAN`` bytes starts that occurs again
+    inside a piece, and the number of its interval.
+
+    At depth ``k``, only suffixes that start ``SPAN - k`` bytes into a window can still begin a
+    repeated string, so each pass orders one suffix per window."""
     text = np.frombuffer(b"".join(pieces), np.uint8)
     pairs = text[:-1].astype(np.uint16) << 8 | text[1:]
-    order = np.arange(len(text) + 1)
-    block = np.zeros(len(order), np.int64)
+    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    windows = np.maximum(sizes - SPAN + 1, 0)
+    first = np.cumsum(sizes) - sizes - (np.cumsum(windows) - windows)
+    order = np.repeat(first, windows) + np.arange(SPAN, SPAN + windows.sum())
+    block = np.zeros(len(order), np.int32)
     for _ in range(SPAN // 2):  # two symbols a pass
-        inside = order >= 2
-        order, block = order[inside] - 2, block[inside]
+        order = order - 2
         symbols = pairs[order]
         moved = np.argsort(symbols, kind="stable")
         order, block, symbols = order[moved], block[moved], symbols[moved]
         border = np.ones(len(order) + 1, bool)
         border[1:-1] = (symbols[1:] != symbols[:-1]) | (block[1:] != block[:-1])
         shared = ~(border[:-1] & border[1:])
-        order, block = order[shared], np.cumsum(border[:-1])[shared]
+        order, block = order[shared], np.cumsum(border[:-1], dtype=np.int32)[shared]
     return order, block
 
 
@@ -173,8 +178,6 @@ def _later_windows(group: pa.Table) -> pa.Table:
     ends = np.cumsum(sizes)
     at, block = merge_shards(pieces)
     piece = np.searchsorted(ends, at, side="right")
-    whole = at + SPAN <= ends[np.minimum(piece, len(ends) - 1)]
-    at, block, piece = at[whole], block[whole], piece[whole]
     doc_id = group["doc_id"].to_numpy()[piece]
     start = group["start"].to_numpy()[piece] + at - (ends - sizes)[piece]
     order = np.lexsort((start, doc_id, block))

@@ -35,9 +35,12 @@ def test_merged_shards_hold_every_repeated_string():
     shared = [bytes(rng.choices(b"abc", k=130)) for _ in range(3)]
     pieces = [bytes(rng.choices(b"abc", k=20)) + rng.choice(shared) + bytes(rng.choices(b"abc", k=9))
               for _ in range(12)]
-    text, places = b"".join(pieces), {}
-    for i in range(len(text) - R.SPAN + 1):
-        places.setdefault(text[i:i + R.SPAN], []).append(i)
+    pieces[3:5] = [b"", b"abc"]
+    places, offset = {}, 0
+    for piece in pieces:
+        for i in range(len(piece) - R.SPAN + 1):
+            places.setdefault(piece[i:i + R.SPAN], []).append(offset + i)
+        offset += len(piece)
     at, block = R.merge_shards(pieces)
     intervals = {}
     for place, number in zip(at.tolist(), block.tolist()):
