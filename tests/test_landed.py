@@ -9,6 +9,7 @@ import pytest
 
 from citelens.functions.braces import split_concatenated
 from citelens.functions.documents import cut_objects
+from citelens.plans import curation
 from citelens.sources import landed as L
 
 
@@ -176,12 +177,50 @@ def test_readers_match_plain_python_on_landed_files(spark, request, which):
     assert got_cat == sorted(exp_cat, key=repr)
 
 
-def test_landed_objects_curate_like_raw_records(spark, sf001):
-    """A landed object and the same record in raw_works curate to the same works row."""
-    from citelens.operators import curate
-    df = spark.read.parquet(f"{sf001}/landed_files.parquet")
-    records = L.raw_records(L.all_units(df)).drop("file_id", "path", "landed_at", "unit_no")
-    works = curate.curate_works(records)
-    assert works.count() == records.count()
-    auth = curate.flatten_authorships(records)
-    assert auth.where("countries IS NULL OR institution_names IS NULL").count() == 0
+def plain_objects(path, body):
+    """The work objects of a landed file, read with the json module alone."""
+    if path.endswith(".jsonl"):
+        return [o for o in map(one_object, body.split("\n")) if o is not None]
+    if path.endswith(".json"):
+        try:
+            whole = json.loads(body)
+        except ValueError:
+            return []
+        if path.endswith(".page.json"):
+            whole = whole.get("results") or []
+        return [o for o in (whole if isinstance(whole, list) else [whole]) if isinstance(o, dict)]
+    found, at = [], body.find("{")
+    while at >= 0:
+        try:
+            obj, at = json.JSONDecoder().raw_decode(body, at)
+        except ValueError:  # an unfinished last object
+            break
+        found.append(obj)
+        at = body.find("{", at)
+    return found
+
+
+def plain_work(o):
+    def at(*keys):
+        value = o
+        for key in keys:
+            value = value.get(key) if isinstance(value, dict) else None
+        return text(value)
+
+    return (o["id"], at("title"), strict_int(o.get("publication_year")),
+            at("host_venue", "display_name") or at("primary_location", "source", "display_name"),
+            strict_int(o.get("cited_by_count")), at("primary_location", "source", "issn_l"))
+
+
+def test_curated_files_hold_the_works_of_a_plain_reading(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/landed_files.parquet").to_pandas()
+    objects = [o for path, body in zip(table.path, table.body) for o in plain_objects(path, body)
+               if (text(o.get("id")) or "").strip()]
+    counts = {r[0]: r[1] for r in curation.curate_landed_files(spark, sf001, str(tmp_path)).collect()}
+    works = spark.read.parquet(f"{tmp_path}/works")
+    assert sorted(map(repr, map(tuple, works.collect()))) == sorted(repr(plain_work(o)) for o in objects)
+    authors = [(o["id"], (a.get("author") or {}).get("id"), "; ".join(c for c in a.get("countries") or [] if c))
+               for o in objects for a in o.get("authorships") or [{}]]
+    written = spark.read.parquet(f"{tmp_path}/authorships").select("work_id", "author_id", "countries")
+    assert sorted(map(repr, map(tuple, written.collect()))) == sorted(map(repr, authors))
+    assert counts["works"] == len(objects) and counts["authorships"] == len(authors)
