@@ -190,16 +190,17 @@ def institution_scores_by_country(author_institutions: DataFrame, scored: DataFr
                     F.col("p90").desc_nulls_last(), *[F.col(k) for k in keys])
 
 
-def _mean_median_n(pairs: DataFrame, key: str, accuracy: int | None) -> DataFrame:
-    summary = _quantile_summary(pairs, [key], {"median_norm": 0.5}, accuracy)
-    return summary.select(key, F.col("mean").alias("mean_norm"), "median_norm", F.col("n_works").alias("n"))
+def mean_median_by(pairs: DataFrame, keys: Sequence[str], accuracy: int | None = None) -> DataFrame:
+    """Mean and median score and number of pairs per group of non-null ``keys``."""
+    summary = _quantile_summary(pairs, keys, {"median_norm": 0.5}, accuracy)
+    return summary.select(*keys, F.col("mean").alias("mean_norm"), "median_norm", F.col("n_works").alias("n"))
 
 
 def author_position_effect(pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Mean and median score per author position; null positions are dropped."""
     if "author_pos" not in pairs.columns:
         return _empty(pairs, "author_pos string, mean_norm double, median_norm double, n bigint")
-    out = _mean_median_n(pairs, "author_pos", accuracy)
+    out = mean_median_by(pairs, ["author_pos"], accuracy)
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("author_pos"))
 
 
@@ -208,7 +209,7 @@ def corresponding_author_premium(pairs: DataFrame, accuracy: int | None = None)
     if "is_corresponding" not in pairs.columns:
         return _empty(pairs,
                       "is_corresponding boolean, mean_norm double, median_norm double, n bigint")
-    out = _mean_median_n(pairs, "is_corresponding", accuracy)
+    out = mean_median_by(pairs, ["is_corresponding"], accuracy)
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_corresponding"))
 
 
@@ -238,7 +239,7 @@ def team_size_curve(team_pairs: DataFrame, max_team: int = 50,
 def international_premium(team_pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Mean and median score of works with more than one distinct country string."""
     flagged = team_pairs.withColumn("is_international", F.col("n_countries") > 1)
-    out = _mean_median_n(flagged, "is_international", accuracy)
+    out = mean_median_by(flagged, ["is_international"], accuracy)
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_international"))
 
 
@@ -248,7 +249,7 @@ def open_access_premium(flags: DataFrame, scored: DataFrame, accuracy: int | Non
     ``flags`` has one row per work id with ``work_id, is_oa``; an id without a works row counts
     with a null score, and ids without a flag are dropped."""
     pairs = flags.select("work_id", "is_oa").join(scored.select("work_id", SCORE), "work_id", "left")
-    out = _mean_median_n(pairs, "is_oa", accuracy)
+    out = mean_median_by(pairs, ["is_oa"], accuracy)
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_oa"))
 
 
@@ -265,7 +266,7 @@ def venue_rank(scored: DataFrame, min_works: int = 50, accuracy: int | None = No
 
 def global_year_trend(scored: DataFrame, accuracy: int | None = None) -> DataFrame:
     """Mean and median score of all works per publication year."""
-    out = _mean_median_n(scored, "year", accuracy)
+    out = mean_median_by(scored, ["year"], accuracy)
     return _ordered(out, F.col("year"))
 
 

@@ -195,6 +195,33 @@ def dashboard_slice(spark: SparkSession, data_dir: str, lo: int | None = None,
                        to_long(t["institution"], "institution", ["rank", "institution_name"])])
 
 
+def robustness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the findings hold?  One long table ``check_name, group_key, measure, value``: country
+    trends under three baselines, the international premium within team sizes, the corresponding
+    author premium within countries, and the venues that the top decile comes from."""
+    works, authorships = read_works(spark, data_dir), read_authorships(spark, data_dir)
+    by_method = {"mean": normalize.normalize_mean(works), "median": normalize.normalize_median(works),
+                 "winsor_mean": normalize.normalize_winsor_mean(works)}
+    scored = by_method["mean"]
+    trends = [metrics.country_trend(metrics.join_work_scores(authorships, s)).withColumn("method", F.lit(m))
+              for m, s in by_method.items()]
+    teams = metrics.team_score_pairs(metrics.team_stats(authorships), scored).withColumn(
+        "is_international", F.col("n_countries") > 1)
+    top = normalize.top_decile_global(scored).where("is_top_decile").groupBy("venue").agg(
+        F.count("*").alias("n_top"))
+    all_top = top.agg(F.sum("n_top").alias("n_all"))
+    venues = attach_scalars(top, all_top).where(F.col("venue").isNotNull()).select(
+        "venue", "n_top", (F.col("n_top") / F.col("n_all")).alias("share"))
+    team_keys, country_keys = ["team_size", "is_international"], ["countries", "is_corresponding"]
+    return union_long([
+        *(to_long(t, "baseline", ["method", "country_code", "year"]) for t in trends),
+        to_long(metrics.mean_median_by(teams, team_keys), "team_size", team_keys),
+        to_long(metrics.mean_median_by(metrics.join_work_scores(authorships, scored), country_keys),
+                "country", country_keys),
+        to_long(venues, "tail_venue", ["venue"]),
+    ]).withColumnRenamed("table_name", "check_name")
+
+
 def end_to_end_country_advantage(spark: SparkSession, data_dir: str, min_year: int = 2018,
                                  min_works: int = 50) -> DataFrame:
     """Raw fetched records to country advantage: latest version per work, curation, year

@@ -2,14 +2,16 @@
 
 Each ``sql/<name>.sql`` file is plain SQL over the tables ``works``, ``authorships``,
 ``raw_works`` and ``landed_files`` registered as views.  ``{{scored_works}}`` stands for the
-mean-normalised works query and ``{{scored_recent}}`` for the same over works from 2018 on.
+mean-normalised works query (``{{scored_by_median}}`` and ``{{scored_by_winsor_mean}}`` for the others) and ``{{scored_recent}}`` for the same over works from 2018 on.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SNIPPETS = {"scored_works": "scored_works", "scored_recent": "scored_recent_works"}
+_SNIPPETS = {"scored_works": "scored_works", "scored_recent": "scored_recent_works",
+             "scored_by_median": "normalize_median", "scored_by_winsor_mean": "normalize_winsor_mean"}
+_ONLY_SNIPPETS = {"scored_works", "scored_recent_works"}
 
 
 def _read(name: str) -> str:
@@ -19,7 +21,7 @@ def _read(name: str) -> str:
 def available() -> list[str]:
     folder = resources.files("citelens.plans").joinpath("sql")
     names = [p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted(n for n in names if n not in _SNIPPETS.values())
+    return sorted(n for n in names if n not in _ONLY_SNIPPETS)
 
 
 def load(name: str) -> str:

@@ -75,6 +75,7 @@ JOBS = {
     "end_to_end_country_advantage": B.end_to_end_country_advantage,
     "all_metrics": B.all_metrics,
     "dashboard_slice": B.dashboard_slice,
+    "robustness_checks": B.robustness_checks,
     "read_metric_csv_optional": B.read_metric_csv_optional,
     "report_tables": B.report_tables,
     "refresh_all_metrics": R.refresh_all_metrics,
