@@ -37,6 +37,10 @@ BOILERPLATE = (
     "all rights reserved", "accept cookies", "accept all cookies", "cookie policy",
     "cookie settings", "privacy policy", "terms of use", "terms of service",
     "enable javascript", "sign in", "log in", "click here", "lorem ipsum")
+#: The phrases as whole words: "design in" and "blog in" hold none.
+BOILERPLATE_WORDS = re.compile(rf"(?<![\w-])(?:{'|'.join(BOILERPLATE)})(?![\w-])")
+#: A line is boilerplate where its phrases make up one part in so many, or more.
+BOILERPLATE_PART = 3
 
 REPORT = pa.struct([
     ("clean_text", pa.string()), ("n_words", pa.int64()), ("word_chars", pa.int64()),
@@ -45,12 +49,18 @@ REPORT = pa.struct([
     ("kept", pa.bool_())])
 
 
-def line_fails(line: str, phrases: list[str]) -> bool:
-    """Whether a line that holds a word is no running text; ``phrases``: boilerplate to look for."""
+def is_boilerplate(line: str) -> bool:
+    """Whether a large part of a line is boilerplate; prose may mention such a phrase."""
+    line = line.strip().lower()
+    return BOILERPLATE_PART * sum(map(len, BOILERPLATE_WORDS.findall(line))) >= len(line)
+
+
+def line_fails(line: str, has_phrases: bool) -> bool:
+    """Whether a line that holds a word is no running text; ``has_phrases``: look for boilerplate."""
     end = line.rstrip()
     if not SENTENCE_END.search(end[-8:]) or sum(map(line.count, SEPARATORS)) >= 2:
         return True
-    if phrases and any(map(line.lower().__contains__, phrases)):
+    if has_phrases and is_boilerplate(line):
         return True
     return 10 * sum(map(line.count, SYMBOLS)) > len(end)
 
@@ -89,7 +99,7 @@ def judge(text: str | None) -> tuple:
     continuation = len(raw) - len(text)
     word_chars = sum(map(len, words)) - continuation
     symbols = sum(map(text.count, SYMBOLS))
-    phrases = list(filter(text.lower().__contains__, BOILERPLATE))
+    has_phrases = any(map(text.lower().__contains__, BOILERPLATE))
     seen: set[str] = set()
     good, lines, repeats, good_chars, all_chars = [], 0, 0, 0, 0
     for line in text.split("\n"):
@@ -102,7 +112,7 @@ def judge(text: str | None) -> tuple:
             repeats += 1
             continue
         seen.add(line)
-        if not line_fails(line, phrases):
+        if not line_fails(line, has_phrases):
             good.append(line)
             good_chars += len(line)
     removed = lines - sum(1 for x in good if x.strip(" \t\n\v\f\r"))

@@ -47,6 +47,20 @@ def test_lines_that_are_no_running_text_go(line):
     assert report["kept"] and report["n_removed_lines"] == 1
 
 
+@pytest.mark.parametrize("line", [
+    "They design in wood.", "She keeps a blog in French.", "Look it up in the catalog in the hall.",
+    "Visitors who want to borrow a book have to log in at the desk, where the staff will help them."])
+def test_prose_may_hold_words_of_boilerplate(line):
+    assert fields(f"{GOOD} {line}")["kept"]
+    assert fields(f"{GOOD}\n{line}\n{OTHER}")["n_removed_lines"] == 0
+
+
+@pytest.mark.parametrize("line", ["Sign in.", "© 2020 Example. All rights reserved.",
+                                  "Privacy policy - Terms of use - Log in to your account."])
+def test_lines_of_boilerplate_go(line):
+    assert fields(f"{GOOD}\n{line}\n{OTHER}")["clean_text"] == f"{GOOD}\n{OTHER}"
+
+
 def test_documents_that_lose_too_much_are_rejected():
     table = "\n".join(f"cell{i} | cell | cell | cell" for i in range(9))
     assert not fields(f"{GOOD}\n{table}")["kept"]
