@@ -1,7 +1,8 @@
 """Line-first document cleaning.
 
-Every line is judged on its own: it must end like a sentence, must not be a row of links or
-table cells, must not be boilerplate, and must not repeat an earlier line of its document.
+Every line must be running text: it ends like a sentence, goes on in a next line that does, or is
+long and reads like one.  It must not be a row of links or table cells, must not be boilerplate,
+and must not repeat an earlier line of its document.
 Failing lines are removed, and a document that loses too much of its text is rejected.  Document
 rules that need the whole text (too few words, too many repeated five-word windows) come on top.
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,19 @@ WINDOW = 5
 ROLL = np.int64(0x5851F42D4C957F2D)
 
 SYMBOLS = "#*$%&|<>"
+#: Sentence marks of Latin and Greek, Armenian, Arabic and Urdu, Syriac, N'Ko, Indic, Tibetan,
+#: Burmese, Ethiopic, Khmer, Mongolian and East Asian texts.
+MARKS = ".!?…:;‼⁇⁈⁉‽·\u037e" "։՜՞" "؟؛۔" "܀܁܂" "߹" "।॥෴᱾᱿" "།༎" "။" "።፧፨" "។៕" "᠃᠉" "。｡．！？：；"
 #: What a line of running text ends with, quotes and brackets after it included.
-SENTENCE_END = re.compile(r"""[.!?…:;。！？]['"”’»)\]]*$""")
+SENTENCE_END = re.compile(rf"""[{MARKS}]['"”’“‘»«›‹)\]」』）》〉】〕]*$""")
+#: Words, and in scripts that leave no space between words (Thai to Burmese, Khmer, East Asian
+#: ones without Hangul) pairs of characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff"
+WORD = re.compile(rf"[{UNSPACED}]{{1,2}}|[^\s{UNSPACED}]+")
+#: Words from which a line without a sentence mark can be running text.
+LONG_LINE = 10
+#: Characters from which the longest line of a paragraph can be the width that it is wrapped to.
+LEAST_WIDTH = 30
 #: Separators between links, breadcrumbs or table cells.
 SEPARATORS = (" | ", " > ", " » ", " · ", " • ", " :: ", " -> ")
 #: Phrases of cookie notices, sign-in prompts and page footers, in lower case.
@@ -55,14 +68,53 @@ def is_boilerplate(line: str) -> bool:
     return BOILERPLATE_PART * sum(map(len, BOILERPLATE_WORDS.findall(line))) >= len(line)
 
 
-def line_fails(line: str, has_phrases: bool) -> bool:
-    """Whether a line that holds a word is no running text; ``has_phrases``: look for boilerplate."""
-    end = line.rstrip()
-    if not SENTENCE_END.search(end[-8:]) or sum(map(line.count, SEPARATORS)) >= 2:
+def has_mark(line: str) -> bool:
+    return bool(SENTENCE_END.search(line.rstrip()[-8:]))
+
+
+def is_sentence(line: str) -> bool:
+    """Whether a line ends like a sentence, or is long and reads like one.
+
+    Then most words start with a small letter, or one of a script without capitals, and few words
+    repeat the one before.
+    """
+    if has_mark(line):
         return True
-    if has_phrases and is_boilerplate(line):
+    words = WORD.findall(line)
+    small = sum(word[0].isalpha() and not word[0].isupper() for word in words)
+    stutters = sum(map(eq, words, words[1:]))
+    return len(words) >= LONG_LINE and 2 * small > len(words) > 5 * stutters
+
+
+def is_wrapped(line: str, following: str, width: int) -> bool:
+    """Whether a line breaks because the next word does not fit; a tenth of the width may stay free."""
+    word = WORD.search(following)
+    return width >= LEAST_WIDTH and 10 * (len(line.rstrip()) + 1 + len(word[0])) > 9 * width
+
+
+def find_sentences(lines: list[str]) -> list[bool]:
+    """Which lines are sentences, alone or joined with the lines that they are wrapped to."""
+    found = list(map(is_sentence, lines))
+    if all(found):
+        return found
+    start = 0
+    for end, line in enumerate([*lines, ""]):
+        if not line.strip():  # lines from start to end are a paragraph
+            width = max((len(x.rstrip()) for x in lines[start:end]), default=0)
+            for i in range(start, end):
+                if i + 1 == end or has_mark(lines[i]) or not is_wrapped(*lines[i:i + 2], width):
+                    if not all(found[start:i + 1]) and is_sentence(" ".join(lines[start:i + 1])):
+                        found[start:i + 1] = [True] * (i + 1 - start)
+                    start = i + 1
+            start = end + 1
+    return found
+
+
+def line_fails(line: str, has_phrases: bool) -> bool:
+    """Whether a line is links, table cells, symbols or, with ``has_phrases``, boilerplate."""
+    if sum(map(line.count, SEPARATORS)) >= 2 or has_phrases and is_boilerplate(line):
         return True
-    return 10 * sum(map(line.count, SYMBOLS)) > len(end)
+    return 10 * sum(map(line.count, SYMBOLS)) > len(line.rstrip())
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -102,7 +154,8 @@ def judge(text: str | None) -> tuple:
     has_phrases = any(map(text.lower().__contains__, BOILERPLATE))
     seen: set[str] = set()
     good, lines, repeats, good_chars, all_chars = [], 0, 0, 0, 0
-    for line in text.split("\n"):
+    all_lines = text.split("\n")
+    for line, sentence in zip(all_lines, find_sentences(all_lines)):
         if not line.strip(" \t\n\v\f\r"):
             good.append(line)
             continue
@@ -112,7 +165,7 @@ def judge(text: str | None) -> tuple:
             repeats += 1
             continue
         seen.add(line)
-        if not line_fails(line, has_phrases):
+        if sentence and not line_fails(line, has_phrases):
             good.append(line)
             good_chars += len(line)
     removed = lines - sum(1 for x in good if x.strip(" \t\n\v\f\r"))

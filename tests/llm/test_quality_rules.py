@@ -1,3 +1,4 @@
+import textwrap
 from collections import Counter
 
 import pytest
@@ -61,6 +62,31 @@ def test_lines_of_boilerplate_go(line):
     assert fields(f"{GOOD}\n{line}\n{OTHER}")["clean_text"] == f"{GOOD}\n{OTHER}"
 
 
+@pytest.mark.parametrize("width", [36, 50, 72])
+def test_wrapped_prose_stays_whole(width):
+    paragraphs = [textwrap.fill(f"{a} {b}", width) for a, b in ((GOOD, OTHER), (
+        "The second paragraph is wrapped as well", "and its only sentence ends in the last line."))]
+    text = "\n\n".join(paragraphs)
+    assert fields(text)["kept"] and fields(text)["clean_text"] == text
+
+
+@pytest.mark.parametrize("text", [
+    "this text of one line has more than ten words but no mark at its end",
+    "यह वाक्य केवल इस परीक्षण के लिए लिखा गया है।\nइसमें कोई और बात नहीं कही गई है।",
+    "یہ جملہ صرف اس جانچ کے لیے لکھا گیا ہے۔\nاس میں کوئی اور بات نہیں ہے۔",
+    "He says that this made-up order has the number\nthat follows here and was paid by card 4928"])
+def test_sentences_without_a_latin_mark_stay(text):
+    assert fields(text)["kept"] and fields(text)["clean_text"] == text
+
+
+@pytest.mark.parametrize("menu", [
+    "Home\nProducts\nAbout us\nContact", "Home Products Services About Blog Careers Press Legal Imprint Help",
+    "red red shoes shoes blue blue shoes shoes green green shoes shoes",
+    "home\nabout\nshop\nterms\nhelp\njobs\nnews\npress\nmaps\nsearch\nmore"])
+def test_menus_go(menu):
+    assert fields(f"{GOOD} {OTHER}\n\n{menu}\n\n{OTHER}")["clean_text"] == f"{GOOD} {OTHER}\n\n\n{OTHER}"
+
+
 def test_documents_that_lose_too_much_are_rejected():
     table = "\n".join(f"cell{i} | cell | cell | cell" for i in range(9))
     assert not fields(f"{GOOD}\n{table}")["kept"]
