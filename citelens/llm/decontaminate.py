@@ -4,7 +4,9 @@ A document is read through windows as long as each item.  Windows and items get
 fingerprints of their five-word shingles.  Each fingerprint is cut into blocks: two fingerprints
 within ``RADIUS`` bits differ by at most ``RADIUS // BLOCKS`` bits in some block, so looking up a
 window's blocks in tables of all block values that near to an item's finds every item within the
-radius.  The candidates are then compared by the exact weighted similarity of their shingles.
+radius.  The candidates are then compared by the exact similarity of their shingles: those in both
+over those in either.  In a fingerprint a shingle weighs as often as it occurs in the item or window.
+No weight depends on other items, so neither does a verdict.
 
 Windows that share no shingle with an item have similarity 0 and are passed over before hashing.
 The benchmark is the query set: blocks of its items travel to the tasks, and the corpus is read
@@ -14,7 +16,7 @@ in place, without a shuffle.
 from __future__ import annotations
 
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, combinations
@@ -50,11 +52,11 @@ def shingle_hashes(words: list[bytes], size: int) -> np.ndarray:
     return rolled
 
 
-def fingerprints(hashes: np.ndarray, weights: np.ndarray, length: int) -> np.ndarray:
+def fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
     """SimHash of every run of ``length`` shingles."""
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.float32)
-    sums = np.zeros((len(hashes) + 1, 64), np.float64)
-    np.cumsum((2 * bits - 1) * weights[:, None], axis=0, out=sums[1:])
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int64)
+    sums = np.zeros((len(hashes) + 1, 64), np.int64)
+    np.cumsum(2 * bits - 1, axis=0, out=sums[1:])
     return np.packbits(sums[length:] - sums[:-length] > 0, axis=1).view(np.uint64).ravel()
 
 
@@ -68,8 +70,6 @@ class ItemIndex:
         self.shingles = [set(shingle_hashes(w, min(SHINGLE, len(w))).tolist()) if w else set()
                          for w in texts]
         self.words = set().union(*texts)
-        uses = Counter(s for shingles in self.shingles for s in shingles)
-        self.weights = {s: 1 / n for s, n in uses.items()}  # what many items share counts less
         self.by_shingle: dict[int, list[int]] = defaultdict(list)
         self.prints: list[int] = []
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
@@ -80,23 +80,19 @@ class ItemIndex:
                 self.prints.append(0)
                 continue
             hashes = shingle_hashes(words, min(SHINGLE, len(words)))
-            self.prints.append(int(fingerprints(hashes, self.weigh(hashes), len(hashes))[0]))
+            self.prints.append(int(fingerprints(hashes, len(hashes))[0]))
             for block, value in enumerate(self.cut(self.prints[-1])):
                 for flips in _NEAR:
                     self.blocks[len(words), block, value ^ flips].append(i)
         self.shingle_sizes = sorted({min(SHINGLE, n) for n in self.sizes if n})
 
-    def weigh(self, hashes: np.ndarray) -> np.ndarray:
-        return np.fromiter((self.weights.get(h, 1.0) for h in hashes.tolist()), float, len(hashes))
-
     @staticmethod
     def cut(fingerprint: int) -> Iterator[int]:
         return (fingerprint >> BLOCK_BITS * b & (1 << BLOCK_BITS) - 1 for b in range(BLOCKS))
 
     def similarity(self, item: int, shingles: set[int]) -> float:
-        """Weight of the common shingles over the weight of all."""
-        weight = lambda found: sum(self.weights.get(s, 1.0) for s in found)
-        return weight(self.shingles[item] & shingles) / weight(self.shingles[item] | shingles)
+        """The number of common shingles over the number of all."""
+        return len(self.shingles[item] & shingles) / len(self.shingles[item] | shingles)
 
     def search(self, text: str | None) -> dict[int, tuple[float, int]]:
         """The best window of each item found in ``text``: similarity and first word."""
@@ -136,7 +132,7 @@ class ItemIndex:
         """Compare the windows that start at the words from ``first`` to ``last``."""
         hashes = shingle_hashes(words[first:last + length], size)
         per_window = min(length - size + 1, len(hashes))  # a short document is one short window
-        prints = fingerprints(hashes, self.weigh(hashes), per_window).tolist()
+        prints = fingerprints(hashes, per_window).tolist()
         listed = hashes.tolist()
         for i, fingerprint in enumerate(prints):
             near = {item for block, value in enumerate(self.cut(fingerprint))

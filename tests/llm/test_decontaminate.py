@@ -38,6 +38,29 @@ def test_every_similar_window_is_found():
     assert n_similar > 50
 
 
+def plain_similarity(a, b):
+    a, b = ({tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (a, b))
+    return len(a & b) / len(a | b)
+
+
+def test_items_that_share_text_are_found_like_others():
+    rng = random.Random(8)
+    words = items_of(rng)[1]
+    passage = rng.choices(words, k=50)
+    items = [(i, " ".join(passage + rng.choices(words, k=10))) for i in range(10)]
+    items += [(10 + i, items[0][1]) for i in range(10)]
+    index, n_similar = D.ItemIndex(items), 0
+    for _ in range(200):
+        text = rng.choice(items)[1].split()
+        for at in rng.sample(range(60), rng.randint(1, 3)):
+            text[at] = "edited"
+        wanted = {i for i, item in items if plain_similarity(item.split(), text) >= 0.8}
+        assert set(index.search(" ".join(text))) == wanted
+        assert set(D.ItemIndex(items[:1]).search(" ".join(text))) == wanted & {0}
+        n_similar += len(wanted)
+    assert n_similar > 200
+
+
 def test_blocks_find_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(4)
     index = D.ItemIndex(items_of(random.Random(5))[0])
