@@ -101,8 +101,9 @@ def score_identifiers(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
     """``found, score`` for candidates, from the patterns that they share with the seeds.
 
     Both tables have ``pattern, found``.  A pattern is as sure as the identifiers behind it on
-    average, with ``SMOOTHING`` unsure ones added; an identifier is as sure as the chance that
-    one of its patterns is right.  Seeds stay sure.
+    average, with ``SMOOTHING`` unsure ones added.  An identifier is as sure as its patterns on
+    average over its uses, each judged by the other identifiers behind it, so many contexts alone
+    make nothing sure.  Seeds stay sure.
     """
     links = stored(seeds.withColumn("seed", F.lit(1.0)).unionByName(
         candidates.withColumn("seed", F.lit(0.0))).groupBy("pattern", "found").agg(
@@ -110,11 +111,13 @@ def score_identifiers(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
         "pattern-links")
     scores = links.groupBy("found").agg(F.max("seed").alias("score"))
     for _ in range(ROUNDS):
-        patterns = links.join(scores, "found").groupBy("pattern").agg(
-            (F.sum(F.col("uses") * F.col("score")) / (F.sum("uses") + SMOOTHING)).alias("trust"))
-        doubt = F.exp(F.sum(F.log1p(-F.least("trust", F.lit(0.999)))))
-        scores = stored(links.join(patterns, "pattern").groupBy("found").agg(
-            F.greatest(F.max("seed"), 1 - doubt).alias("score")), "identifier-scores")
+        scored = links.join(scores, "found").withColumn("sure", F.col("uses") * F.col("score"))
+        patterns = scored.groupBy("pattern").agg(F.sum("uses").alias("all_uses"),
+                                                 F.sum("sure").alias("all_sure"))
+        trust = (F.col("all_sure") - F.col("sure")) / (F.col("all_uses") - F.col("uses") + SMOOTHING)
+        scores = stored(scored.join(patterns, "pattern").groupBy("found").agg(F.greatest(
+            F.max("seed"), F.sum(F.col("uses") * trust) / F.sum("uses")).alias("score")),
+            "identifier-scores")
     return scores
 
 
