@@ -19,7 +19,9 @@ from citelens.llm import (
     personal_data,
     quality_rules,
     repeated_text,
+    sentence_pieces,
     sharding,
+    token_alignment,
     token_files,
     url_filter,
 )
@@ -71,7 +73,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def default_tokenizer() -> str:
     """The word-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def write_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -81,6 +83,30 @@ def write_token_files(spark: SparkSession, data_dir: str, tokenizer: str | None
         docs, tokenizer or default_tokenizer()))
 
 
+def tokenizer_file(name: str) -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_sentence_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Encode ``documents`` with a SentencePiece model and decode them again: the number of ids, and
+    checksums of the ids and of the decoded text."""
+    pieces = sentence_pieces.PieceModel.load(model or tokenizer_file("piece_bpe_32k.model"))
+    encoded = sentence_pieces.encode_documents(read_table(spark, data_dir, "documents"), pieces)
+    return sentence_pieces.decode_documents(encoded, pieces).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def align_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in ``documents``, and how
+    common the linked pairs of ids are."""
+    return token_alignment.align_documents(
+        read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"), hashed=True).withColumnRenamed("groups", "groups_sha256")
+
+
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of ``benchmark`` items in ``documents``, also with small edits."""
     return decontaminate.find_passages(read_table(spark, data_dir, "documents"),
