@@ -8,10 +8,12 @@ streaming query reads that folder, and every micro-batch is added to a keyed out
   null date loses; ``first_landed_at`` is the earliest landing time seen);
 * they are committed as one version of the table, so a batch writes in proportion to its own
   size; readers combine the versions by the same rule, and compaction does so for good;
-* rejected units go to ``quarantine/batch_id=<n>``, replaced if the batch runs again.
+* rejected units go to ``quarantine/stream_id=<id>/batch_id=<n>``, replaced if the batch runs again.
 
 A version appears with a single log entry.  A stop before it leaves no trace, and a batch that
-runs again after it is skipped, so a restart neither loses nor doubles files.
+runs again after it is skipped, so a restart neither loses nor doubles files.  Batch numbers count
+for one stream only: a stream that starts with a new checkpoint numbers its batches afresh, reads
+all files again and adds them to the table, where rows of the same id combine.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from citelens.operators import curate, upsert
 from citelens.sources import landed
 
 OLDEST = "0001-01-01 00:00:00"
+#: Where Spark keeps the id of the stream that a batch belongs to; its checkpoint stores the id.
+STREAM_ID = "sql.streaming.queryId"
 
 
 def latest_by_id(rows: DataFrame, key: str, value_cols: list[str],
@@ -78,12 +82,12 @@ def _all_rejects(units: DataFrame) -> DataFrame:
     return units.where(F.col("reason").isNotNull())
 
 
-def _commit_batch(spark: SparkSession, table_path: str, batch_id: int, rows: DataFrame, key: str,
-                  value_cols: list[str]) -> None:
-    """Add a batch's reduced rows as version ``batch_id``; a batch that runs again adds nothing."""
+def _commit_batch(spark: SparkSession, table_path: str, stream_id: str, batch_id: int, rows: DataFrame,
+                  key: str, value_cols: list[str]) -> None:
+    """Add a batch's reduced rows as one version; a batch of the stream that runs again adds nothing."""
     log = upsert.read_log(spark, table_path)
-    if log is None or log.last < batch_id:
-        upsert.commit(latest_by_id(rows, key, value_cols), table_path, batch_id, [key], log is None)
+    if log is None or log.batches.get(stream_id, -1) < batch_id:
+        upsert.commit(latest_by_id(rows, key, value_cols), table_path, [key], log, batches={stream_id: batch_id})
 
 
 def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: list[str],
@@ -91,13 +95,14 @@ def _batch_writer(table_path: str, quarantine_path: str, key: str, value_cols: l
                   rejects: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        stream_id = spark.sparkContext.getLocalProperty(STREAM_ID)
         units = parse(batch).persist()
         try:
             (rejects(units).select("file_id", "path", "unit_no", "reason", "raw_text")
-             .withColumn("batch_id", F.lit(batch_id))
+             .withColumn("stream_id", F.lit(stream_id)).withColumn("batch_id", F.lit(batch_id))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(quarantine_path))
-            _commit_batch(spark, table_path, batch_id, objects(units), key, value_cols)
+             .partitionBy("stream_id", "batch_id").parquet(quarantine_path))
+            _commit_batch(spark, table_path, stream_id, batch_id, objects(units), key, value_cols)
         finally:
             units.unpersist()
     return write
