@@ -28,9 +28,11 @@ def venue_name() -> Column:
                       F.col("primary_location.source.display_name"))
 
 
-def curate_works(raw: DataFrame) -> DataFrame:
-    """One ``works`` row per raw record with an id; text is copied exactly."""
+def curate_works(raw: DataFrame, *keep: str) -> DataFrame:
+    """One ``works`` row per raw record with an id; text is copied exactly.  Columns named in ``keep``
+    come along."""
     return drop_null_ids(raw).select(
+        *keep,
         F.col("id").alias("work_id"),
         F.col("title"),
         F.col("publication_year").try_cast("int").alias("year"),

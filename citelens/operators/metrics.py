@@ -14,13 +14,17 @@ Every group statistic is one aggregation with map-side combining, so a hot key (
 string may hold a third of all rows) never reaches a single task as raw rows.  Quantiles come
 from :func:`citelens.operators.quantiles.summarise`, which is exact by default and
 stays distributed for huge groups; pass ``accuracy`` for sketch-based quantiles.
+
+``within`` names further key columns of the input, such as a field of study.  The metric is then
+computed for each of their values on its own, minimum counts and top lists included, in the same
+aggregations; the columns lead the output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens.operators.explode import explode_countries, explode_institutions
@@ -46,22 +50,23 @@ def _mean(col: str = SCORE) -> Column:
     return F.avg(F.col(col))
 
 
-def _ordered(df: DataFrame, *order: Column) -> DataFrame:
+def _ordered(df: DataFrame, *order: Column | str) -> DataFrame:
     return df.orderBy(*order)
 
 
-def _mean_count(pairs: DataFrame, key: str, n_name: str, mean_name: str) -> DataFrame:
+def _mean_count(pairs: DataFrame, key: str, n_name: str, mean_name: str, within: Sequence[str]) -> DataFrame:
     return (pairs.where(F.col(key).isNotNull())
-            .groupBy(key)
+            .groupBy(*within, key)
             .agg(_mean().alias(mean_name), F.count(F.lit(1)).alias(n_name)))
 
 
-def country_advantage(pairs: DataFrame, min_works: int = 50, key: str = "countries") -> DataFrame:
+def country_advantage(pairs: DataFrame, min_works: int = 50, key: str = "countries",
+                      within: Sequence[str] = ()) -> DataFrame:
     """Mean score per country string (never split), for strings with ``min_works`` pairs."""
-    agg = _mean_count(pairs, key, "n_works", "country_advantage")
+    agg = _mean_count(pairs, key, "n_works", "country_advantage", within)
     out = agg.where(F.col("n_works") >= min_works).select(
-        F.col(key).alias("country_code"), "country_advantage", "n_works")
-    return _ordered(out, F.col("country_advantage").desc_nulls_last(), F.col("country_code"))
+        *within, F.col(key).alias("country_code"), "country_advantage", "n_works")
+    return _ordered(out, *within, F.col("country_advantage").desc_nulls_last(), F.col("country_code"))
 
 
 def country_advantage_by_code(authorships: DataFrame, scored: DataFrame,
@@ -72,29 +77,30 @@ def country_advantage_by_code(authorships: DataFrame, scored: DataFrame,
     return country_advantage(pairs, min_works, key="country_code")
 
 
-def country_top_decile_share(flagged_pairs: DataFrame, min_works: int = 50) -> DataFrame:
+def country_top_decile_share(flagged_pairs: DataFrame, min_works: int = 50,
+                             within: Sequence[str] = ()) -> DataFrame:
     """Share of pairs on top-decile works per country string and year, averaged over years.
 
     ``flagged_pairs`` holds ``countries``, ``year`` and ``is_top_decile`` per pair (null year
     and flag for orphans).  ``n_works`` counts all pairs, undated ones included; a string
     without any dated pair is dropped.
     """
-    cells = (flagged_pairs.groupBy("countries", "year")
+    cells = (flagged_pairs.groupBy(*within, "countries", "year")
              .agg(F.count(F.lit(1)).alias("_n"),
                   F.avg(F.col("is_top_decile").cast("int")).alias("_share")))
-    per_key = cells.groupBy("countries").agg(
+    per_key = cells.groupBy(*within, "countries").agg(
         F.sum("_n").alias("n_works"),
         F.avg(F.when(F.col("year").isNotNull(), F.col("_share"))).alias("avg_share_top10"))
     out = per_key.where(F.col("countries").isNotNull() & (F.col("n_works") >= min_works)
                         & F.col("avg_share_top10").isNotNull())
-    out = out.select(F.col("countries").alias("country_code"), "avg_share_top10", "n_works")
-    return _ordered(out, F.col("avg_share_top10").desc_nulls_last(), F.col("country_code"))
+    out = out.select(*within, F.col("countries").alias("country_code"), "avg_share_top10", "n_works")
+    return _ordered(out, *within, F.col("avg_share_top10").desc_nulls_last(), F.col("country_code"))
 
 
-def country_year_cells(pairs: DataFrame) -> DataFrame:
+def country_year_cells(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Mean score and pair count per (country string, non-null year)."""
     return (pairs.where(F.col("countries").isNotNull() & F.col("year").isNotNull())
-            .groupBy("countries", "year")
+            .groupBy(*within, "countries", "year")
             .agg(_mean().alias("mean_norm"), F.count(F.lit(1)).alias("n")))
 
 
@@ -107,26 +113,34 @@ def top_countries_by_volume(cells: DataFrame, min_per_year: int = 20, k: int = 1
             .select(F.col("countries").alias("country_code"), "total_n"))
 
 
-def join_top_countries(cells: DataFrame, min_per_year: int = 20, k: int = 12) -> DataFrame:
+def join_top_countries(cells: DataFrame, min_per_year: int = 20, k: int = 12,
+                       within: Sequence[str] = ()) -> DataFrame:
     """Every row of ``cells`` whose country string is among the first ``k`` of
     :func:`top_countries_by_volume`.
 
     The cells of a country, one a year, are gathered beside its total, so they are computed once
     and only those of ``k`` countries are unfolded again."""
     counted = F.when(F.col("n") >= min_per_year, F.col("n"))
-    totals = cells.groupBy("countries").agg(
+    totals = cells.groupBy(*within, "countries").agg(
         F.sum(counted).alias("total_n"), F.collect_list(F.struct("year", "mean_norm", "n")).alias("cells"))
-    top = totals.where(F.col("total_n").isNotNull()).orderBy(F.col("total_n").desc(), "countries").limit(k)
-    return top.select("countries", F.inline("cells"))
-
-
-def country_trend(pairs: DataFrame, min_per_year: int = 20, keep_top_k: int = 12) -> DataFrame:
+    order = [F.col("total_n").desc(), F.col("countries")]
+    top = totals.where(F.col("total_n").isNotNull())
+    if within:
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        top = top.withColumn("_place", place).where(F.col("_place") <= k)
+    else:
+        top = top.orderBy(*order).limit(k)
+    return top.select(*within, "countries", F.inline("cells"))
+
+
+def country_trend(pairs: DataFrame, min_per_year: int = 20, keep_top_k: int = 12,
+                  within: Sequence[str] = ()) -> DataFrame:
     """Yearly mean score for the strings :func:`top_countries_by_volume` picks, with all of
     their years, small ones included."""
-    cells = country_year_cells(pairs)
-    trend = join_top_countries(cells, min_per_year, keep_top_k)
-    out = trend.select(F.col("countries").alias("country_code"), "year", "mean_norm", "n")
-    return _ordered(out, F.col("country_code"), F.col("year"))
+    cells = country_year_cells(pairs, within)
+    trend = join_top_countries(cells, min_per_year, keep_top_k, within)
+    out = trend.select(*within, F.col("countries").alias("country_code"), "year", "mean_norm", "n")
+    return _ordered(out, *within, F.col("country_code"), F.col("year"))
 
 
 def country_trend_by_code(authorships: DataFrame, scored: DataFrame, min_per_year: int = 20,
@@ -145,14 +159,14 @@ def _quantile_summary(pairs: DataFrame, keys: Sequence[str], probs: dict[str, fl
         "n_rows", "n_works")
 
 
-def institution_scores(mention_pairs: DataFrame, min_works: int = 50,
-                       accuracy: int | None = None) -> DataFrame:
+def institution_scores(mention_pairs: DataFrame, min_works: int = 50, accuracy: int | None = None,
+                       within: Sequence[str] = ()) -> DataFrame:
     """Median and 90th percentile score per institution name over its mention pairs."""
-    summary = _quantile_summary(mention_pairs, ["institution_name"],
+    summary = _quantile_summary(mention_pairs, [*within, "institution_name"],
                                 {"institution_median_norm": 0.5, "p90": 0.9}, accuracy)
     out = summary.where(F.col("n_works") >= min_works).select(
-        "institution_name", "institution_median_norm", "p90", "n_works")
-    return _ordered(out, F.col("institution_median_norm").desc_nulls_last(),
+        *within, "institution_name", "institution_median_norm", "p90", "n_works")
+    return _ordered(out, *within, F.col("institution_median_norm").desc_nulls_last(),
                     F.col("p90").desc_nulls_last(), F.col("institution_name"))
 
 
@@ -196,21 +210,23 @@ def mean_median_by(pairs: DataFrame, keys: Sequence[str], accuracy: int | None =
     return summary.select(*keys, F.col("mean").alias("mean_norm"), "median_norm", F.col("n_works").alias("n"))
 
 
-def author_position_effect(pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
+def author_position_effect(pairs: DataFrame, accuracy: int | None = None,
+                           within: Sequence[str] = ()) -> DataFrame:
     """Mean and median score per author position; null positions are dropped."""
     if "author_pos" not in pairs.columns:
         return _empty(pairs, "author_pos string, mean_norm double, median_norm double, n bigint")
-    out = mean_median_by(pairs, ["author_pos"], accuracy)
-    return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("author_pos"))
+    out = mean_median_by(pairs, [*within, "author_pos"], accuracy)
+    return _ordered(out, *within, F.col("mean_norm").desc_nulls_last(), F.col("author_pos"))
 
 
-def corresponding_author_premium(pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
+def corresponding_author_premium(pairs: DataFrame, accuracy: int | None = None,
+                                 within: Sequence[str] = ()) -> DataFrame:
     """Mean and median score of corresponding versus other authors."""
     if "is_corresponding" not in pairs.columns:
         return _empty(pairs,
                       "is_corresponding boolean, mean_norm double, median_norm double, n bigint")
-    out = mean_median_by(pairs, ["is_corresponding"], accuracy)
-    return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_corresponding"))
+    out = mean_median_by(pairs, [*within, "is_corresponding"], accuracy)
+    return _ordered(out, *within, F.col("mean_norm").desc_nulls_last(), F.col("is_corresponding"))
 
 
 def team_stats(authorships: DataFrame) -> DataFrame:
@@ -226,21 +242,22 @@ def team_score_pairs(teams: DataFrame, scored: DataFrame) -> DataFrame:
     return teams.join(scored.select("work_id", SCORE), "work_id", "left")
 
 
-def team_size_curve(team_pairs: DataFrame, max_team: int = 50,
-                    accuracy: int | None = None) -> DataFrame:
+def team_size_curve(team_pairs: DataFrame, max_team: int = 50, accuracy: int | None = None,
+                    within: Sequence[str] = ()) -> DataFrame:
     """Median and mean score per team size; teams above ``max_team`` are dropped."""
     small = team_pairs.where(F.col("team_size") <= max_team)
-    summary = _quantile_summary(small, ["team_size"], {"median_norm": 0.5}, accuracy)
-    out = summary.select("team_size", "median_norm", F.col("mean").alias("mean_norm"),
+    summary = _quantile_summary(small, [*within, "team_size"], {"median_norm": 0.5}, accuracy)
+    out = summary.select(*within, "team_size", "median_norm", F.col("mean").alias("mean_norm"),
                          F.col("n_works").alias("n"))
-    return _ordered(out, F.col("team_size"))
+    return _ordered(out, *within, F.col("team_size"))
 
 
-def international_premium(team_pairs: DataFrame, accuracy: int | None = None) -> DataFrame:
+def international_premium(team_pairs: DataFrame, accuracy: int | None = None,
+                          within: Sequence[str] = ()) -> DataFrame:
     """Mean and median score of works with more than one distinct country string."""
     flagged = team_pairs.withColumn("is_international", F.col("n_countries") > 1)
-    out = mean_median_by(flagged, ["is_international"], accuracy)
-    return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_international"))
+    out = mean_median_by(flagged, [*within, "is_international"], accuracy)
+    return _ordered(out, *within, F.col("mean_norm").desc_nulls_last(), F.col("is_international"))
 
 
 def open_access_premium(flags: DataFrame, scored: DataFrame, accuracy: int | None = None) -> DataFrame:
@@ -253,21 +270,23 @@ def open_access_premium(flags: DataFrame, scored: DataFrame, accuracy: int | Non
     return _ordered(out, F.col("mean_norm").desc_nulls_last(), F.col("is_oa"))
 
 
-def venue_rank(scored: DataFrame, min_works: int = 50, accuracy: int | None = None) -> DataFrame:
+def venue_rank(scored: DataFrame, min_works: int = 50, accuracy: int | None = None,
+               within: Sequence[str] = ()) -> DataFrame:
     """Median and 90th percentile score per venue with at least ``min_works`` works rows."""
     if "venue" not in scored.columns:
         return _empty(scored, "venue string, median_norm double, p90 double, n_works bigint")
-    summary = _quantile_summary(scored, ["venue"], {"median_norm": 0.5, "p90": 0.9}, accuracy)
+    summary = _quantile_summary(scored, [*within, "venue"], {"median_norm": 0.5, "p90": 0.9}, accuracy)
     out = summary.where(F.col("n_works") >= min_works).select(
-        "venue", "median_norm", "p90", "n_works")
-    return _ordered(out, F.col("median_norm").desc_nulls_last(), F.col("p90").desc_nulls_last(),
+        *within, "venue", "median_norm", "p90", "n_works")
+    return _ordered(out, *within, F.col("median_norm").desc_nulls_last(), F.col("p90").desc_nulls_last(),
                     F.col("venue"))
 
 
-def global_year_trend(scored: DataFrame, accuracy: int | None = None) -> DataFrame:
+def global_year_trend(scored: DataFrame, accuracy: int | None = None,
+                      within: Sequence[str] = ()) -> DataFrame:
     """Mean and median score of all works per publication year."""
-    out = mean_median_by(scored, ["year"], accuracy)
-    return _ordered(out, F.col("year"))
+    out = mean_median_by(scored, [*within, "year"], accuracy)
+    return _ordered(out, *within, F.col("year"))
 
 
 def _not_null(cols: Sequence[str]) -> Column:

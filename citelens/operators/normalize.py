@@ -10,17 +10,23 @@ aggregation makes that cheap even for a venue holding a large share of all works
 roll-up of those rows to years, and one join of the works rows to their group's baseline.
 The baseline table has one row per group, so adaptive execution broadcasts it whenever it is
 small, and otherwise splits skewed groups in the sort-merge join.
+
+The robust baselines (median, winsorised mean) need the values of a group.  They come from one table
+of (group, citations, number of works), which also gives the group sizes and the year means, so the
+works are read once for all statistics and once more to be scored.
+
+``within`` names key columns, such as a field of study, whose values are scored each on their own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citelens.functions.joins import null_safe_join
-from citelens.operators.quantiles import attach_scalars, grouped_quantiles
+from citelens.operators.quantiles import attach_scalars, counted_quantiles, grouped_quantiles, value_counts
 
 EPSILON = 1e-9
 METHODS = ("mean", "median", "winsor_mean")
@@ -76,7 +82,8 @@ def winsorize(works: DataFrame, by: Sequence[str] = ("venue", "year"),
 
 def normalize(works: DataFrame, method: str = "mean", by: Sequence[str] = ("venue", "year"),
               cite_col: str = "cited_by_count", min_group: int = 10, winsor_pct: float = 0.01,
-              out_col: str = "norm_cites", drop_incomplete: bool = False) -> DataFrame:
+              out_col: str = "norm_cites", drop_incomplete: bool = False,
+              within: Sequence[str] = ()) -> DataFrame:
     """Add ``out_col`` to every row of ``works``; see the module docstring for the rule.
 
     ``method`` picks the group statistic: ``mean``, ``median`` (average of the two middle
@@ -86,7 +93,7 @@ def normalize(works: DataFrame, method: str = "mean", by: Sequence[str] = ("venu
     """
     if method not in METHODS:
         raise ValueError(f"unknown normalisation method {method!r}; expected one of {METHODS}")
-    keys = list(by)
+    keys = [*within, *by]
     if drop_incomplete:
         works = works.where(_all_not_null(list(dict.fromkeys(keys + ["year"]))))
     cites = F.col(cite_col)
@@ -95,57 +102,59 @@ def normalize(works: DataFrame, method: str = "mean", by: Sequence[str] = ("venu
     # null by key is no group: it only carries the year mean, taken over its cells by a window
     # (one row per cell, never the works rows themselves).
     cell_keys = list(dict.fromkeys(keys + ["year"]))
-    cells = (works.where(F.col("year").isNotNull())
-             .groupBy(*cell_keys)
-             .agg(F.count(F.lit(1)).alias("_rows"), F.sum(cites).alias("_sum"),
-                  F.count(cites).alias("_cnt")))
+    dated = works.where(F.col("year").isNotNull())
+    counts = None if method == "mean" else value_counts(dated, cell_keys, cite_col)
+    cells = _sizes(dated, counts, cell_keys, cites)
+    of_year = ", ".join(_q(k) for k in [*within, "year"])
     cells = cells.selectExpr(
         *[_q(c) for c in cell_keys], "_rows", "_sum", "_cnt",
-        "try_divide(CAST(sum(_sum) OVER (PARTITION BY year) AS DOUBLE), "
-        "sum(_cnt) OVER (PARTITION BY year)) AS _year_mean")
+        f"try_divide(CAST(sum(_sum) OVER (PARTITION BY {of_year}) AS DOUBLE), "
+        f"sum(_cnt) OVER (PARTITION BY {of_year})) AS _year_mean")
     complete = " AND ".join(f"{_q(k)} IS NOT NULL" for k in keys)
     large = f"({complete} AND _rows >= {int(min_group)})"
+    mean = "try_divide(CAST(_sum AS DOUBLE), _cnt)"
 
     if "year" in keys:
-        if method == "mean":
-            base = cells.selectExpr(
-                *[_q(c) for c in cell_keys],
-                f"coalesce(CASE WHEN {large} THEN try_divide(CAST(_sum AS DOUBLE), _cnt) END, "
-                "_year_mean) AS _base")
-        else:
-            stat = _robust_statistic(works, cells.where(large).select(*keys), keys, method,
-                                     cite_col, winsor_pct)
-            base = null_safe_join(cells.select(*cell_keys, "_year_mean"), stat, keys, "left") \
-                .selectExpr(*[_q(c) for c in cell_keys], "coalesce(_stat, _year_mean) AS _base")
+        stat = mean
+        if method != "mean":
+            cells = null_safe_join(cells, _robust_statistic(counts, cell_keys, method, winsor_pct), cell_keys, "left")
+            stat = "_stat"
+        base = cells.selectExpr(*[_q(c) for c in cell_keys],
+                                f"coalesce(CASE WHEN {large} THEN {stat} END, _year_mean) AS _base")
         scored = null_safe_join(works, base, keys, "left").select(*works.columns, "_base")
     else:
-        groups = (works.where(_all_not_null(keys)).groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias("_grows"), F.sum(cites).alias("_gsum"),
-                       F.count(cites).alias("_gcnt")))
-        big = groups.where(F.col("_grows") >= min_group)
-        if method == "mean":
-            stat = big.selectExpr(*[_q(k) for k in keys],
-                                  "try_divide(CAST(_gsum AS DOUBLE), _gcnt) AS _stat")
-        else:
-            stat = _robust_statistic(works, big.select(*keys), keys, method, cite_col, winsor_pct)
-        years = cells.groupBy("year").agg(F.first("_year_mean").alias("_year_mean"))
-        scored = null_safe_join(null_safe_join(works, stat, keys, "left"), years, [], "left", ["year"])
+        counts = None if method == "mean" else value_counts(works, keys, cite_col)
+        groups, stat = _sizes(works, counts, keys, cites), mean
+        if method != "mean":
+            groups = null_safe_join(groups, _robust_statistic(counts, keys, method, winsor_pct), keys, "left")
+            stat = "_stat"
+        groups = groups.where(large).selectExpr(*[_q(k) for k in keys], f"{stat} AS _group_stat")
+        years = cells.groupBy(*within, "year").agg(F.first("_year_mean").alias("_year_mean"))
+        scored = null_safe_join(null_safe_join(works, groups, keys, "left"), years, [], "left", [*within, "year"])
         scored = scored.select(*works.columns,
-                               F.coalesce(F.col("_stat"), F.col("_year_mean")).alias("_base"))
+                               F.coalesce(F.col("_group_stat"), F.col("_year_mean")).alias("_base"))
     score = cites / (F.col("_base") + F.lit(EPSILON))
     return scored.withColumn(out_col, score).drop("_base")
 
 
-def _robust_statistic(works: DataFrame, groups: DataFrame, keys: list[str], method: str,
-                      cite_col: str, winsor_pct: float) -> DataFrame:
-    """Median or winsorised mean of citations for the groups listed in ``groups``."""
-    members = null_safe_join(works.where(_all_not_null(keys)), groups, keys)
+def _sizes(works: DataFrame, counts: DataFrame | None, keys: list[str], cites: Column) -> DataFrame:
+    """Rows, and sum and number of the citations, per group: from the counted values if there are any."""
+    if counts is None:
+        return works.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_rows"), F.sum(cites).alias("_sum"), F.count(cites).alias("_cnt"))
+    return counts.groupBy(*keys).agg(
+        F.sum("_c").alias("_rows"), F.sum(F.col("_v") * F.col("_c")).alias("_sum"),
+        F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")).otherwise(0)).alias("_cnt"))
+
+
+def _robust_statistic(counts: DataFrame, keys: list[str], method: str, winsor_pct: float) -> DataFrame:
+    """Median or winsorised mean (``_stat``) of the counted values per group."""
     if method == "median":
-        return grouped_quantiles(members, keys, cite_col, {"_stat": 0.5})
-    bounds = grouped_quantiles(members, keys, cite_col, {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
-    clipped = null_safe_join(members, bounds, keys).select(
-        *keys, _clip(F.col(cite_col).cast("double"), F.col("_lo"), F.col("_hi")).alias("_x"))
-    return clipped.groupBy(*keys).agg(F.avg("_x").alias("_stat"))
+        return counted_quantiles(counts, keys, {"_stat": 0.5})
+    bounds = counted_quantiles(counts, keys, {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
+    weighed = null_safe_join(counts, bounds, keys).where(F.col("_v").isNotNull())
+    clipped = _clip(F.col("_v"), F.col("_lo"), F.col("_hi"))
+    return weighed.groupBy(*keys).agg((F.sum(clipped * F.col("_c")) / F.sum("_c")).alias("_stat"))
 
 
 def normalize_mean(works: DataFrame, min_group: int = 10) -> DataFrame:
@@ -167,15 +176,16 @@ def normalize_drop_incomplete(works: DataFrame, min_group: int = 10) -> DataFram
 
 
 def top_decile_by_year(scored: DataFrame, score_col: str = "norm_cites",
-                       accuracy: int | None = None) -> DataFrame:
+                       accuracy: int | None = None, within: Sequence[str] = ()) -> DataFrame:
     """Flag rows whose score is at or above the 0.9 quantile of their year's scores.
 
     Ties at the threshold are all flagged; a null score or year is never flagged.  The
     thresholds table has one row per year.
     """
     dated = scored.where(F.col("year").isNotNull())
-    thresholds = grouped_quantiles(dated, ["year"], score_col, {"_t": 0.9}, accuracy)
-    flagged = null_safe_join(scored, thresholds, [], "left", ["year"])
+    keys = [*within, "year"]
+    thresholds = grouped_quantiles(dated, keys, score_col, {"_t": 0.9}, accuracy)
+    flagged = null_safe_join(scored, thresholds, [], "left", keys)
     return flagged.withColumn(
         "is_top_decile", F.coalesce(F.col(score_col) >= F.col("_t"), F.lit(False))).drop("_t")
 

@@ -47,23 +47,28 @@ def compute_metric_tables(spark: SparkSession, works: DataFrame, authorships: Da
         "pairs": lambda: sinks.write_parquet_dataset(pair_rows, f"{work_dir}/pairs"),
         "teams": lambda: sinks.write_parquet_dataset(team_rows, f"{work_dir}/teams"),
     })
-    pairs = spark.read.parquet(paths["pairs"])
-    teams = spark.read.parquet(paths["teams"])
+    tables = metric_tables(spark.read.parquet(paths["pairs"]), spark.read.parquet(paths["teams"]), scored)
+    return tables | {"works_norm": scored.select(*normalize.SCORED_COLUMNS)}
 
-    mentions = pairs.select("work_id", "norm_cites",
+
+def metric_tables(pairs: DataFrame, teams: DataFrame, scored: DataFrame,
+                  within: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The ten metric tables from scored authorship pairs, scored teams and scored works, for each
+    value of the columns ``within`` on its own."""
+    mentions = pairs.select(*within, "work_id", "norm_cites",
                             F.explode(split_joined(F.col("institution_names"))).alias("institution_name"))
+    own = {"within": within}
     return {
-        "country_advantage": metrics.country_advantage(pairs),
-        "country_top_decile_share": metrics.country_top_decile_share(pairs),
-        "country_trend": metrics.country_trend(pairs),
-        "institution_scores": metrics.institution_scores(mentions),
-        "author_position_effect": metrics.author_position_effect(pairs),
-        "corresponding_author_premium": metrics.corresponding_author_premium(pairs),
-        "team_size_curve": metrics.team_size_curve(teams),
-        "international_premium": metrics.international_premium(teams),
-        "venue_rank": metrics.venue_rank(scored),
-        "global_year_trend": metrics.global_year_trend(scored),
-        "works_norm": scored.select(*normalize.SCORED_COLUMNS),
+        "country_advantage": metrics.country_advantage(pairs, **own),
+        "country_top_decile_share": metrics.country_top_decile_share(pairs, **own),
+        "country_trend": metrics.country_trend(pairs, **own),
+        "institution_scores": metrics.institution_scores(mentions, **own),
+        "author_position_effect": metrics.author_position_effect(pairs, **own),
+        "corresponding_author_premium": metrics.corresponding_author_premium(pairs, **own),
+        "team_size_curve": metrics.team_size_curve(teams, **own),
+        "international_premium": metrics.international_premium(teams, **own),
+        "venue_rank": metrics.venue_rank(scored, **own),
+        "global_year_trend": metrics.global_year_trend(scored, **own),
     }
 
 
