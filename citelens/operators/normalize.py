@@ -152,9 +152,11 @@ def _robust_statistic(counts: DataFrame, keys: list[str], method: str, winsor_pc
     if method == "median":
         return counted_quantiles(counts, keys, {"_stat": 0.5})
     bounds = counted_quantiles(counts, keys, {"_lo": winsor_pct, "_hi": 1.0 - winsor_pct})
-    weighed = null_safe_join(counts, bounds, keys).where(F.col("_v").isNotNull())
+    # Null values count for nothing.  They stay in the join, so that it reads the counts as they are.
     clipped = _clip(F.col("_v"), F.col("_lo"), F.col("_hi"))
-    return weighed.groupBy(*keys).agg((F.sum(clipped * F.col("_c")) / F.sum("_c")).alias("_stat"))
+    n_values = F.sum(F.when(F.col("_v").isNotNull(), F.col("_c")))
+    return null_safe_join(counts, bounds, keys).groupBy(*keys).agg(
+        (F.sum(clipped * F.col("_c")) / n_values).alias("_stat"))
 
 
 def normalize_mean(works: DataFrame, min_group: int = 10) -> DataFrame:

@@ -50,6 +50,12 @@ def test_trend_and_histogram_run_their_input_once(spark, sf001):
     assert executed_scans(histogram) == [] and "ReusedExchange" in plan_text(histogram)  # both ways
 
 
+def test_robust_baselines_read_the_works_twice(spark, sf001):
+    """Once to count the citations of every group, and once to score."""
+    for job in (metric_jobs.normalize_median, metric_jobs.normalize_winsor_mean):
+        assert len(executed_scans(job(spark, sf001))) == 2
+
+
 def test_latest_records_shuffle_no_author_lists(spark, sf001):
     plan = plan_text(metric_jobs.dedupe_raw_works(spark, sf001))
     exchanged = plan[:plan.index("Exchange")]
