@@ -46,9 +46,13 @@ def venue_year_baselines(works: DataFrame, min_group: int = 10,
     venue included, with its row count, its own mean, the year mean, whether it qualifies as a
     group, and the baseline its works are divided by."""
     cites = F.col(cite_col)
-    cells = (works.where(F.col("year").isNotNull()).groupBy("venue", "year")
-             .agg(F.count(F.lit(1)).alias("n_rows"), F.sum(cites).alias("_sum"),
-                  F.count(cites).alias("_cnt")))
+    return cell_baselines(works.where(F.col("year").isNotNull()).groupBy("venue", "year").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(cites).alias("_sum"), F.count(cites).alias("_cnt")), min_group)
+
+
+def cell_baselines(cells: DataFrame, min_group: int = 10) -> DataFrame:
+    """:func:`venue_year_baselines` from one row per (venue, year) with its number of rows ``n_rows``,
+    and the sum ``_sum`` and number ``_cnt`` of the citations."""
     return cells.selectExpr(
         "venue", "year", "n_rows",
         "try_divide(CAST(_sum AS DOUBLE), _cnt) AS venue_mean",

@@ -77,15 +77,18 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Rows per (group, value): ``keys``, ``_v``, its bucket ``_b`` and the count ``_c``.
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
+    """Rows per (group, value): ``keys``, ``_v``, its bucket ``_b`` and the count ``_c``.  With
+    ``weight``, a row counts as many times as that column says.
 
     Null and NaN values are counted under the bucket ``NO_VALUE``.  Everything else is computed
     from this table, so its one shuffle is the only pass over the input.
     """
     ks = [_q(k) for k in keys]
-    vals = df.selectExpr(*ks, f"nanvl(CAST({_q(value)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS _v")
-    return vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).selectExpr(
+    vals = df.selectExpr(*ks, f"nanvl(CAST({_q(value)} AS DOUBLE), CAST(NULL AS DOUBLE)) AS _v",
+                         *([f"{_q(weight)} AS _w"] if weight else []))
+    n = F.sum("_w") if weight else F.count(F.lit(1))
+    return vals.groupBy(*keys, "_v").agg(n.alias("_c")).selectExpr(
         *ks, "_v", "_c", f"CASE WHEN _v IS NULL THEN {NO_VALUE} "
                          f"ELSE coalesce({_bucket_sql('_v')}, {NO_VALUE}) END AS _b")
 
@@ -140,13 +143,16 @@ def counted_quantiles(counts: DataFrame, keys: Sequence[str], probs: Mapping[str
 
 
 def summarise(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float],
-              accuracy: int | None = None) -> DataFrame:
+              accuracy: int | None = None, weight: str | None = None) -> DataFrame:
     """One row per group: ``keys``, ``n_rows``, ``n_values`` (not null), ``mean`` and the
     quantiles in ``probs`` (null without values), from a single pass over ``df``.
 
-    Quantiles are exact, or sketched with rank error ``n / accuracy`` if that is given."""
+    Quantiles are exact, or sketched with rank error ``n / accuracy`` if that is given.  With
+    ``weight`` (exact only), a row counts as many times as that column says."""
     keys = list(keys)
     if accuracy is not None:
+        if weight:
+            raise ValueError("weighted rows have exact quantiles only")
         v = F.nanvl(F.col(value).cast("double"), F.lit(None).cast("double"))
         wanted = [float(p) for p in probs.values()]
         sketch = df.groupBy(*keys).agg(
@@ -154,7 +160,7 @@ def summarise(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str
             F.percentile_approx(v, wanted, accuracy).alias("_q"))
         return sketch.select(*keys, "n_rows", "n_values", "mean",
                              *[F.col("_q")[i].alias(n) for i, n in enumerate(probs)])
-    counts = value_counts(df, keys, value)
+    counts = value_counts(df, keys, value, weight)
     values = F.sum(F.when(F.col("_b") != NO_VALUE, F.col("_c")))
     stats = counts.groupBy(*keys).agg(
         F.sum("_c").alias("n_rows"), F.coalesce(values, F.lit(0)).alias("n_values"),

@@ -27,10 +27,10 @@ def filter_years(works: DataFrame, lo: int | None = 2018, hi: int | None = None)
     return works.where(cond)
 
 
-def venue_matches(pattern: str) -> Column:
+def venue_matches(pattern: str, venue: Column | str = "venue") -> Column:
     """Case-insensitive (for all Unicode letters) regular-expression search in the venue; a
     null venue is searched as ``""`` and an empty pattern matches everything."""
-    return F.coalesce(F.col("venue"), F.lit("")).rlike(f"(?iu){pattern}")
+    return F.coalesce(venue, F.lit("")).rlike(f"(?iu){pattern}")
 
 
 def filter_venue(works: DataFrame, pattern: str = "journal") -> DataFrame:

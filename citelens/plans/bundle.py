@@ -195,7 +195,12 @@ def dashboard_slice(spark: SparkSession, data_dir: str, lo: int | None = None,
                     hi: int | None = None, pattern: str = "") -> DataFrame:
     """The dashboard over the curated tables in ``data_dir``: headline figures, top 30
     countries and top 50 institutions of the renormalised slice, as one long table."""
-    t = slice_tables(read_works(spark, data_dir), read_authorships(spark, data_dir), lo, hi, pattern)
+    return slice_report(slice_tables(
+        read_works(spark, data_dir), read_authorships(spark, data_dir), lo, hi, pattern))
+
+
+def slice_report(t: dict[str, DataFrame]) -> DataFrame:
+    """The tables of a slice as one long table."""
     return union_long([to_long(t["kpi"], "kpi", []), to_long(t["country"], "country", ["rank", "country_code"]),
                        to_long(t["institution"], "institution", ["rank", "institution_name"])])
 

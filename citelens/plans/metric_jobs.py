@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from citelens.operators import audit, curate, explode, metrics, normalize, reports
+from citelens.sources.buckets import store_in_buckets
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
 
@@ -315,3 +316,28 @@ def open_access_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_curated_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of repeated, conflicting, incomplete and unmatched rows in the curated tables."""
     return audit.audit_curated_tables(read_works(spark, data_dir), read_authorships(spark, data_dir))
+
+
+# -- tables in buckets -------------------------------------------------------------------
+
+def store_metric_buckets(works: DataFrame, authorships: DataFrame, n_buckets: int = 64) -> tuple[DataFrame, DataFrame]:
+    """Scored works and authorships in buckets by ``work_id``: stored once, any number of metrics pair
+    them without a shuffle."""
+    return (store_in_buckets(normalize.normalize_mean(works), n_buckets=n_buckets),
+            store_in_buckets(authorships.select(*metrics.PAIR_COLUMNS, "institution_names"), n_buckets=n_buckets))
+
+
+def country_advantage_from_buckets(spark: SparkSession, data_dir: str, min_works: int = 50,
+                                   n_buckets: int = 64) -> DataFrame:
+    """:func:`country_advantage` over tables in buckets: authorships are only moved as sums per country."""
+    scored, authorships = store_metric_buckets(
+        read_works(spark, data_dir), read_authorships(spark, data_dir), n_buckets)
+    return metrics.country_advantage(metrics.join_work_scores(authorships, scored), min_works)
+
+
+def team_size_curve_from_buckets(spark: SparkSession, data_dir: str, max_team: int = 50,
+                                 n_buckets: int = 64) -> DataFrame:
+    """:func:`team_size_curve` over tables in buckets: teams are counted and paired where they lie."""
+    scored, authorships = store_metric_buckets(
+        read_works(spark, data_dir), read_authorships(spark, data_dir), n_buckets)
+    return metrics.team_size_curve(metrics.team_score_pairs(metrics.team_stats(authorships), scored), max_team)
