@@ -107,6 +107,33 @@ def curate_jsonl_path(spark: SparkSession, path: str, works_out: str, authorship
     return objects.select(*landed.work_fields(F.col("obj")), n_authorships.alias("n_authorships")), counts
 
 
+def curate_documents_path(spark: SparkSession, path: str, works_out: str, authorships_out: str,
+                          repartition: int = 0,
+                          rejects_out: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+    """Curate a path of JSON documents (``.json``), saved API pages (``.page.json``) and files of
+    back-to-back objects (``.txt``) into ``works`` and ``authorships`` folders, each replacing what was
+    there, optionally in ``repartition`` files.
+
+    Returns one row per work object, with its file's name and its place in the file, and the rows
+    written per dataset.  Files and objects that cannot become a work go to ``rejects_out`` (by default
+    a new folder of the session) with a reason and their raw text, and stop no others.
+    """
+    run = new_run_folder(spark, "documents-path")
+    units = landed.with_reason(landed.find_units(landed.read_files(spark, path), "document", "page", "concatenated"))
+    units = spark.read.parquet(sinks.write_parquet_dataset(units.drop("page_meta"), f"{run}/units"))
+    objects = units.where("reason IS NULL")
+    rejects = units.where("reason IS NOT NULL").select("path", "unit_no", "reason", "framing", "raw_text")
+    works = landed.work_fields(F.col("obj"))
+    counts = run_concurrently({
+        "works": lambda: sinks.write_counted_parquet(objects.select(*works), works_out, repartition),
+        "authorships": lambda: sinks.write_counted_parquet(landed.authorship_rows(objects), authorships_out, repartition),
+        "rejects": lambda: sinks.write_counted_parquet(rejects, rejects_out or f"{run}/rejects"),
+    })
+    n_authorships = F.greatest(J.list_length(F.col("obj"), "$.authorships"), F.lit(1)).cast("long")
+    return objects.select(F.col("path").alias("file_name"), "unit_no", *works,
+                          n_authorships.alias("n_authorships")), counts
+
+
 def _read_framing(spark: SparkSession, data_dir: str, out: str, framing: str,
                   records: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Typed records of one framing.  Each unit is parsed once, into ``out/units``; those that are

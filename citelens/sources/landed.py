@@ -13,6 +13,9 @@ Framings and their units (the things that become work records or are rejected):
 All readers share one pass: :func:`find_units` cuts the bodies into units and parses each unit on
 its own, so the size of a file is no limit.  Lines are cut by built-in functions; the other
 framings need Python to walk over the text.  Files are the unit of parallelism.
+
+Readers set ``KEEP_LAST_KEY`` for the session, since Spark reads it when a job runs: from then on JSON
+objects that repeat a key parse, in all queries of the session.
 """
 
 from __future__ import annotations
@@ -38,10 +41,16 @@ def _framing(path: Column) -> Column:
             .when(path.endswith(".txt"), "concatenated"))
 
 
-def spread(landed: DataFrame) -> DataFrame:
-    """Deal the files over the cluster: parsing is CPU-bound, and a landed table may store many
-    files in one row group, which one task would parse alone."""
-    return landed.repartition("file_id")
+def spread(landed: DataFrame, n_partitions: int | None = None) -> DataFrame:
+    """Deal the files over the cluster in ``n_partitions``, which moves every body once.
+
+    Parsing is CPU-bound, and a small table may store all files in one row group, which one task would
+    parse alone.  So by default the files are dealt anew only if their scan has fewer tasks than the
+    cluster has cores; otherwise they stay where they are read."""
+    n_cores = landed.sparkSession.sparkContext.defaultParallelism
+    if n_partitions is None and landed.rdd.getNumPartitions() >= n_cores:
+        return landed
+    return landed.repartition(n_partitions or n_cores, "file_id")
 
 
 def with_framing(landed: DataFrame) -> DataFrame:
@@ -90,6 +99,16 @@ def read_jsonl_path(spark: SparkSession, path: str) -> DataFrame:
         "obj", J.parse_single_object(F.col("raw_text")))
 
 
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` (a file, a folder or a wildcard) as landed files: one row each, with its
+    whole body.  ``path`` is the name without folders, and ``landed_at`` when the file last changed.  Spark passes over empty files.
+    Each file is one task's at a time; for JSON documents of many gigabytes see
+    :mod:`citelens.sources.large_documents`."""
+    return spark.read.text(path, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"), F.col("_metadata.file_name").alias("path"),
+        F.col("_metadata.file_modification_time").alias("landed_at"), F.col("value").alias("body"))
+
+
 def all_units(landed: DataFrame) -> DataFrame:
     """Every unit of every framing, in one table."""
     return find_units(landed).select(*UNIT_COLUMNS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 # CSV settings that let values survive a round trip: nulls are written as \N so that an
@@ -87,6 +88,22 @@ def read_jsonl(spark: SparkSession, path: str, schema=None) -> DataFrame:
     return reader.json(path)
 
 
+def split_jsonl(spark: SparkSession, path: str, schema: StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """The records of JSON lines, and the lines that are none (``raw_text``) with their whole text.
+
+    With no ``schema`` it is inferred from the good lines (one extra pass).  A line with a value of
+    another type than the schema's is a bad line."""
+    bad = "_bad_line"
+    if schema is None:
+        inferred = spark.read.option("columnNameOfCorruptRecord", bad).options(**JSON_TIMES).json(path).schema
+        schema = StructType([f for f in inferred if f.name != bad])
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad, **JSON_TIMES}
+    lines = spark.read.option("lineSep", "\n").text(path).where(F.trim("value") != "")
+    read = lines.select("value", F.from_json("value", StructType([*schema, StructField(bad, StringType())]), options).alias("r"))
+    is_bad = F.col("r").isNull() | F.col(f"r.{bad}").isNotNull()
+    return read.where(~is_bad).select("r.*").drop(bad), read.where(is_bad).select(F.col("value").alias("raw_text"))
+
+
 def read_json_documents(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read files that each hold one JSON object or one array of objects."""
     return spark.read.schema(schema).option("multiLine", "true").json(path)
