@@ -1,7 +1,8 @@
 """Find personal data in text with SQL functions: fixed formats first, then learnt contexts.
 
 E-mail addresses, IPv4 addresses, payment cards and phone numbers are found by their format.
-They are the seeds of a bootstrap: the words in front of a seed are a lexical pattern, patterns
+So are keys and passwords of an unmistakable form: long runs of letters and digits in turn.  They are
+the seeds of a bootstrap: what stands in front of a seed is a lexical pattern, patterns
 and the identifiers that follow them form a weighted graph, and a few rounds pass confidence from
 identifiers to patterns and back.  Other tokens that look like identifiers and that follow
 trusted patterns are reported as well, under the kind ``id``.
@@ -26,9 +27,13 @@ FORMATS = {
     "card": r"(?<![0-9]|[0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){12,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Tokens of letters and digits, joined by hyphens or slashes, with a digit near their start.
-IDENTIFIER = r"(?<![A-Za-z0-9/-])(?=[A-Za-z/-]{0,8}[0-9])[A-Za-z0-9]++(?:[/-][A-Za-z0-9]++)*+"
+#: Tokens of letters and digits, joined by hyphens or slashes, with a digit among the first 21.
+IDENTIFIER = r"(?<![A-Za-z0-9/-])(?=[A-Za-z/-]{0,20}[0-9])[A-Za-z0-9]++(?:[/-][A-Za-z0-9]++)*+"
 KINDS = [*FORMATS, "id"]
+#: Keys: at least 16 letters and digits in one run, with letters between digits.
+KEY = r"^(?=[A-Za-z]*+[0-9]++[A-Za-z]++[0-9])[A-Za-z0-9]{16,}$"
+#: A name with a sign that gives it a value, as in ``token = "``.
+ASSIGNMENT = r"""([A-Za-z_-]++\s*+[=:]\s*+["']?+)$"""
 
 ROUNDS = 4
 #: Confidence that a new identifier needs, and pseudo-counts against patterns that are rare.
@@ -53,7 +58,7 @@ def _valid(kind: Column, found: Column) -> Column:
     small = F.forall(F.split(found, r"\."), lambda part: F.regexp_like(
         part, F.lit("^0*(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])$")))
     rules = [F.lit(True), small, F.call_function("luhn_check", digits), F.length(digits).between(9, 15),
-             (F.length(digits) >= MIN_DIGITS) & (F.length(found) >= 6)]
+             (F.length(digits) >= MIN_DIGITS) & (F.length(found) >= 6) | found.rlike(KEY)]
     return reduce(lambda rest, i: F.when(kind == i, rules[i]).otherwise(rest),
                   range(len(rules)), F.lit(False))
 
@@ -92,9 +97,11 @@ def _outside_formats(mentions: DataFrame) -> DataFrame:
 
 
 def _pattern(before: Column) -> Column:
-    """The last two words in front of a mention, in lower case and without digits."""
-    return F.lower(F.regexp_replace(F.regexp_extract(
-        before, r"((?:\S++\s++)?\S*+\s*+\S*)$", 1), "[0-9]+", "0"))
+    """The name that a mention is the value of, or else the last two words in front of it, in lower
+    case and without digits."""
+    words = F.regexp_replace(F.regexp_extract(before, r"((?:\S++\s++)?\S*+\s*+\S*)$", 1), "[0-9]+", "0")
+    name = F.regexp_replace(F.regexp_extract(before, ASSIGNMENT, 1), r"""[\s"']""", "")
+    return F.lower(F.when(name != "", name).otherwise(words))
 
 
 def score_identifiers(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -124,15 +131,17 @@ def score_identifiers(seeds: DataFrame, candidates: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Every mention in ``docs`` (``doc_id, text``): ``doc_id, kind, start, end, found, score``.
 
-    Mentions of a fixed format have score 1; learnt identifiers have the kind ``id`` and at least
-    ``CONFIDENCE``.  Null and empty texts have none.  Rows with the same id must be copies.
+    Mentions of a fixed format have score 1.  Keys (score 1) and learnt identifiers (at least
+    ``CONFIDENCE``) have the kind ``id``.  Null and empty texts have none.  Rows with the same id must be copies.
     """
     mentions = stored(find_mentions(docs), "mentions")
     fixed = mentions.filter(F.col("kind") < KINDS.index("id"))
-    others = _outside_formats(mentions)
+    others = _outside_formats(mentions).withColumn("is_key", F.col("found").rlike(KEY))
     pair = _pattern(F.col("before")).alias("pattern"), "found"
-    scores = score_identifiers(fixed.select(*pair), others.select(*pair))
-    learnt = others.join(scores.filter(F.col("score") >= CONFIDENCE), "found")
+    scores = score_identifiers(fixed.select(*pair).unionByName(others.where("is_key").select(*pair)),
+                               others.where("not is_key").select(*pair))
+    learnt = others.where("not is_key").join(scores.filter(F.col("score") >= CONFIDENCE), "found").unionByName(
+        others.where("is_key").withColumn("score", F.lit(1.0))).drop("is_key")
     found = fixed.withColumn("score", F.lit(1.0)).unionByName(learnt, allowMissingColumns=True)
     return found.select("doc_id", F.get(F.array(*map(F.lit, KINDS)), "kind").alias("kind"), "start",
                         "end", "found", "score")
