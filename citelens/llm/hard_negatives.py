@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from citelens.llm.stored import stored
+
 ANCHORS_IN_BLOCK = 8192
 ROWS_IN_BLOCK = 2048
 ANCHORS_AT_ONCE = 256
@@ -138,7 +140,8 @@ def mine(rows: DataFrame, anchors: DataFrame, n_positives: int = 5, n_negatives:
 
     of_anchor, of_rows = _blocks(anchors, rows, "label")
     near = _first(of_anchor.cogroup(of_rows).applyInArrow(_searching(positives), _FOUND), ["anchor_id"], n_positives)
-    wanted = anchors.join(near.select(F.col("anchor_id").alias("id"), "positive_id", "positive_score"), "id")
+    wanted = stored(anchors.join(near.select(
+        F.col("anchor_id").alias("id"), "positive_id", "positive_score"), "id"), "anchor-positives")
     of_anchor, of_rows = _blocks(wanted, rows)
     hard = of_anchor.cogroup(of_rows).applyInArrow(_searching(negatives), _FOUND)
     return _first(hard, ["anchor_id", "positive_id"], n_negatives).select(

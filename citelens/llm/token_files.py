@@ -144,8 +144,8 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     rows = stored(read_tokens(spark, path).select(
         F.col("_metadata.file_name").alias("file"), "doc_id", "tokens").mapInArrow(
         _checksums, "file string, doc_id long, n_tokens long, ids_crc32 long"), "token-sums")
-    earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = rows.groupBy("file").agg(F.sum("n_tokens").alias("n")).select(
+    earlier = Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("file").agg(F.sum("n_tokens").alias("n"), F.min("doc_id").alias("first_id")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("file_start"))
     before = Window.partitionBy("file").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from citelens.llm import jobs
 from citelens.llm import token_files as T
 
 ODD = [
@@ -54,3 +55,16 @@ def test_repeated_ids_and_empty_tables(spark, tokenizer_path):
     index = T.token_index(spark, T.write_tokens(table, tokenizer_path)).collect()
     assert sorted((r.start, r.n_tokens) for r in index) == [(0, 2), (2, 1), (3, 3), (6, 3)]
     assert T.token_index(spark, T.write_tokens(table.limit(0), tokenizer_path)).collect() == []
+
+
+def test_files_follow_their_ids_and_not_their_names(spark, docs, tmp_path):
+    """Spark pads part numbers to five digits, so the name of part 100000 sorts before that of part 99999."""
+    whole = T.write_tokens(docs(["one two three", "four", "five six"]).coalesce(1), jobs.default_tokenizer())
+    rows = T.read_tokens(spark, whole)
+    (tmp_path / "both").mkdir()
+    for name, which in (("part-99999", "doc_id < 2"), ("part-100000", "doc_id = 2")):
+        rows.where(which).coalesce(1).write.orc(f"{tmp_path}/{name}")
+        part, = (tmp_path / name).glob("part-*.orc")
+        part.rename(tmp_path / "both" / f"{name}.orc")
+    found = [sorted(map(tuple, T.token_index(spark, path).collect())) for path in (whole, f"{tmp_path}/both")]
+    assert found[0] == found[1]
