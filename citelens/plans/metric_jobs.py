@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelens.operators import audit, curate, explode, metrics, normalize, reports
+from citelens.operators import audit, countries, curate, explode, journals, metrics, normalize, reports
 from citelens.sources.buckets import store_in_buckets
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
@@ -341,3 +341,19 @@ def team_size_curve_from_buckets(spark: SparkSession, data_dir: str, max_team: i
     scored, authorships = store_metric_buckets(
         read_works(spark, data_dir), read_authorships(spark, data_dir), n_buckets)
     return metrics.team_size_curve(metrics.team_score_pairs(metrics.team_stats(authorships), scored), max_team)
+
+
+# -- behind the differences --------------------------------------------------------------
+
+def resolve_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journals.resolve_journals(read_works(spark, data_dir))
+
+
+def country_collaborations(spark: SparkSession, data_dir: str, min_works: int = 50) -> DataFrame:
+    return countries.country_collaborations(
+        read_authorships(spark, data_dir), scored_works(spark, data_dir), min_works)
+
+
+def same_author_country_gap(spark: SparkSession, data_dir: str, min_authors: int = 50) -> DataFrame:
+    return countries.same_author_country_gap(
+        read_authorships(spark, data_dir), scored_works(spark, data_dir), min_authors)

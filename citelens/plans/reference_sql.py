@@ -2,14 +2,15 @@
 
 Each ``sql/<name>.sql`` file is plain SQL over the tables ``works``, ``authorships``,
 ``raw_works`` and ``landed_files`` registered as views.  ``{{scored_works}}`` stands for the
-mean-normalised works query (``{{scored_by_median}}`` and ``{{scored_by_winsor_mean}}`` for the others) and ``{{scored_recent}}`` for the same over works from 2018 on.
+mean-normalised works query (``{{scored_by_median}}`` and ``{{scored_by_winsor_mean}}`` for the others), ``{{scored_recent}}`` for the same over works from 2018 on, and
+``{{exploded_countries}}`` for one row per authorship and country code.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
-_SNIPPETS = {"scored_works": "scored_works", "scored_recent": "scored_recent_works",
+_SNIPPETS = {"exploded_countries": "explode_countries", "scored_works": "scored_works", "scored_recent": "scored_recent_works",
              "scored_by_median": "normalize_median", "scored_by_winsor_mean": "normalize_winsor_mean"}
 _ONLY_SNIPPETS = {"scored_works", "scored_recent_works"}
 

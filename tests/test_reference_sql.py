@@ -47,6 +47,9 @@ JOBS = {
     "team_size_curve": M.team_size_curve,
     "international_premium": M.international_premium,
     "venue_rank": M.venue_rank,
+    "resolve_journals": M.resolve_journals,
+    "country_collaborations": M.country_collaborations,
+    "same_author_country_gap": M.same_author_country_gap,
     "open_access_premium": M.open_access_premium,
     "audit_curated_tables": M.audit_curated_tables,
     "global_year_trend": M.global_year_trend,
@@ -98,7 +101,7 @@ def test_job_matches_reference_sql(spark, request, name, which):
     assert_same_rows(got, expected)
 
 
-LOW_THRESHOLD = ["institution_scores", "institution_scores_by_id", "institution_scores_by_country",
+LOW_THRESHOLD = ["country_collaborations", "institution_scores", "institution_scores_by_id", "institution_scores_by_country",
                  "venue_rank", "country_advantage", "country_advantage_by_code",
                  "country_top_decile_share"]
 
@@ -110,3 +113,10 @@ def test_low_thresholds_match_reference_sql(spark, odd, name):
     assert df.count() > 0
     sql = reference_sql.load(name).replace(">= 50", ">= 2")
     assert_same_rows([tuple(r) for r in df.collect()], sql_rows(duck(odd), sql, df.columns))
+
+
+def test_few_authors_match_reference_sql(spark, sf001):
+    df = M.same_author_country_gap(spark, sf001, min_authors=2)
+    assert df.count() > 3
+    sql = reference_sql.load("same_author_country_gap").replace(">= 50", ">= 2")
+    assert_same_rows([tuple(r) for r in df.collect()], sql_rows(duck(sf001), sql, df.columns))
