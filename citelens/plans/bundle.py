@@ -209,12 +209,19 @@ def robustness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the findings hold?  One long table ``check_name, group_key, measure, value``: country
     trends under three baselines, the international premium within team sizes, the corresponding
     author premium within countries, and the venues that the top decile comes from."""
-    works, authorships = read_works(spark, data_dir), read_authorships(spark, data_dir)
-    by_method = {"mean": normalize.normalize_mean(works), "median": normalize.normalize_median(works),
-                 "winsor_mean": normalize.normalize_winsor_mean(works)}
-    scored = by_method["mean"]
-    trends = [metrics.country_trend(metrics.join_work_scores(authorships, s)).withColumn("method", F.lit(m))
-              for m, s in by_method.items()]
+    folder, authorships = new_run_folder(spark, "robustness"), read_authorships(spark, data_dir)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.parquet(sinks.write_parquet_dataset(df, f"{folder}/{name}"))
+
+    # Works are scored by all methods in one table, and paired with their authorships once.
+    scored = read_works(spark, data_dir).select("work_id", "year", "venue", "cited_by_count")
+    columns = {"mean": "norm_cites", "median": "by_median", "winsor_mean": "by_winsor_mean"}
+    for method, column in columns.items():
+        scored = kept(normalize.normalize(scored, method, out_col=column), method)
+    pairs = kept(metrics.join_work_scores(authorships, scored, score_cols=("year", *columns.values())), "pairs")
+    trends = [metrics.country_trend(pairs.select("countries", "year", F.col(column).alias("norm_cites")))
+              .withColumn("method", F.lit(method)) for method, column in columns.items()]
     teams = metrics.team_score_pairs(metrics.team_stats(authorships), scored).withColumn(
         "is_international", F.col("n_countries") > 1)
     top = normalize.top_decile_global(scored).where("is_top_decile").groupBy("venue").agg(
@@ -226,8 +233,7 @@ def robustness_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_long([
         *(to_long(t, "baseline", ["method", "country_code", "year"]) for t in trends),
         to_long(metrics.mean_median_by(teams, team_keys), "team_size", team_keys),
-        to_long(metrics.mean_median_by(metrics.join_work_scores(authorships, scored), country_keys),
-                "country", country_keys),
+        to_long(metrics.mean_median_by(pairs, country_keys), "country", country_keys),
         to_long(venues, "tail_venue", ["venue"]),
     ]).withColumnRenamed("table_name", "check_name")
 
