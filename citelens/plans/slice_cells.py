@@ -62,7 +62,8 @@ def slice_from_cells(spark: SparkSession, folder: str, lo: int | None = None, hi
     kept = attach_scalars(works, bounds).where(inside(F.col("year"), F.col("venue"))).select(works.columns)
     cites, n = F.col("cited_by_count"), F.col("n")
     cells = kept.groupBy("venue", "year").agg(
-        F.sum("n").alias("n_rows"), F.sum(cites * n).alias("_sum"), F.sum(F.when(cites.isNotNull(), n).otherwise(0)).alias("_cnt"))
+        F.sum("n").alias("n_rows"), F.sum(cites * n).alias("_sum"),
+        F.sum(F.when(cites.isNotNull(), n).otherwise(0)).alias("_cnt"))
     baselines = normalize.cell_baselines(cells).select("venue", "year", "baseline")
 
     def scored(df: DataFrame) -> DataFrame:
@@ -79,10 +80,12 @@ def slice_from_cells(spark: SparkSession, folder: str, lo: int | None = None, hi
     def mean(value: str) -> Column:
         return F.sum(F.col(value) * n) / F.sum(F.when(F.col(value).isNotNull(), n))
 
-    kpi = scored(kept).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("papers"), F.bround(mean("cited_by_count"), 2).alias("avg_cites"),
+    kpi = scored(kept).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("papers"),
+                           F.bround(mean("cited_by_count"), 2).alias("avg_cites"),
                            F.bround(mean("norm_cites"), 3).alias("avg_norm"))
     country = pairs(countries, "countries").where("countries IS NOT NULL").groupBy(
-        F.col("countries").alias("country_code")).agg(mean("norm_cites").alias("country_advantage"), F.sum("n").alias("n_works"))
+        F.col("countries").alias("country_code")).agg(
+        mean("norm_cites").alias("country_advantage"), F.sum("n").alias("n_works"))
     institution = summarise(pairs(institutions, "institution_name"), ["institution_name"], "norm_cites",
                             {"institution_median_norm": 0.5, "p90": 0.9}, weight="n")
     institution = institution.withColumnRenamed("n_rows", "n_works").select(

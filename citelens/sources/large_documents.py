@@ -112,7 +112,8 @@ def read_large_documents(spark: SparkSession, path: str, work_dir: str) -> DataF
         "is_array", "value")
     pieces = spark.read.parquet(write_parquet_dataset(known.mapInArrow(_cut_blocks, _PIECES), f"{work_dir}/pieces"))
     over_edges = pieces.where("not whole").groupBy("file", "number").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block", "text"))), lambda p: p["text"]), "").alias("text"))
+        F.sort_array(F.collect_list(F.struct("block", "text"))).alias("parts")).select(
+        "file", "number", F.array_join(F.col("parts.text"), "").alias("text"))
     texts = pieces.where("whole").select("file", "number", "text").unionByName(over_edges)
     # The array's own bracket ends an empty piece, numbered 0.
     is_array = placed.select("file", "is_array").distinct()
