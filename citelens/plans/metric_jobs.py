@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from citelens.operators import audit, countries, curate, explode, journals, metrics, normalize, reports
+from citelens.operators import audit, countries, curate, effects, explode, journals, metrics, normalize, reports
+from citelens.session import new_run_folder
 from citelens.sources.buckets import store_in_buckets
 from citelens.sources.tables import read_authorships, read_raw_works, read_works
 
@@ -357,3 +358,11 @@ def country_collaborations(spark: SparkSession, data_dir: str, min_works: int =
 def same_author_country_gap(spark: SparkSession, data_dir: str, min_authors: int = 50) -> DataFrame:
     return countries.same_author_country_gap(
         read_authorships(spark, data_dir), scored_works(spark, data_dir), min_authors)
+
+
+def adjusted_country_effects(spark: SparkSession, data_dir: str, min_works: int = 50) -> DataFrame:
+    """Country differences left once position, corresponding role, team size and international
+    collaboration are accounted for."""
+    folder = new_run_folder(spark, "effect-cells")
+    effects.observation_cells(read_authorships(spark, data_dir), scored_works(spark, data_dir)).write.parquet(folder)
+    return effects.country_effects(spark.read.parquet(folder), min_works)
