@@ -52,11 +52,11 @@ def features(text: str | None, n_buckets: int) -> np.ndarray:
 
 
 def model_size(target_words: int) -> int:
-    """Buckets for a target of so many words: one for every two to four words, and 2^20 at least.
+    """Buckets for a target of so many words: one for every 8 to 16 words, and 2^20 at least.
 
     Scaled to the size of the target, all other texts then add about as much to a bucket in a large corpus
     as in a small one, so a rare telling word stands out from what shares its bucket."""
-    return 1 << max(20, target_words.bit_length() - 1)
+    return 1 << max(20, target_words.bit_length() - 4)
 
 
 def _count(n_buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -77,4 +77,4 @@ def test_weights_and_sample_equal_plain_counts(spark):
 
 def test_the_model_grows_with_its_target():
     assert I.model_size(0) == I.model_size(1000) == 1 << 20
-    assert I.model_size(50_000_000) == 1 << 25
+    assert I.model_size(50_000_000) == 1 << 22
