@@ -4,9 +4,9 @@ A document is read through windows as long as each item.  Windows and items get
 fingerprints of their five-word shingles.  Each fingerprint is cut into blocks: two fingerprints
 within ``RADIUS`` bits differ by at most ``RADIUS // BLOCKS`` bits in some block, so looking up a
 window's blocks in tables of all block values that near to an item's finds every item within the
-radius.  The candidates are then compared by the exact similarity of their shingles: those in both
-over those in either.  In a fingerprint a shingle weighs as often as it occurs in the item or window.
-No weight depends on other items, so neither does a verdict.
+radius.  The candidates are then compared by the exact similarity of their weighted shingles: the
+weight in both over the weight in either.  There and in fingerprints a shingle weighs as often as it
+occurs in the item or window.  No weight depends on other items, so neither does a verdict.
 
 Windows that share no shingle with an item have similarity 0 and are passed over before hashing.
 The benchmark is the query set: blocks of its items travel to the tasks, and the corpus is read
@@ -16,7 +16,7 @@ in place, without a shuffle.
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched, combinations
@@ -60,6 +60,14 @@ def fingerprints(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.packbits(sums[length:] - sums[:-length] > 0, axis=1).view(np.uint64).ravel()
 
 
+def weighted(hashes: list[int]) -> set[int | tuple[int, int]]:
+    """A set with one element for each occurrence of a shingle, so that sizes of sets are sums of weights."""
+    found: set = set(hashes)
+    if len(found) < len(hashes):
+        found.update((shingle, i) for shingle, n in Counter(hashes).items() for i in range(1, n))
+    return found
+
+
 class ItemIndex:
     """Benchmark items with the tables that find them by shingle and by fingerprint block."""
 
@@ -67,14 +75,14 @@ class ItemIndex:
         self.ids = [item_id for item_id, _ in items]
         texts = [words_of(text) for _, text in items]
         self.sizes = [len(words) for words in texts]
-        self.shingles = [set(shingle_hashes(w, min(SHINGLE, len(w))).tolist()) if w else set()
-                         for w in texts]
+        listed = [shingle_hashes(w, min(SHINGLE, len(w))).tolist() if w else [] for w in texts]
+        self.shingles = [weighted(hashes) for hashes in listed]
         self.words = set().union(*texts)
         self.by_shingle: dict[int, list[int]] = defaultdict(list)
         self.prints: list[int] = []
         self.blocks: dict[tuple[int, int, int], list[int]] = defaultdict(list)
-        for i, (words, shingles) in enumerate(zip(texts, self.shingles)):
-            for shingle in shingles:
+        for i, (words, shingles) in enumerate(zip(texts, listed)):
+            for shingle in set(shingles):
                 self.by_shingle[shingle].append(i)
             if not words:
                 self.prints.append(0)
@@ -90,9 +98,11 @@ class ItemIndex:
     def cut(fingerprint: int) -> Iterator[int]:
         return (fingerprint >> BLOCK_BITS * b & (1 << BLOCK_BITS) - 1 for b in range(BLOCKS))
 
-    def similarity(self, item: int, shingles: set[int]) -> float:
-        """The number of common shingles over the number of all."""
-        return len(self.shingles[item] & shingles) / len(self.shingles[item] | shingles)
+    def similarity(self, item: int, shingles: list[int]) -> float:
+        """The weight of the common shingles over the weight of all."""
+        own, other = self.shingles[item], weighted(shingles)
+        common = len(own & other)
+        return common / (len(own) + len(other) - common)
 
     def search(self, text: str | None) -> dict[int, tuple[float, int]]:
         """The best window of each item found in ``text``: similarity and first word."""
@@ -139,7 +149,7 @@ class ItemIndex:
                     for item in self.blocks.get((length, block, value), ())}
             for item in near:
                 if (fingerprint ^ self.prints[item]).bit_count() <= RADIUS:
-                    found = (self.similarity(item, set(listed[i:i + per_window])), -first - i)
+                    found = (self.similarity(item, listed[i:i + per_window]), -first - i)
                     if found[0] >= SIMILARITY and found > best.get(item, (0.0, 0)):
                         best[item] = found
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 
@@ -27,7 +28,7 @@ def test_every_similar_window_is_found():
         text = " ".join((*rng.choices(words, k=30), edited(rng, text, words), *rng.choices(words, k=30)))
         size = index.sizes[item]
         hashes = D.shingle_hashes(D.words_of(text), D.SHINGLE).tolist()
-        best = max(index.similarity(item, set(hashes[i:i + size - 4]))
+        best = max(index.similarity(item, hashes[i:i + size - 4])
                    for i in range(len(hashes) - size + 5))
         found = index.search(text)
         if best >= D.SIMILARITY:
@@ -61,6 +62,22 @@ def test_items_that_share_text_are_found_like_others():
     assert n_similar > 200
 
 
+def test_repeated_shingles_weigh_as_often_as_they_occur():
+    rng = random.Random(9)
+    words = items_of(rng)[1]
+    chant = rng.choices(words, k=6)
+    item = chant * 5 + rng.choices(words, k=20)
+    index, verdicts = D.ItemIndex([(1, " ".join(item))]), set()
+    for n in range(6):
+        text = chant * n + rng.choices(words, k=6 * (5 - n)) + item[30:]
+        a, b = (Counter(tuple(w[i:i + 5]) for i in range(len(w) - 4)) for w in (item, text))
+        similarity = (a & b).total() / (a | b).total()
+        verdicts.add(similarity >= D.SIMILARITY)
+        found = index.search(" ".join(text))
+        assert found == ({0: (similarity, 0)} if similarity >= D.SIMILARITY else {})
+    assert verdicts == {True, False}
+
+
 def test_blocks_find_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(4)
     index = D.ItemIndex(items_of(random.Random(5))[0])
