@@ -62,6 +62,13 @@ def _sum_runs(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate(([0], np.cumsum(values)))[np.cumsum(counts)], prepend=0)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order.  Sorting is several times faster here than the hash table of
+    ``np.unique``, above all where the values are a few sorted runs."""
+    values = np.sort(values, kind="stable")
+    return values[np.append(True, values[1:] != values[:-1])[:len(values)]]
+
+
 def _digit(pairs: np.ndarray, n_digits: int) -> np.ndarray:
     return (pairs >> _SECOND) % n_digits
 
@@ -103,9 +110,9 @@ class Aligner:
         a_ends = np.cumsum(np.diff(self.spelt[1], prepend=0)[a])
         b_ends = np.cumsum(np.diff(self.spelt_second[1], prepend=0)[b])
         # Between two neighbouring token ends lies exactly one pair of overlapping tokens.
-        ends = np.union1d(a_ends, b_ends)
+        ends = _distinct(np.concatenate((a_ends, b_ends)))
         links = (a[np.searchsorted(a_ends, ends)] << _SECOND) | b[np.searchsorted(b_ends, ends)]
-        shared = np.intersect1d(a_ends, b_ends)
+        shared = _distinct(a_ends[np.isin(a_ends, b_ends)])
         count = lambda at: np.bincount(np.searchsorted(word_ends, at), minlength=len(words))
         return (whole, n_a * whole, n_b * whole, count(shared), count(ends),
                 self._write_groups(a, b, a_ends, b_ends, shared, word_ends), links)
@@ -141,10 +148,10 @@ class Aligner:
 
         pairs, link = np.unique(links, return_inverse=True)
         n_links = sums[-1]
-        held = np.unique(np.repeat(np.arange(len(per_doc)), per_doc) * len(whole) + word)
+        held = _distinct(np.repeat(np.arange(len(per_doc)), per_doc) * len(whole) + word)
         doc, held = np.divmod(held, len(whole))
         doc_links = take_runs(link, (np.cumsum(n_links) - n_links)[held], n_links[held])
-        doc_links = np.unique(np.repeat(doc, n_links[held]) * max(len(pairs), 1) + doc_links)
+        doc_links = _distinct(np.repeat(doc, n_links[held]) * max(len(pairs), 1) + doc_links)
         n_docs = np.bincount(doc_links % max(len(pairs), 1), minlength=len(pairs))
         yield DOCUMENTS, _pack(ids, counted, groups, per_doc, word, n_links, link.astype(np.int32), pairs)
         digit = _digit(pairs, n_digits)
