@@ -2,11 +2,13 @@
 
 import json
 import re
+from collections.abc import Iterator
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from citelens.functions.braces import split_concatenated
 from citelens.functions.documents import PORTION_CHARS, cut_in_portions, cut_objects
@@ -236,3 +238,25 @@ def test_many_files_go_back_in_small_portions():
     assert max(portion.nbytes for portion in found) < PORTION_CHARS + 2 * len(body)
     assert [tuple(row.values()) for portion in found for row in portion.to_pylist()] == [
         cut_objects(*file) for file in files * 2]
+
+
+def test_workers_get_few_files_at_once_however_many_a_task_has(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(bodies: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in bodies:
+            yield pa.array([batch.nbytes] * len(batch), pa.int64())
+
+    files = spark.range(0, 60, 1, 1).selectExpr(
+        "id AS file_id", "'a.json' AS path", "timestamp'2025-01-01' AS landed_at",
+        """concat('[{"id": "W', id, '", "t": "', repeat('x', if(id = 7, 9000000, 500000)), '"}]') AS body""")
+    spark.conf.unset(L.BATCH_BYTES)
+    units = L.find_units(files)
+    assert units.where("parsed").count() == 60
+    sizes = files.where("file_id <> 7").select(batch_bytes("body").alias("n"))
+    assert sizes.agg(F.max("n")).first()[0] < 6_000_000
+    spark.conf.set(L.BATCH_BYTES, "1m")
+    try:
+        L.find_units(files)
+        assert spark.conf.get(L.BATCH_BYTES) == "1m"
+    finally:
+        spark.conf.unset(L.BATCH_BYTES)
