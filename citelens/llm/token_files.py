@@ -8,10 +8,12 @@ of one file can be read by different tasks.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -41,37 +43,48 @@ class WordIds(dict):
     """The ids of each word, as little-endian 32-bit numbers, found when first asked for.
 
     Fits tokenizers that drop white space and split letters from punctuation: they give a word
-    the same ids wherever it stands.  Words made of letters, alone or before one full stop or
-    comma, go straight to the BPE model; all others take the tokenizer's full path.
+    the same ids wherever it stands.  Words made of letters go straight to the BPE model, once for
+    all their spellings with capitals or punctuation after them; all others take the tokenizer's
+    full path.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
         self.tokenizer = tokenizer
         self.model = tokenizer.model
+        self[""] = b""
 
-    def __missing__(self, word: str) -> bytes:
-        found = self[word] = array("I", self._encode(word)).tobytes()
-        return found
+    def clear(self) -> None:
+        super().clear()
+        self[""] = b""
 
-    def _encode(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         letters = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
-        mark = letters[-1:] if letters[-1:] in (".", ",") else ""
-        core = letters[:-1] if mark else letters
+        core = letters.rstrip(string.punctuation)
         # The lower case of a capital sigma depends on its place, and only in Python.
         if not core.isalpha() or "Σ" in word:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        if not core.isascii():
-            core = core.encode().decode("latin-1").translate(BYTE_CHARS)
-        ids = [t.id for t in self.model.tokenize(core)]
-        return ids + [t.id for t in self.model.tokenize(mark)] if mark else ids
+            found = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        elif core != word:
+            found = self[core] + self[letters[len(core):]]
+        else:
+            if not core.isascii():
+                core = core.encode().decode("latin-1").translate(BYTE_CHARS)
+            found = array("I", [t.id for t in self.model.tokenize(core)]).tobytes()
+        self[word] = found
+        return found
+
+
+@lru_cache(maxsize=1)
+def _known_words(tokenizer_json: str) -> WordIds:
+    """The words that this Python worker knows; they stay for its next tasks."""
+    return WordIds(Tokenizer.from_str(tokenizer_json))
 
 
 def encode_texts(texts: pa.Array, word_ids: WordIds, end_id: int) -> pa.ListArray:
     """The ids of every text with ``end_id`` after them; a null text has the end id alone."""
     words = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     coded = words.flatten().dictionary_encode()
-    found = list(map(word_ids.__getitem__, coded.dictionary.to_pylist()))
+    found = list(map(word_ids.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False)))
     pool = np.frombuffer(b"".join(found), "<u4")
     counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
     at = coded.indices.to_numpy()
@@ -89,14 +102,12 @@ def encode_texts(texts: pa.Array, word_ids: WordIds, end_id: int) -> pa.ListArra
 def _encoding(tokenizer_json: str, end_id: int) -> Callable[
         [Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        word_ids = WordIds(Tokenizer.from_str(tokenizer_json))
-        word_ids[""] = b""
+        word_ids = _known_words(tokenizer_json)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 if len(word_ids) > REMEMBERED_WORDS:
                     word_ids.clear()
-                    word_ids[""] = b""
                 tokens = encode_texts(part.column("text"), word_ids, end_id)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), tokens],
                                                  names=["doc_id", "tokens"])

@@ -1,6 +1,8 @@
 import os
+import string
 import zlib
 from itertools import accumulate
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,25 @@ def test_word_by_word_encoding_equals_whole_texts(tokenizer, corpus):
     assert got == [ids_of(tokenizer, text) for text in texts]
 
 
+def test_punctuation_after_words(tokenizer):
+    marks = [*string.punctuation, "###", "'\"", ".'", "|>", "...)"]
+    text = " ".join(word + mark for mark in marks for word in ("Word", "été", "ΟΔΟΣ", "it's", "7"))
+    assert T.encode_texts(pa.array([text]), T.WordIds(tokenizer), T.END_ID).to_pylist() == [ids_of(tokenizer, text)]
+
+
+def test_spellings_of_a_word_are_encoded_once(tokenizer):
+    asked = []
+
+    def tokenize(word):
+        asked.append(word)
+        return tokenizer.model.tokenize(word)
+
+    words = T.WordIds(SimpleNamespace(model=SimpleNamespace(tokenize=tokenize), encode=tokenizer.encode))
+    text = "Reading, reading; READING reading... (reading"
+    assert T.encode_texts(pa.array([text]), words, T.END_ID).to_pylist() == [ids_of(tokenizer, text)]
+    assert asked == ["reading"]
+
+
 def test_files_round_trip_in_order(spark, docs, corpus, tokenizer, tokenizer_path):
     texts = corpus + ODD
     path = T.write_tokens(docs(texts), tokenizer_path)
