@@ -43,6 +43,26 @@ def test_quantile_summaries_run_their_input_once(spark, sf001):
     assert sum("institution_names" in line for line in executed_scans(scores)) == 1
 
 
+def test_quantile_summaries_deal_their_values_by_bucket_once(spark, sf001):
+    conf = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for key in conf:
+        spark.conf.set(key, "-1")
+    try:
+        scores = metric_jobs.institution_scores(spark, sf001, min_works=2)
+        assert scores.collect()
+        final = plan_text(scores).split("== Initial Plan ==")[0]
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+    dealt = [line for line in final.splitlines() if "- Exchange hashpartitioning(" in line and ", _b#" in line]
+    assert len(dealt) == 2  # the counted values, and the buckets to open
+
+
+def test_small_groups_are_dropped_before_their_quantiles(spark, sf001):
+    plan = metric_jobs.venue_rank(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("_rend") < plan.index(">= 50")
+
+
 def test_trend_and_histogram_run_their_input_once(spark, sf001):
     trend = metric_jobs.country_trend(spark, sf001)
     assert sum("countries" in line for line in executed_scans(trend)) == 1

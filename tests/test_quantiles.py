@@ -68,3 +68,15 @@ def test_sketch_rank_error_within_one_percent(spark):
     for name, p in (("m", 0.5), ("p", 0.9)):
         rank = ordered.index(got[name])
         assert abs(rank - p * (len(vals) - 1)) <= 0.01 * len(vals)
+
+
+def test_summary_of_groups_with_nulls_repeats_and_weights(spark):
+    nan = float("nan")
+    rows = [("a", 1.0, 2), ("a", 4.0, 1), ("a", 4.0, 1), ("a", None, 3), ("b", None, 1), ("b", nan, 4), ("", 0.0, 5)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    probs = {"m": 0.5, "top": 1.0}
+    got = {tuple(r) for r in Q.summarise(df, ["g"], "v", probs).collect()}
+    assert got == {("a", 4, 3, 3.0, 4.0, 4.0), ("b", 2, 0, None, None, None), ("", 1, 1, 0.0, 0.0, 0.0)}
+    got = {tuple(r) for r in Q.summarise(df, ["g"], "v", probs, weight="w").collect()}
+    assert got == {("a", 7, 4, 2.5, 2.5, 4.0), ("b", 5, 0, None, None, None), ("", 5, 5, 0.0, 0.0, 0.0)}
+    assert Q.summarise(df.limit(0), ["g"], "v", probs).count() == 0
