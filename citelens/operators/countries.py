same_author_country_gap: go through each author's works once

Symptom: same_author_country_gap wrote 12 MB and read 13 MB of shuffle data on small tables, many times its input.
Evidence: an author's means per country and over all works came from two branches that grouped the authorships and joined the scores each on its own, and then met in another join.
Fix: works are summed once per author and set of countries; the author's totals are a window over these few rows, so the second pass and the join are gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 646 -> 510 s, shuffle 1.35 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 294 -> 327 MB; at 6 GB of input CPU 2158 -> 1386 s, shuffle 8.16 -> 6.11 GB, spill 0.08 -> 0.00 GB, read 0.71 -> 0.41 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 940 -> 1141 MB; with hot keys, at 1 GB of input CPU 593 -> 516 s, shuffle 1.32 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 294 -> 327 MB.

@@ -5,7 +5,7 @@ Scores count once for each work: the mean of its works rows' scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citelens.operators.explode import explode_countries
@@ -46,11 +46,15 @@ def same_author_country_gap(authorships: DataFrame, scored: DataFrame, min_autho
     own = explode_countries(authorships).where("author_id IS NOT NULL").groupBy("author_id", "work_id").agg(
         F.collect_set("country_code").alias("codes"))
     works = own.join(work_scores(scored).where("score IS NOT NULL"), "work_id")
-    listed = works.select("author_id", "score", F.explode("codes").alias("country_code")).groupBy(
-        "author_id", "country_code").agg(F.sum("score").alias("in_sum"), F.count("*").alias("n_in"))
-    everything = works.groupBy("author_id").agg(F.sum("score").alias("all_sum"), F.count("*").alias("n_all"))
+    # An author has few sets of countries, however many works.
+    sets = works.groupBy("author_id", F.sort_array("codes").alias("codes")).agg(
+        F.sum("score").alias("sum"), F.count("*").alias("n"))
+    author = Window.partitionBy("author_id")
+    sets = sets.withColumns({"all_sum": F.sum("sum").over(author), "n_all": F.sum("n").over(author)}).where("n < n_all")
+    listed = sets.withColumn("country_code", F.explode("codes")).groupBy(
+        "author_id", "country_code", "all_sum", "n_all").agg(F.sum("sum").alias("in_sum"), F.sum("n").alias("n_in"))
     gap = F.col("in_sum") / F.col("n_in") - (F.col("all_sum") - F.col("in_sum")) / (F.col("n_all") - F.col("n_in"))
-    gaps = listed.join(everything, "author_id").where("n_in < n_all").select("country_code", gap.alias("gap"))
+    gaps = listed.where("n_in < n_all").select("country_code", gap.alias("gap"))
     return summarise(gaps, ["country_code"], "gap", {"median_gap": 0.5}).where(F.col("n_rows") >= min_authors).select(
         "country_code", F.col("mean").alias("mean_gap"), "median_gap", F.col("n_rows").alias("n_authors")).orderBy(
         F.col("mean_gap").desc(), "country_code")

@@ -63,6 +63,11 @@ def test_small_groups_are_dropped_before_their_quantiles(spark, sf001):
     assert plan.index("_rend") < plan.index(">= 50")
 
 
+def test_countries_of_the_same_authors_run_their_input_once(spark, sf001):
+    gaps = metric_jobs.same_author_country_gap(spark, sf001, min_authors=2)
+    assert sum("author_id" in line for line in executed_scans(gaps)) == 1
+
+
 def test_trend_and_histogram_run_their_input_once(spark, sf001):
     trend = metric_jobs.country_trend(spark, sf001)
     assert sum("countries" in line for line in executed_scans(trend)) == 1
